@@ -6,8 +6,6 @@ shipped into: ``(log_day, file_name, line)``.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ from coview.operators.parsing import (
 )
 from coview.plans.defaults import LOG_END, LOG_START
 from coview.session import load_table, new_run_dir
+from coview.sources.daily_table import committed_days, read_days, write_day
 from coview.sources.days import as_date, day_range, in_range, select_days
 
 VIEWS_SCHEMA = "session_id string, item_id string, log_day date"
@@ -95,25 +94,9 @@ def click_log_ingest(
 _DAILY_SCHEMA = "session_id string, item_id string, log_day date, run string"
 
 
-def _committed_days(spark: SparkSession, table_path: str) -> DataFrame:
-    """``(log_day, run)`` of the newest committed run of each stored day."""
-    try:
-        stored = spark.read.schema(_DAILY_SCHEMA).parquet(table_path)
-        return stored.select("log_day", "run").distinct().groupBy("log_day").agg(F.max("run").alias("run"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], "log_day date, run string")
-        raise
-
-
 def read_daily_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current content of a day-by-day table: the newest run of every day.
-
-    The day-to-run map has one row per stored day, a calendar-sized table.
-    """
-    stored = spark.read.schema(_DAILY_SCHEMA).parquet(table_path)
-    latest = F.broadcast(_committed_days(spark, table_path))
-    return stored.join(latest, ["log_day", "run"], "left_semi").select("log_day", "session_id", "item_id")
+    """Current content of the day-by-day interaction table."""
+    return read_days(spark, table_path, _DAILY_SCHEMA, "log_day").select("log_day", "session_id", "item_id")
 
 
 def append_click_days(
@@ -128,26 +111,19 @@ def append_click_days(
 ) -> list:
     """Ingest one day per run into ``table_path``, resuming after a stop.
 
-    Each day is written as its own run folder ``log_day=<d>/run=<id>``;
-    Spark's commit protocol makes the folder appear complete or not at all,
-    so a committed run is the record that the day is done. Days that already
-    have one are skipped, which makes a restarted job resume after the last
-    finished day. Days in ``redo`` are computed again; readers only see the
-    newest run of a day, so a rerun replaces the day instead of adding to it
-    and no other day is touched. Returns the days processed.
+    Days that already have a committed run are skipped, so a restarted job
+    resumes after the last finished day. Days in ``redo`` are computed again
+    and replace their previous rows; no other day is touched. Returns the
+    days processed.
     """
     redo_days = {as_date(d) for d in redo}
-    done = {r[0] for r in _committed_days(spark, table_path).collect()}
+    done = {r[0] for r in committed_days(spark, table_path, _DAILY_SCHEMA, "log_day").collect()}
     processed = []
     for day in day_range(start, end):
         if day in done and day not in redo_days:
             continue
         views = click_views(spark, tables_dir, day, day, skip_missing=skip_missing)
-        run = f"{time.time_ns():020d}"
-        views.select("session_id", "item_id").write.mode("errorifexists").parquet(
-            f"{table_path.rstrip('/')}/log_day={day.isoformat()}/run={run}"
-        )
-        done.add(day)
+        write_day(views, table_path, "log_day", day)
         processed.append(day)
     return processed
 

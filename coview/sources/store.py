@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from coview.functions import join_list, shard_of
+from coview.session import path_exists
 
 STORE_SCHEMA = "shard string, key string, value string, version string"
 
@@ -77,6 +78,8 @@ def latest_version(spark: SparkSession, store_path: str) -> str | None:
 
     Only the partition column is read, so this touches file metadata, not data.
     """
+    if not path_exists(spark, store_path):
+        return None
     try:
         row = spark.read.schema(STORE_SCHEMA).parquet(store_path).agg(F.max("version")).first()
     except Exception as exc:
