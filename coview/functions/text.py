@@ -26,22 +26,21 @@ def _col(c: Column | str) -> Column:
 
 
 def split_fields(line: Column | str, sep: str) -> Column:
-    """Split ``line`` on the literal ``sep``, ignoring quotes.
+    """Split ``line`` on the single character ``sep``, ignoring quotes.
 
     Trailing empty fields are dropped first, which is how the upstream log
     writers' own split behaves: ``"a@b@@"`` has two fields, ``"a@@b"`` three.
     """
-    s = re.escape(sep)
-    return F.split(F.regexp_replace(_col(line), f"(?:{s})+$", ""), s, -1)
+    return F.split(F.rtrim(_col(line), F.lit(sep)), re.escape(sep), -1)
 
 
 def text_between(value: Column | str, marker: str) -> Column:
     """Text after the first ``marker`` up to the next ``marker`` or the end.
 
-    NULL when ``marker`` does not occur. The match is a plain, case-sensitive
-    substring match.
+    Empty when ``marker`` does not occur. The match is a plain,
+    case-sensitive substring match (no regular expression).
     """
-    return F.get(F.split(_col(value), re.escape(marker), -1), 1)
+    return F.split_part(_col(value), F.lit(marker), F.lit(2))
 
 
 def extract_session_id(tracking: Column | str) -> Column:
@@ -53,10 +52,7 @@ def extract_session_id(tracking: Column | str) -> Column:
     empty string, which is kept as a session of its own.
     """
     seg = text_between(tracking, SESSION_KEY)
-    return (
-        F.when(seg.isNull() | seg.rlike("^&*$"), F.lit(MISSING_ID))
-        .otherwise(F.substring_index(seg, "&", 1))
-    )
+    return F.when(seg.rlike("^&*$"), F.lit(MISSING_ID)).otherwise(F.substring_index(seg, "&", 1))
 
 
 def extract_item_id(path: Column | str) -> Column:

@@ -39,6 +39,7 @@ def session_self_join(
     right: DataFrame,
     *,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    hot: DataFrame | None = None,
     keep_self: bool = False,
 ) -> DataFrame:
     """Join two per-session tables on ``session_id`` with hot sessions split.
@@ -56,7 +57,7 @@ def session_self_join(
         F.col("item_id").alias("neighbor_id"), F.col("session_id"),
         *[F.col(c).alias(f"b_{c}") for c in right.columns if c not in ("item_id", "session_id")],
     )
-    joined = salted_join(la, rb, "session_id", spread_by=["item_id"], hot_rows=hot_rows)
+    joined = salted_join(la, rb, "session_id", spread_by=["item_id"], hot=hot, hot_rows=hot_rows)
     if not keep_self:
         joined = joined.where(F.col("item_id") != F.col("neighbor_id"))
     return joined

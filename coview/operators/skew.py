@@ -41,15 +41,21 @@ def hot_keys(
 ) -> DataFrame:
     """``(key, _salts)`` for the keys of ``left`` that need splitting.
 
-    At most ``max_hot_keys`` rows, whatever the input size.
+    At most ``max_hot_keys`` rows, whatever the input size: the threshold is
+    raised to ``total / max_hot_keys`` when needed. The rows are brought to
+    the driver and returned as a small local table, so several joins can
+    broadcast it without recomputing the key counts.
     """
     keys = _keys(key)
     sizes = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
     total = sizes.agg(F.sum("_m")).first()[0] or 0
     threshold = max(int(hot_rows), math.ceil(total / max_hot_keys))
-    return sizes.where(F.col("_m") > threshold).select(
+    hot = sizes.where(F.col("_m") > threshold).select(
         *keys, F.least(F.ceil(F.col("_m") / F.lit(threshold)), F.lit(max_salts)).cast("int").alias("_salts")
     )
+    rows = hot.collect()
+    schema = hot.schema
+    return left.sparkSession.createDataFrame(rows, schema)
 
 
 def salted_join(
@@ -58,6 +64,7 @@ def salted_join(
     key: str | list[str],
     *,
     spread_by: list[str],
+    hot: DataFrame | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     max_salts: int = DEFAULT_MAX_SALTS,
@@ -65,20 +72,23 @@ def salted_join(
     """Inner equi-join of ``left`` and ``right`` on ``key`` columns with hot keys split.
 
     ``spread_by`` names left columns whose hash deals a hot key's left rows
-    into buckets. The result has the rows of ``left.join(right, key)``,
-    exactly once each.
+    into buckets. ``hot`` may be a precomputed :func:`hot_keys` table whose
+    key columns are a subset of ``key``; by default it is computed from
+    ``left``. The result has the rows of ``left.join(right, key)``, exactly
+    once each.
     """
-    hot = F.broadcast(
-        hot_keys(left, key, hot_rows=hot_rows, max_hot_keys=max_hot_keys, max_salts=max_salts)
-    )
+    if hot is None:
+        hot = hot_keys(left, key, hot_rows=hot_rows, max_hot_keys=max_hot_keys, max_salts=max_salts)
+    salt_keys = [c for c in hot.columns if c != "_salts"]
+    hot = F.broadcast(hot)
     keys = _keys(key)
-    salted_left = left.join(hot, keys, "left").withColumn(
+    salted_left = left.join(hot, salt_keys, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col("_salts")).cast("int")
         ),
     ).drop("_salts")
-    salted_right = right.join(hot, keys, "left").withColumn(
+    salted_right = right.join(hot, salt_keys, "left").withColumn(
         "_salt",
         F.explode(
             F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(

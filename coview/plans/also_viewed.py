@@ -48,7 +48,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from coview.functions import MISSING_ID
-from coview.operators.indexing import frequency_index
+from coview.operators.indexing import frequency_indexes
 from coview.operators.pairs import (
     INT_MAX,
     capped_denominator,
@@ -58,7 +58,7 @@ from coview.operators.pairs import (
     view_counts,
 )
 from coview.operators.ranking import gather_list, top_k
-from coview.operators.skew import DEFAULT_HOT_ROWS, salted_join
+from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, salted_join
 from coview.plans.defaults import LOG_END, LOG_START, NEIGHBORS_K
 from coview.session import cut_lineage, load_table
 from coview.sources.interactions import interactions_from_columns
@@ -80,30 +80,48 @@ class IndexedViews:
     """View counts with both dictionary positions attached.
 
     ``rows``: ``(item_id, session_id, n, item_idx, session_idx)``, one per
-    (item, session); ``item_index`` / ``session_index``: ``(label, count, idx)``.
+    (item, session); ``item_index`` / ``session_index``: ``(label, count, idx)``;
+    ``hot``: the sessions large enough to be split across tasks when paired.
     """
 
     rows: DataFrame
     item_index: DataFrame
     session_index: DataFrame
+    hot: DataFrame
+    largest_denominator: float = INT_MAX
 
+    def can_saturate(self, cap: float) -> bool:
+        """Whether any row's denominator can reach ``cap``.
 
-def index_views(views: DataFrame) -> IndexedViews:
+        ``largest_denominator`` bounds ``I^2 + J^2 + c^2`` over all rows; when
+        it stays below the cap, scores within a group strictly decrease and
+        no dropped row can tie, so tie recovery has nothing to find.
+        """
+        return self.largest_denominator >= cap
+
+
+def index_views(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> IndexedViews:
     """Count views per (item, session) and attach both frequency positions.
 
-    Counting first shrinks the data before the two dictionary joins, and
-    the dictionaries are computed from the counts rather than the raw views.
-    The result is checkpointed because several branches read it.
+    Counting first shrinks the data before the dictionary joins, and both
+    dictionaries are numbered from the counts in one pass. The rows are
+    checkpointed because several branches read them, and the hot sessions
+    are found once for every session join that follows.
     """
     counts = cut_lineage(view_counts(views))
-    item_index = frequency_index(counts, "item_id", weight_col="n")
-    session_index = frequency_index(counts, "session_id", weight_col="n")
+    indexes = frequency_indexes(counts, {"item": "item_id", "session": "session_id"}, weight_col="n")
+    item_index = indexes.where(F.col("kind") == "item").select("label", "count", "idx")
+    session_index = indexes.where(F.col("kind") == "session").select("label", "count", "idx")
     rows = counts.join(
         item_index.select(F.col("label").alias("item_id"), F.col("idx").alias("item_idx")), "item_id"
     ).join(
         session_index.select(F.col("label").alias("session_id"), F.col("idx").alias("session_idx")), "session_id"
     )
-    return IndexedViews(cut_lineage(rows), item_index, session_index)
+    rows = cut_lineage(rows)
+    top = rows.agg(F.max("item_idx"), F.max("session_idx"), F.max("n")).first()
+    max_i, max_j, max_n = (float(v or 0) for v in top)
+    bound = max_i * max_i + max_j * max_j + (max_n * max_n) ** 2
+    return IndexedViews(rows, item_index, session_index, hot_keys(rows, "session_id", hot_rows=hot_rows), bound)
 
 
 def _scored(pairs: DataFrame, cap: float) -> DataFrame:
@@ -119,10 +137,10 @@ def _scored(pairs: DataFrame, cap: float) -> DataFrame:
     )
 
 
-def all_scored_pairs(ix: IndexedViews, *, hot_rows: int = DEFAULT_HOT_ROWS, cap: float = INT_MAX) -> DataFrame:
+def all_scored_pairs(ix: IndexedViews, *, cap: float = INT_MAX) -> DataFrame:
     """Every ``(item, neighbor, session)`` row with its click and score (no pruning)."""
     rows = ix.rows.select("item_id", "session_id", "n", "item_idx", "session_idx")
-    pairs = session_self_join(rows, rows.drop("session_idx"), hot_rows=hot_rows)
+    pairs = session_self_join(rows, rows.drop("session_idx"), hot=ix.hot)
     return _scored(pairs, cap)
 
 
@@ -133,12 +151,12 @@ class _Candidates:
     tails: DataFrame  # (neighbor_id, session_id, k) dropped items
 
 
-def _candidates(ix: IndexedViews, keep: int, hot_rows: int, cap: float) -> _Candidates:
+def _candidates(ix: IndexedViews, keep: int, cap: float) -> _Candidates:
     rows = ix.rows.select("item_id", "session_id", "n", "item_idx", "session_idx")
     w = Window.partitionBy("session_id", "n").orderBy("item_idx")
     placed = rows.withColumn("_pos", F.row_number().over(w))
     firsts = placed.where(F.col("_pos") <= keep)
-    pairs = session_self_join(rows, firsts.select("item_id", "session_id", "n", "item_idx"), hot_rows=hot_rows)
+    pairs = session_self_join(rows, firsts.select("item_id", "session_id", "n", "item_idx"), hot=ix.hot)
     groups = placed.where(F.col("_pos") == keep).select(
         "session_id", F.col("n").alias("k"), F.col("item_idx").alias("last_idx")
     )
@@ -148,53 +166,51 @@ def _candidates(ix: IndexedViews, keep: int, hot_rows: int, cap: float) -> _Cand
     return _Candidates(_scored(pairs, cap), groups, tails)
 
 
-def _tied_tail_rows(
-    ix: IndexedViews, cand: _Candidates, threshold: DataFrame, hot_rows: int, cap: float
-) -> DataFrame:
+def _tied_tail_rows(ix: IndexedViews, cand: _Candidates, threshold: DataFrame, cap: float) -> DataFrame:
     """Dropped ``(item, neighbor, session)`` rows whose score equals ``threshold``.
 
     ``threshold``: ``(item_id, T)``. Returns ``item_id, neighbor_id,
     session_id, click, score``.
     """
     rows = ix.rows.select("item_id", "session_id", "n", "item_idx", "session_idx").join(threshold, "item_id")
-    per_group = salted_join(rows, cand.groups, "session_id", spread_by=["item_id"], hot_rows=hot_rows)
+    per_group = salted_join(rows, cand.groups, "session_id", spread_by=["item_id"], hot=ix.hot)
     click = (F.col("n") * F.col("k")).cast("double")
     tail_score = capped_score(click, F.col("item_idx"), F.col("session_idx"), cap)
     saturated = capped_denominator(F.col("last_idx"), F.col("session_idx"), click, cap) >= F.lit(float(cap))
     tied = per_group.where(saturated & (tail_score == F.col("T"))).select(
         "item_id", "session_id", "k", click.alias("click"), tail_score.alias("score")
     )
-    joined = salted_join(cand.tails, tied, ["session_id", "k"], spread_by=["neighbor_id"], hot_rows=hot_rows)
+    joined = salted_join(cand.tails, tied, ["session_id", "k"], spread_by=["neighbor_id"], hot=ix.hot)
     return joined.where(F.col("item_id") != F.col("neighbor_id")).select(
         "item_id", "neighbor_id", "session_id", "click", "score"
     )
 
 
-def ranked_rows(
-    ix: IndexedViews, k: int = NEIGHBORS_K, *, hot_rows: int = DEFAULT_HOT_ROWS, cap: float = INT_MAX
-) -> DataFrame:
+def ranked_rows(ix: IndexedViews, k: int = NEIGHBORS_K, *, cap: float = INT_MAX) -> DataFrame:
     """Every ``(item, neighbor, session)`` row of rank <= k, ties included."""
-    cand = _candidates(ix, k + 1, hot_rows, cap)
-    kept = cut_lineage(top_k(cand.scored, ["item_id"], [F.desc("score")], k))
+    cand = _candidates(ix, k + 1, cap)
+    kept = top_k(cand.scored, ["item_id"], [F.desc("score")], k)
+    if not ix.can_saturate(cap):
+        return kept.select(*SCORED_COLUMNS)
     bounds = kept.groupBy("item_id").agg(F.min("score").alias("T"), F.max("rank").alias("_last_rank"))
-    tied = _tied_tail_rows(ix, cand, bounds.select("item_id", "T"), hot_rows, cap)
+    tied = _tied_tail_rows(ix, cand, bounds.select("item_id", "T"), cap)
     tied = tied.join(bounds.select("item_id", F.col("_last_rank").alias("rank")), "item_id")
     return kept.select(*SCORED_COLUMNS).unionByName(tied.select(*SCORED_COLUMNS))
 
 
-def ranked_distinct(
-    ix: IndexedViews, k: int = NEIGHBORS_K, *, hot_rows: int = DEFAULT_HOT_ROWS, cap: float = INT_MAX
-) -> DataFrame:
+def ranked_distinct(ix: IndexedViews, k: int = NEIGHBORS_K, *, cap: float = INT_MAX) -> DataFrame:
     """``(item_id, neighbor_id, best, rank)``: best score per neighbor, rank <= k.
 
     Uses the same candidates; a dropped row is dominated by k candidates of
     *different* neighbors in its group, so the same tie recovery applies.
     """
-    cand = _candidates(ix, k + 1, hot_rows, cap)
+    cand = _candidates(ix, k + 1, cap)
     best = cand.scored.groupBy("item_id", "neighbor_id").agg(F.max("score").alias("best"))
-    kept = cut_lineage(top_k(best, ["item_id"], [F.desc("best")], k))
+    kept = top_k(best, ["item_id"], [F.desc("best")], k)
+    if not ix.can_saturate(cap):
+        return kept
     bounds = kept.groupBy("item_id").agg(F.min("best").alias("T"))
-    tied = _tied_tail_rows(ix, cand, bounds, hot_rows, cap).select(
+    tied = _tied_tail_rows(ix, cand, bounds, cap).select(
         "item_id", "neighbor_id", F.col("score").alias("best")
     )
     merged = (
@@ -215,7 +231,7 @@ def also_viewed_lists(
     views: DataFrame, k: int = NEIGHBORS_K, *, hot_rows: int = DEFAULT_HOT_ROWS, cap: float = INT_MAX
 ) -> DataFrame:
     """Also-viewed lists of ``(session_id, item_id)`` views."""
-    return neighbor_lists(ranked_rows(index_views(views), k, hot_rows=hot_rows, cap=cap), ["rank"])
+    return neighbor_lists(ranked_rows(index_views(views, hot_rows=hot_rows), k, cap=cap), ["rank"])
 
 
 def run_pair_sql(spark: SparkSession, ix: IndexedViews, sql: str = DEFAULT_PAIR_SQL) -> DataFrame:
@@ -229,7 +245,7 @@ def run_pair_sql(spark: SparkSession, ix: IndexedViews, sql: str = DEFAULT_PAIR_
     built-in lists never materialise it.
     """
     rows = ix.rows.select("item_id", "session_id", "n", "item_idx", "session_idx")
-    pairs = session_self_join(rows, rows.select("item_id", "session_id", "n", "item_idx"))
+    pairs = session_self_join(rows, rows.select("item_id", "session_id", "n", "item_idx"), hot=ix.hot)
     raw = pairs.select(
         "item_id",
         "neighbor_id",
@@ -356,7 +372,7 @@ def session_cooccurrence(spark: SparkSession, tables_dir: str, start=LOG_START,
     """Per item pair and session: co-view count and the three dictionary positions."""
     ix = index_views(click_views_for_lists(spark, tables_dir, start, end))
     rows = ix.rows.select("item_id", "session_id", "n", "item_idx", "session_idx")
-    pairs = session_self_join(rows, rows.select("item_id", "session_id", "n", "item_idx"))
+    pairs = session_self_join(rows, rows.select("item_id", "session_id", "n", "item_idx"), hot=ix.hot)
     return pairs.select(
         "item_id",
         "neighbor_id",

@@ -70,14 +70,14 @@ def missing_days(
 ) -> list[dt.date]:
     """Days of the range with no row in ``present``.
 
-    The result is bounded by the length of the range, so it is safe to
-    bring back to the driver.
+    One aggregation gathers the distinct days present; the set is bounded by
+    the length of the range (and combined per task before the shuffle), so
+    it is safe to bring back to the driver.
     """
     days = day_range(start, end)
-    calendar = spark.createDataFrame([(d,) for d in days], f"{day_col} date")
-    seen = present.where(in_range(day_col, start, end)).select(day_col).distinct()
-    rows = calendar.join(seen, day_col, "left_anti").orderBy(day_col).collect()
-    return [r[0] for r in rows]
+    seen = present.where(in_range(day_col, start, end)).agg(F.collect_set(day_col)).first()[0]
+    have = set(seen or [])
+    return [d for d in days if d not in have]
 
 
 def select_days(
