@@ -22,9 +22,6 @@ from pyspark.sql.window import Window
 from coview.functions import join_list, shard_of
 from coview.session import path_exists
 
-STORE_SCHEMA = "shard string, key string, value string, version string"
-
-
 def _new_version() -> str:
     return f"{time.time_ns():020d}"
 
@@ -65,28 +62,36 @@ def read_store(spark: SparkSession, store_path: str, version: str | None = None)
 
     The schema is explicit so that shards such as ``"0001"`` stay text.
     """
-    all_versions = spark.read.schema(STORE_SCHEMA).parquet(store_path)
     if version is None:
         version = latest_version(spark, store_path)
+    empty = spark.createDataFrame([], "shard string, key string, value string")
     if version is None:
-        return spark.createDataFrame([], "shard string, key string, value string")
-    return all_versions.where(F.col("version") == version).select("shard", "key", "value")
+        return empty
+    path = f"{store_path.rstrip('/')}/version={version}"
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not any(st.isDirectory() for st in fs.listStatus(marks)):
+        return empty
+    data = spark.read.schema("shard string, key string, value string").option("basePath", path).parquet(path)
+    return data.select("shard", "key", "value")
 
 
 def latest_version(spark: SparkSession, store_path: str) -> str | None:
-    """Newest version of a store, or None if nothing was published yet.
+    """Newest committed version of a store, or None if nothing was published yet.
 
-    Only the partition column is read, so this touches file metadata, not data.
+    Versions are listed from the file system (one call, no data read). Only
+    folders with Spark's ``_SUCCESS`` marker count, so a failed publication
+    is never picked, and an empty publication still replaces the content.
     """
     if not path_exists(spark, store_path):
         return None
-    try:
-        row = spark.read.schema(STORE_SCHEMA).parquet(store_path).agg(F.max("version")).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return row[0] if row else None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(store_path)
+    fs = root.getFileSystem(conf)
+    marks = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{store_path.rstrip('/')}/version=*/_SUCCESS")) or []
+    versions = [m.getPath().getParent().getName().split("=", 1)[1] for m in marks]
+    return max(versions) if versions else None
 
 
 def upsert(spark: SparkSession, records: DataFrame, store_path: str) -> str:
