@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coview.operators.skew import DEFAULT_HOT_ROWS, salted_join
+from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, salted_join
 
 # Saturation point of the also-viewed denominator: the largest 32-bit integer.
 INT_MAX = 2147483647.0
@@ -105,7 +105,7 @@ def cooccurrence_matrix(counts: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS)
     pairs = session_self_join(
         counts.select("item_id", "session_id", "n"),
         counts.select("item_id", "session_id", "n"),
-        hot_rows=hot_rows,
+        hot=hot_keys(counts, "session_id", hot_rows=hot_rows),
         keep_self=True,
     )
     return pairs.groupBy("item_id", "neighbor_id").agg(

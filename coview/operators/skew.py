@@ -19,6 +19,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 # A key is hot when it holds more than this many left rows (or a larger
 # threshold that bounds the number of hot keys, see above).
@@ -41,20 +42,23 @@ def hot_keys(
 ) -> DataFrame:
     """``(key, _salts)`` for the keys of ``left`` that need splitting.
 
-    At most ``max_hot_keys`` rows, whatever the input size: the threshold is
-    raised to ``total / max_hot_keys`` when needed. The rows are brought to
-    the driver and returned as a small local table, so several joins can
-    broadcast it without recomputing the key counts.
+    At most ``max_hot_keys`` rows, whatever the input size. The largest keys
+    above ``hot_rows`` are fetched with a bounded top-k; only if more than
+    ``max_hot_keys`` keys qualify is the threshold raised to
+    ``total / max_hot_keys``, which at most ``max_hot_keys`` keys can exceed.
+    The rows come back to the driver as a small local table, so several joins
+    can broadcast it without recomputing the key counts.
     """
     keys = _keys(key)
     sizes = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
-    total = sizes.agg(F.sum("_m")).first()[0] or 0
-    threshold = max(int(hot_rows), math.ceil(total / max_hot_keys))
-    hot = sizes.where(F.col("_m") > threshold).select(
-        *keys, F.least(F.ceil(F.col("_m") / F.lit(threshold)), F.lit(max_salts)).cast("int").alias("_salts")
-    )
-    rows = hot.collect()
-    schema = hot.schema
+    threshold = int(hot_rows)
+    top = sizes.where(F.col("_m") > threshold).orderBy(F.desc("_m")).limit(max_hot_keys + 1).collect()
+    if len(top) > max_hot_keys:
+        total = sizes.agg(F.sum("_m")).first()[0] or 0
+        threshold = max(threshold, math.ceil(total / max_hot_keys))
+        top = [r for r in top if r["_m"] > threshold]
+    rows = [(*[r[k] for k in keys], min(math.ceil(r["_m"] / threshold), max_salts)) for r in top]
+    schema = StructType([*[sizes.schema[k] for k in keys], StructField("_salts", IntegerType())])
     return left.sparkSession.createDataFrame(rows, schema)
 
 

@@ -25,9 +25,9 @@ from coview.operators.pairs import (
     view_counts,
 )
 from coview.operators.ranking import top_k
-from coview.operators.skew import DEFAULT_HOT_ROWS
+from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys
 from coview.plans.defaults import LOG_END, LOG_START, NEIGHBORS_K
-from coview.session import load_table
+from coview.session import cut_lineage, load_table
 from coview.sources.interactions import interactions_from_columns
 
 PAIR_COLUMNS = ["item_id", "neighbor_id", "overlap", "norm", "neighbor_norm", "score"]
@@ -54,15 +54,25 @@ def session_views(spark: SparkSession, tables_dir: str, *, observation: Observat
     return clean_views(raw, observation=observation)
 
 
+def counts_with(views: DataFrame, extra: str = "norm") -> DataFrame:
+    """Per-(item, session) counts with the item's ``norm`` (squared total) or
+    ``sq`` (sum of squared counts), checkpointed for the self-join."""
+    counts = cut_lineage(view_counts(views))
+    if extra == "norm":
+        per_item = item_totals(counts).select("item_id", "norm")
+    else:
+        per_item = counts.groupBy("item_id").agg(F.sum(F.col("n") * F.col("n")).alias("sq"))
+    return cut_lineage(counts.join(per_item, "item_id"))
+
+
 def related_pairs(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every ordered pair sharing a session with overlap, both norms and score."""
-    counts = view_counts(views)
-    norms = item_totals(counts).select("item_id", "norm")
-    rows = counts.join(norms, "item_id")
+    rows = counts_with(views, "norm")
+    hot = hot_keys(rows, "session_id", hot_rows=hot_rows)
     pairs = session_self_join(
         rows.select("item_id", "session_id", "n", "norm"),
         rows.select("item_id", "session_id", "norm"),
-        hot_rows=hot_rows,
+        hot=hot,
     )
     agg = pairs.groupBy("item_id", "neighbor_id", "a_norm", "b_norm").agg(F.sum("a_n").alias("overlap"))
     return agg.select(
@@ -123,17 +133,16 @@ def item_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_cooccurrence_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count matrix times its transpose: co-view weight of every item pair."""
-    return cooccurrence_matrix(view_counts(session_views(spark, tables_dir)))
+    return cooccurrence_matrix(cut_lineage(view_counts(session_views(spark, tables_dir))))
 
 
 def true_cosine_neighbors(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS_K) -> DataFrame:
     """Ten nearest items per item by cosine of their session view-count vectors."""
-    counts = view_counts(session_views(spark, tables_dir))
-    sq = counts.groupBy("item_id").agg(F.sum(F.col("n") * F.col("n")).alias("sq"))
-    rows = counts.join(sq, "item_id")
+    rows = counts_with(session_views(spark, tables_dir), "sq")
     pairs = session_self_join(
         rows.select("item_id", "session_id", "n", "sq"),
         rows.select("item_id", "session_id", "n", "sq"),
+        hot=hot_keys(rows, "session_id"),
     )
     dots = pairs.groupBy("item_id", "neighbor_id", "a_sq", "b_sq").agg(
         F.sum(F.col("a_n") * F.col("b_n")).alias("dot")
