@@ -78,14 +78,21 @@ def salted_join(
     ``spread_by`` names left columns whose hash deals a hot key's left rows
     into buckets. ``hot`` may be a precomputed :func:`hot_keys` table whose
     key columns are a subset of ``key``; by default it is computed from
-    ``left``. The result has the rows of ``left.join(right, key)``, exactly
-    once each.
+    ``left``. Cold keys take a plain join, which keeps any partitioning the
+    inputs already have on the key; only hot keys are salted. The result has
+    the rows of ``left.join(right, key)``, exactly once each.
     """
     if hot is None:
         hot = hot_keys(left, key, hot_rows=hot_rows, max_hot_keys=max_hot_keys, max_salts=max_salts)
+    keys = _keys(key)
+    if hot.isEmpty():
+        # No hot key: a plain join, which reuses any partitioning on the key.
+        return left.join(right, keys)
     salt_keys = [c for c in hot.columns if c != "_salts"]
     hot = F.broadcast(hot)
-    keys = _keys(key)
+    cold = left.join(hot, salt_keys, "left_anti").join(right.join(hot, salt_keys, "left_anti"), keys)
+    left = left.join(hot.select(*salt_keys), salt_keys, "left_semi")
+    right = right.join(hot.select(*salt_keys), salt_keys, "left_semi")
     salted_left = left.join(hot, salt_keys, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
@@ -100,4 +107,5 @@ def salted_join(
             )
         ),
     ).drop("_salts")
-    return salted_left.join(salted_right, [*keys, "_salt"]).drop("_salt")
+    salted = salted_left.join(salted_right, [*keys, "_salt"]).drop("_salt")
+    return cold.unionByName(salted)

@@ -100,6 +100,10 @@ class IndexedViews:
         return self.largest_denominator >= cap
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def index_views(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> IndexedViews:
     """Count views per (item, session) and attach both frequency positions.
 
@@ -117,7 +121,10 @@ def index_views(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> Indexe
     ).join(
         session_index.select(F.col("label").alias("session_id"), F.col("idx").alias("session_idx")), "session_id"
     )
-    rows = cut_lineage(rows)
+    # Partitioned by session before the lineage cut: the checkpoint keeps the
+    # partitioning, so the per-session window and the session self-join that
+    # follow need no further shuffle of these rows.
+    rows = cut_lineage(rows.repartition(_partitions(views), "session_id"))
     top = rows.agg(F.max("item_idx"), F.max("session_idx"), F.max("n")).first()
     max_i, max_j, max_n = (float(v or 0) for v in top)
     bound = max_i * max_i + max_j * max_j + (max_n * max_n) ** 2

@@ -62,7 +62,10 @@ def counts_with(views: DataFrame, extra: str = "norm") -> DataFrame:
         per_item = item_totals(counts).select("item_id", "norm")
     else:
         per_item = counts.groupBy("item_id").agg(F.sum(F.col("n") * F.col("n")).alias("sq"))
-    return cut_lineage(counts.join(per_item, "item_id"))
+    # Partitioned by session before the lineage cut, so the session self-join
+    # reads both sides without another shuffle.
+    parts = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(counts.join(per_item, "item_id").repartition(parts, "session_id"))
 
 
 def related_pairs(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
