@@ -69,9 +69,10 @@ def walk_scores(
     ``r`` is the normalised fixpoint of ``x = (1-d)/V + d * P x`` in which
     dangling vertices simply leak mass; iterating that needs no global sum
     per round. Rounds are chained lazily and checkpointed every
-    ``check_every`` rounds, when the L1 change is measured. The iteration
-    contracts by ``d`` per round, so stopping at an L1 change below ``tol``
-    leaves an L1 error below ``tol * d / (1 - d)``.
+    ``c = check_every`` rounds, when the L1 change over those rounds is
+    measured. The iteration contracts by ``d`` per round in L1, so stopping
+    at a change below ``tol`` leaves an L1 error below
+    ``tol * d^c / (1 - d^c)`` (about ``0.25 * tol`` for the defaults).
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct()
     vertices = cut_lineage(e.select(F.col("u").alias("v")).unionByName(e.select("v")).distinct())
@@ -95,7 +96,6 @@ def walk_scores(
         rounds += check_every
         x = cut_lineage(x)
         change = x.join(prev.withColumnRenamed("x", "p"), "v").agg(F.sum(F.abs(F.col("x") - F.col("p")))).first()[0]
-        # The change over the last chain bounds the last round's change.
         if change < tol or rounds >= max_rounds:
             break
     total = x.agg(F.sum("x")).first()[0]
