@@ -102,3 +102,16 @@ def test_conflicting_records(spark, sales_dir):
 def test_reversed_range_is_rejected(spark, sales_dir):
     with pytest.raises(ValueError):
         H.transactions(spark, sales_dir, "2024-04-30", "2024-04-01")
+
+
+def test_list_churn_counts_changes(spark, odd):
+    from coview.plans import also_viewed, reports
+
+    churn = {r.item_id: r for r in reports.also_viewed_list_churn(spark, odd).collect()}
+    old = {r.item_id: list(r.neighbors) for r in also_viewed.also_viewed(spark, odd, "2024-04-01", "2024-04-15").collect()}
+    new = {r.item_id: list(r.neighbors) for r in also_viewed.also_viewed(spark, odd, "2024-04-16", "2024-04-30").collect()}
+    assert set(churn) == set(old) | set(new)
+    for item, row in churn.items():
+        a, b = old.get(item, []), new.get(item, [])
+        assert (row.before_len, row.after_len) == (len(a), len(b))
+        assert row.added == len(set(b) - set(a)) and row.removed == len(set(a) - set(b))
