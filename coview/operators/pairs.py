@@ -95,6 +95,26 @@ def damped_overlap_score(overlap: Column, norm: Column, neighbor_norm: Column) -
     return overlap.cast("double") / (norm + neighbor_norm).cast("double")
 
 
+def sparse_matmul(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
+    """Product of two sparse matrices in coordinate form.
+
+    ``left`` is ``(i, j, v)`` and ``right`` is ``(j, k, w)``; the result is
+    ``(i, k, value)`` with ``value = sum_j v * w`` over the shared inner
+    index, one row per non-empty cell. Inner indexes holding many entries
+    are split across tasks, and partial sums are combined before the shuffle
+    on the output cell.
+    """
+    lj = left.select("i", "j", "v")
+    rj = right.select("j", "k", "w")
+    joined = salted_join(lj, rj, "j", spread_by=["i"], hot_rows=hot_rows)
+    return joined.groupBy("i", "k").agg(F.sum(F.col("v") * F.col("w")).alias("value"))
+
+
 def cooccurrence_matrix(counts: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """The item-by-session count matrix times its transpose.
 

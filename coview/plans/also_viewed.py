@@ -88,16 +88,21 @@ class IndexedViews:
     item_index: DataFrame
     session_index: DataFrame
     hot: DataFrame
-    largest_denominator: float = INT_MAX
+    extremes: tuple[float, float, float] = (INT_MAX, INT_MAX, INT_MAX)
 
-    def can_saturate(self, cap: float) -> bool:
+    def can_saturate(self, cap: float, right: IndexedViews | None = None) -> bool:
         """Whether any row's denominator can reach ``cap``.
 
-        ``largest_denominator`` bounds ``I^2 + J^2 + c^2`` over all rows; when
-        it stays below the cap, scores within a group strictly decrease and
-        no dropped row can tie, so tie recovery has nothing to find.
+        ``extremes`` holds the largest item position, session position and
+        view count; they bound ``I^2 + J^2 + c^2`` over all pair rows (with
+        ``right``, over rows pairing this table with that one). Below the cap,
+        scores within a group strictly decrease and no dropped row can tie,
+        so tie recovery has nothing to find.
         """
-        return self.largest_denominator >= cap
+        max_i, max_j, max_n = self.extremes
+        other_i, _, other_n = (right or self).extremes
+        bound = max(max_i, other_i) ** 2 + max_j**2 + (max_n * other_n) ** 2
+        return bound >= cap
 
 
 def _partitions(df: DataFrame) -> int:
@@ -126,9 +131,8 @@ def index_views(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> Indexe
     # follow need no further shuffle of these rows.
     rows = cut_lineage(rows.repartition(_partitions(views), "session_id"))
     top = rows.agg(F.max("item_idx"), F.max("session_idx"), F.max("n")).first()
-    max_i, max_j, max_n = (float(v or 0) for v in top)
-    bound = max_i * max_i + max_j * max_j + (max_n * max_n) ** 2
-    return IndexedViews(rows, item_index, session_index, hot_keys(rows, "session_id", hot_rows=hot_rows), bound)
+    extremes = tuple(float(v or 0) for v in top)
+    return IndexedViews(rows, item_index, session_index, hot_keys(rows, "session_id", hot_rows=hot_rows), extremes)
 
 
 def _scored(pairs: DataFrame, cap: float) -> DataFrame:
@@ -158,10 +162,11 @@ class _Candidates:
     tails: DataFrame  # (neighbor_id, session_id, k) dropped items
 
 
-def _candidates(ix: IndexedViews, keep: int, cap: float) -> _Candidates:
+def _candidates(ix: IndexedViews, keep: int, cap: float, right: IndexedViews | None = None) -> _Candidates:
     rows = ix.rows.select("item_id", "session_id", "n", "item_idx", "session_idx")
+    other = (right or ix).rows.select("item_id", "session_id", "n", "item_idx")
     w = Window.partitionBy("session_id", "n").orderBy("item_idx")
-    placed = rows.withColumn("_pos", F.row_number().over(w))
+    placed = other.withColumn("_pos", F.row_number().over(w))
     firsts = placed.where(F.col("_pos") <= keep)
     pairs = session_self_join(rows, firsts.select("item_id", "session_id", "n", "item_idx"), hot=ix.hot)
     groups = placed.where(F.col("_pos") == keep).select(
@@ -193,11 +198,18 @@ def _tied_tail_rows(ix: IndexedViews, cand: _Candidates, threshold: DataFrame, c
     )
 
 
-def ranked_rows(ix: IndexedViews, k: int = NEIGHBORS_K, *, cap: float = INT_MAX) -> DataFrame:
-    """Every ``(item, neighbor, session)`` row of rank <= k, ties included."""
-    cand = _candidates(ix, k + 1, cap)
+def ranked_rows(
+    ix: IndexedViews, k: int = NEIGHBORS_K, *, cap: float = INT_MAX, right: IndexedViews | None = None
+) -> DataFrame:
+    """Every ``(item, neighbor, session)`` row of rank <= k, ties included.
+
+    With ``right``, items of ``ix`` are paired with the items of another
+    interaction table that share a session id; each side keeps its own
+    dictionaries and the session position comes from ``ix``.
+    """
+    cand = _candidates(ix, k + 1, cap, right)
     kept = top_k(cand.scored, ["item_id"], [F.desc("score")], k)
-    if not ix.can_saturate(cap):
+    if not ix.can_saturate(cap, right):
         return kept.select(*SCORED_COLUMNS)
     bounds = kept.groupBy("item_id").agg(F.min("score").alias("T"), F.max("rank").alias("_last_rank"))
     tied = _tied_tail_rows(ix, cand, bounds.select("item_id", "T"), cap)
@@ -234,6 +246,18 @@ def neighbor_lists(rows: DataFrame, order_cols: list[str]) -> DataFrame:
     return gather_list(rows, ["item_id"], "neighbor_id", order_cols, "neighbors")
 
 
+def also_viewed_between(
+    left_views: DataFrame, right_views: DataFrame, k: int = NEIGHBORS_K, *, cap: float = INT_MAX
+) -> DataFrame:
+    """Also-viewed lists pairing items of one interaction table with another's.
+
+    Both inputs are ``(session_id, item_id)`` views; they are counted and
+    indexed separately, and a left item's neighbors are the right items seen
+    in a session with the same id.
+    """
+    return neighbor_lists(ranked_rows(index_views(left_views), k, cap=cap, right=index_views(right_views)), ["rank"])
+
+
 def also_viewed_lists(
     views: DataFrame, k: int = NEIGHBORS_K, *, hot_rows: int = DEFAULT_HOT_ROWS, cap: float = INT_MAX
 ) -> DataFrame:

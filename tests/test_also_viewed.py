@@ -104,3 +104,41 @@ def test_custom_sql_default_matches_lists(spark):
     ix = av.index_views(df)
     via_sql = {r.item_id: list(r.neighbors) for r in av.lists_from_pair_table(av.run_pair_sql(spark, ix)).collect()}
     assert via_sql == brute.also_viewed_lists(views)
+
+
+def _brute_between(left, right, k=10, cap=brute.INT_MAX):
+    import math
+    from collections import Counter, defaultdict
+
+    nl, nr = Counter(left), Counter(right)
+    il = brute.frequency_positions(Counter(i for _, i in left))
+    ir = brute.frequency_positions(Counter(i for _, i in right))
+    js = brute.frequency_positions(Counter(s for s, _ in left))
+    by_s = defaultdict(list)
+    for (s, b), c in nr.items():
+        by_s[s].append((b, c))
+    rows = defaultdict(list)
+    for (s, a), na in nl.items():
+        for b, nb in by_s.get(s, []):
+            if a == b:
+                continue
+            c = float(na * nb)
+            da = min(il[a] ** 2 + js[s] ** 2 + c * c, cap)
+            db = min(ir[b] ** 2 + js[s] ** 2 + c * c, cap)
+            rows[a].append((b, c / (math.sqrt(db) * math.sqrt(da))))
+    out = {}
+    for a, rs in rows.items():
+        kept = [(1 + sum(1 for r in rs if r[1] > sc), b) for b, sc in rs]
+        kept = sorted(x for x in kept if x[0] <= k)
+        if kept:
+            out[a] = [b for _, b in kept]
+    return out
+
+
+@pytest.mark.parametrize("cap", [80.0, 2147483647.0])
+def test_two_tables_brute_force(spark, cap):
+    left, right = _views(21), _views(22)
+    ldf = spark.createDataFrame(left, "session_id string, item_id string")
+    rdf = spark.createDataFrame(right, "session_id string, item_id string")
+    got = {r.item_id: list(r.neighbors) for r in av.also_viewed_between(ldf, rdf, cap=cap).collect()}
+    assert got == _brute_between(left, right, cap=cap)

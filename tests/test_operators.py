@@ -49,3 +49,24 @@ def test_salted_join_equals_plain_join(spark):
 def test_hot_keys_are_bounded(spark):
     df = spark.range(5000).select((F.col("id") % 100).cast("string").alias("k"))
     assert hot_keys(df, "k", hot_rows=1, max_hot_keys=10).count() <= 10
+
+
+def test_sparse_matmul_matches_dense(spark):
+    import numpy as np
+
+    from coview.operators.pairs import sparse_matmul
+
+    rnd = random.Random(9)
+    a = [(i, j, float(rnd.randint(1, 4))) for i in range(6) for j in range(5) if rnd.random() < 0.4]
+    b = [(j, k, float(rnd.randint(1, 4))) for j in range(5) for k in range(4) if rnd.random() < 0.5]
+    left = spark.createDataFrame(a, "i int, j int, v double")
+    right = spark.createDataFrame(b, "j int, k int, w double")
+    got = {(r.i, r.k): r.value for r in sparse_matmul(left, right, hot_rows=1).collect()}
+    da, db = np.zeros((6, 5)), np.zeros((5, 4))
+    for i, j, v in a:
+        da[i, j] = v
+    for j, k, w in b:
+        db[j, k] = w
+    dense = da @ db
+    want = {(i, k): dense[i, k] for i in range(6) for k in range(4) if dense[i, k] != 0}
+    assert got == want
