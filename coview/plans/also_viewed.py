@@ -316,6 +316,19 @@ def click_views_for_lists(
     )
 
 
+def click_log_lists(
+    spark: SparkSession,
+    tables_dir: str,
+    start=LOG_START,
+    end=LOG_END,
+    *,
+    k: int = NEIGHBORS_K,
+    skip_missing: bool = False,
+) -> DataFrame:
+    """Also-viewed lists of a day range of click logs, without publishing."""
+    return also_viewed_lists(click_views_for_lists(spark, tables_dir, start, end, skip_missing=skip_missing), k)
+
+
 def also_viewed(
     spark: SparkSession,
     tables_dir: str,
@@ -325,18 +338,22 @@ def also_viewed(
     k: int = NEIGHBORS_K,
     store_path: str | None = None,
     skip_missing: bool = False,
+    publish_lists: bool = True,
 ) -> DataFrame:
-    """Also-viewed lists of a month of click logs; optionally published.
+    """Also-viewed lists of a month of click logs, published to the store.
 
-    With ``store_path`` the lists are also published to the sharded store
-    as its new version.
+    The lists are published as the new version of the sharded store at
+    ``store_path`` (a fresh folder under the shared storage root by default)
+    and returned.
     """
-    lists = also_viewed_lists(click_views_for_lists(spark, tables_dir, start, end, skip_missing=skip_missing), k)
-    if store_path is not None:
-        from coview.sources.store import publish, store_records
-
-        lists = cut_lineage(lists)
-        publish(store_records(lists, "item_id", "neighbors"), store_path)
+    lists = click_log_lists(spark, tables_dir, start, end, k=k, skip_missing=skip_missing)
+    if not publish_lists:
+        return lists
+    from coview.session import new_run_dir
+    from coview.sources.store import publish, store_records
+
+    lists = cut_lineage(lists)
+    publish(store_records(lists, "item_id", "neighbors"), store_path or new_run_dir(spark, "also_viewed_store"))
     return lists
 
 

@@ -130,15 +130,41 @@ def hot_lists(ranked: DataFrame, order_cols=("rank",)) -> DataFrame:
 # ------------------------------------------------------------------- jobs
 
 
-def hot_items(spark: SparkSession, tables_dir: str, as_of=AS_OF, *, k: int = HOT_K, store_path: str | None = None):
-    """Hot list per category as of a day; optionally published per category."""
-    skipped: list = []
-    lists = hot_lists(rank_by_text(hot_rows(categorised_sales(spark, tables_dir, as_of, report=skipped)), k))
-    if store_path is not None:
-        from coview.sources.store import publish, store_records
-
-        lists = cut_lineage(lists)
-        publish(store_records(lists, "category", "items", shard=F.col("category")), store_path)
+def hot_lists_as_of(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, *, k: int = HOT_K, report: list | None = None
+) -> DataFrame:
+    """Hot list per category as of a day, without publishing.
+
+    Days of the two windows without a file are skipped and appended to
+    ``report``.
+    """
+    return hot_lists(rank_by_text(hot_rows(categorised_sales(spark, tables_dir, as_of, report=report)), k))
+
+
+def hot_items(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=AS_OF,
+    *,
+    k: int = HOT_K,
+    store_path: str | None = None,
+    publish_lists: bool = True,
+    report: list | None = None,
+) -> DataFrame:
+    """Hot list per category as of a day, published with one shard per category.
+
+    The store at ``store_path`` (a fresh folder under the shared storage
+    root by default) gets the lists as its new version.
+    """
+    skipped = [] if report is None else report
+    lists = hot_lists_as_of(spark, tables_dir, as_of, k=k, report=skipped)
+    if not publish_lists:
+        return lists
+    from coview.sources.store import publish, store_records
+
+    lists = cut_lineage(lists)
+    publish(store_records(lists, "category", "items", shard=F.col("category")),
+            store_path or new_run_dir(spark, "hot_store"))
     return lists
 
 
@@ -225,9 +251,9 @@ def hot_items_backfill(
 
     Each line is copied to the as-of days whose trailing window holds it, so
     all days are ranked together (partitioned by as-of day and category)
-    instead of one job per day. Each window keeps its own header. With
-    ``out_path`` the history is stored as one partition per as-of day; a
-    rerun replaces the days it covers.
+    instead of one job per day. Each window keeps its own header. The
+    history is stored as one partition per as-of day (under ``out_path``, a
+    fresh folder by default); a rerun replaces the days it covers.
     """
     days = day_range(first_as_of, last_as_of)
     first, last = days[0], days[-1]
@@ -239,8 +265,7 @@ def hot_items_backfill(
     )
     ranked = top_k(hot_rows(joined), ["as_of", "category"], [F.col("quantity").desc_nulls_last()], k)
     history = gather_list(ranked, ["as_of", "category"], "item_id", ["rank"], "items")
-    if out_path is None:
-        return history
+    out_path = out_path or new_run_dir(spark, "hot_history")
     write_days(history, out_path, "as_of")
     return read_days(spark, out_path, "category string, items array<string>, as_of date, run string", "as_of")
 

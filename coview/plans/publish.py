@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coview.functions import integer_text, join_list, stamp_time
-from coview.plans.also_viewed import also_viewed
+from coview.plans.also_viewed import also_viewed, click_log_lists
 from coview.plans.clicks import click_views
 from coview.plans.defaults import AS_OF, LOG_END, LOG_START
 from coview.plans.hot_items import hot_items, transactions
 from coview.session import cut_lineage, new_run_dir
-from coview.sources.store import publish, read_store, store_records, upsert
+from coview.sources.store import read_store, store_records, upsert
 
 
 def publish_also_viewed_store(
@@ -26,8 +26,7 @@ def publish_also_viewed_store(
 ) -> DataFrame:
     """Publish each item's also-viewed list into one of 19 hash shards."""
     store_path = store_path or new_run_dir(spark, "also_viewed_store")
-    lists = cut_lineage(also_viewed(spark, tables_dir, start, end))
-    publish(store_records(lists, "item_id", "neighbors"), store_path)
+    also_viewed(spark, tables_dir, start, end, store_path=store_path)
     return read_store(spark, store_path)
 
 
@@ -54,9 +53,8 @@ def also_viewed_store_upsert(
     The merge is run twice to show that a rerun changes nothing.
     """
     store_path = store_path or new_run_dir(spark, "also_viewed_upsert")
-    old = cut_lineage(also_viewed(spark, tables_dir, *old_range))
-    publish(store_records(old, "item_id", "neighbors"), store_path)
-    new = cut_lineage(store_records(also_viewed(spark, tables_dir, *new_range), "item_id", "neighbors"))
+    also_viewed(spark, tables_dir, *old_range, store_path=store_path)
+    new = cut_lineage(store_records(click_log_lists(spark, tables_dir, *new_range), "item_id", "neighbors"))
     upsert(spark, new, store_path)
     upsert(spark, new, store_path)
     return read_store(spark, store_path)
@@ -74,11 +72,11 @@ def export_recommendation_json(
     """One compact, time-stamped JSON line per item's also-viewed list.
 
     ``time`` is the run's start (UTC) in the form ``Mon Apr 01 09:30:00 UTC
-    2024``, the same on every line. With ``out_path`` the JSON lines are also
-    written as text files.
+    2024``, the same on every line. The JSON lines are written as text files
+    under ``out_path`` (a fresh folder by default).
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    lists = also_viewed(spark, tables_dir, start, end)
+    lists = click_log_lists(spark, tables_dir, start, end)
     records = lists.select(
         F.col("item_id").alias("gno"),
         join_list("neighbors").alias("recommend_gno_list"),
@@ -88,9 +86,8 @@ def export_recommendation_json(
         "gno", "recommend_gno_list", "time",
         F.to_json(F.struct("time", "gno", "recommend_gno_list")).alias("json"),
     )
-    if out_path is not None:
-        out = cut_lineage(out)
-        out.select("json").write.mode("errorifexists").text(out_path)
+    out = cut_lineage(out)
+    out.select("json").write.mode("errorifexists").text(out_path or new_run_dir(spark, "recommendation_json"))
     return out
 
 
@@ -112,7 +109,7 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str, start=LOG_STAR
         none_long.alias("listed_items"),
         none_double.alias("mean_list_length"),
     )
-    lists = also_viewed(spark, tables_dir, start, end).agg(
+    lists = click_log_lists(spark, tables_dir, start, end).agg(
         none_long.alias("viewed_items"),
         F.count(F.lit(1)).alias("listed_items"),
         F.avg(F.size("neighbors")).alias("mean_list_length"),

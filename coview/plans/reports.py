@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coview.functions import integer_text
 from coview.operators.parsing import feed_header, parse_transaction_lines
-from coview.plans.also_viewed import also_viewed
+from coview.plans.also_viewed import click_log_lists
 from coview.plans.defaults import AS_OF, LOG_END, LOG_START
 from coview.plans.hot_items import categorised_sales, feed_lines
 
@@ -57,8 +57,8 @@ def also_viewed_list_churn(
     (repeats counted), and the distinct neighbors added and removed. An item
     missing from a run counts as an empty list there.
     """
-    old = also_viewed(spark, tables_dir, *before).select("item_id", F.col("neighbors").alias("old"))
-    new = also_viewed(spark, tables_dir, *after).select("item_id", F.col("neighbors").alias("new"))
+    old = click_log_lists(spark, tables_dir, *before).select("item_id", F.col("neighbors").alias("old"))
+    new = click_log_lists(spark, tables_dir, *after).select("item_id", F.col("neighbors").alias("new"))
     empty = F.array().cast("array<string>")
     both = old.join(new, "item_id", "full_outer").select(
         "item_id", F.coalesce("old", empty).alias("old"), F.coalesce("new", empty).alias("new")
