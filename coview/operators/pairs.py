@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, salted_join
+from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_laid_out, salted_join
 
 # Saturation point of the also-viewed denominator: the largest 32-bit integer.
 INT_MAX = 2147483647.0
@@ -48,16 +48,25 @@ def session_self_join(
     their other columns are prefixed ``a_`` and ``b_``. Returns ``item_id``,
     ``neighbor_id``, ``session_id`` and the prefixed columns. Pairs of an
     item with itself are dropped unless ``keep_self``.
+
+    When ``left`` carries the bucket columns of :func:`lay_out` (and
+    ``right`` either carries them too or ``hot`` is given), the join uses
+    that layout; otherwise hot sessions are found and salted here.
     """
+    bucket = ("_salt", "_salts")
+    plain = ("item_id", "session_id") + bucket
     la = left.select(
-        F.col("item_id"), F.col("session_id"),
-        *[F.col(c).alias(f"a_{c}") for c in left.columns if c not in ("item_id", "session_id")],
+        F.col("item_id"), F.col("session_id"), *[F.col(c) for c in bucket if c in left.columns],
+        *[F.col(c).alias(f"a_{c}") for c in left.columns if c not in plain],
     )
     rb = right.select(
-        F.col("item_id").alias("neighbor_id"), F.col("session_id"),
-        *[F.col(c).alias(f"b_{c}") for c in right.columns if c not in ("item_id", "session_id")],
+        F.col("item_id").alias("neighbor_id"), F.col("session_id"), *[F.col(c) for c in bucket if c in right.columns],
+        *[F.col(c).alias(f"b_{c}") for c in right.columns if c not in plain],
     )
-    joined = salted_join(la, rb, "session_id", spread_by=["item_id"], hot=hot, hot_rows=hot_rows)
+    if "_salt" in left.columns:
+        joined = join_laid_out(la, rb, "session_id", hot=hot)
+    else:
+        joined = salted_join(la, rb, "session_id", spread_by=["item_id"], hot=hot, hot_rows=hot_rows)
     if not keep_self:
         joined = joined.where(F.col("item_id") != F.col("neighbor_id"))
     return joined

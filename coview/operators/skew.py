@@ -109,3 +109,49 @@ def salted_join(
     ).drop("_salts")
     salted = salted_left.join(salted_right, [*keys, "_salt"]).drop("_salt")
     return cold.unionByName(salted)
+
+
+def lay_out(
+    df: DataFrame, key: str, hot: DataFrame, *, spread_by: list[str], partitions: int | None = None
+) -> DataFrame:
+    """Add ``_salt``/``_salts`` and hash-partition ``df`` on ``(key, _salt)``.
+
+    Cold keys get one bucket (``_salt = 0``); a hot key's rows are dealt
+    into ``_salts`` buckets by the hash of ``spread_by``. Checkpointed, the
+    layout is kept, so :func:`join_laid_out` can join cold keys without a
+    shuffle while no partition holds more than a bucket of a hot key.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    laid = df.join(F.broadcast(hot), key, "left").withColumn("_salts", salts).withColumn(
+        "_salt",
+        F.when(F.col("_salts") == 1, F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col("_salts")).cast("int")
+        ),
+    )
+    return laid.repartition(n, key, "_salt")
+
+
+def _copy_per_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+
+
+def join_laid_out(left: DataFrame, right: DataFrame, key: str, *, hot: DataFrame | None = None) -> DataFrame:
+    """Join a table laid out by :func:`lay_out` with another on ``key``.
+
+    If ``right`` is laid out the same way (a self-join), cold keys join
+    bucket to bucket with no shuffle and only the right rows of hot keys are
+    copied to every bucket. Otherwise ``hot`` must be the table the layout
+    was built from; right rows are copied once per bucket of their key.
+    Returns the join's rows exactly once each, without the bucket columns.
+    """
+    if "_salt" in right.columns:
+        cold = left.where(F.col("_salts") == 1).join(
+            right.where(F.col("_salts") == 1).drop("_salts"), [key, "_salt"]
+        )
+        warm = left.where(F.col("_salts") > 1).join(
+            _copy_per_bucket(right.where(F.col("_salts") > 1)).drop("_salts"), [key, "_salt"]
+        )
+        return cold.unionByName(warm).drop("_salt", "_salts")
+    salts = right.join(F.broadcast(hot), key, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
+    return left.join(_copy_per_bucket(salts).drop("_salts"), [key, "_salt"]).drop("_salt", "_salts")

@@ -58,7 +58,7 @@ from coview.operators.pairs import (
     view_counts,
 )
 from coview.operators.ranking import gather_list, top_k
-from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, salted_join
+from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, lay_out, salted_join
 from coview.plans.defaults import LOG_END, LOG_START, NEIGHBORS_K
 from coview.session import cut_lineage, load_table
 from coview.sources.interactions import interactions_from_columns
@@ -80,8 +80,9 @@ class IndexedViews:
     """View counts with both dictionary positions attached.
 
     ``rows``: ``(item_id, session_id, n, item_idx, session_idx)``, one per
-    (item, session); ``item_index`` / ``session_index``: ``(label, count, idx)``;
-    ``hot``: the sessions large enough to be split across tasks when paired.
+    (item, session), plus the bucket columns of their session layout;
+    ``item_index`` / ``session_index``: ``(label, count, idx)``; ``hot``: the
+    sessions large enough to be split across tasks when paired.
     """
 
     rows: DataFrame
@@ -90,6 +91,10 @@ class IndexedViews:
     hot: DataFrame
     extremes: tuple[float, float, float] = (INT_MAX, INT_MAX, INT_MAX)
 
+    def laid(self, *cols: str) -> DataFrame:
+        """``item_id``, ``session_id``, the bucket columns and ``cols``."""
+        return self.rows.select("item_id", "session_id", "_salt", "_salts", *cols)
+
     def can_saturate(self, cap: float, right: IndexedViews | None = None) -> bool:
         """Whether any row's denominator can reach ``cap``.
 
@@ -118,6 +123,7 @@ def index_views(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> Indexe
     are found once for every session join that follows.
     """
     counts = cut_lineage(view_counts(views))
+    hot = hot_keys(counts, "session_id", hot_rows=hot_rows)
     indexes = frequency_indexes(counts, {"item": "item_id", "session": "session_id"}, weight_col="n")
     item_index = indexes.where(F.col("kind") == "item").select("label", "count", "idx")
     session_index = indexes.where(F.col("kind") == "session").select("label", "count", "idx")
@@ -126,13 +132,13 @@ def index_views(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> Indexe
     ).join(
         session_index.select(F.col("label").alias("session_id"), F.col("idx").alias("session_idx")), "session_id"
     )
-    # Partitioned by session before the lineage cut: the checkpoint keeps the
-    # partitioning, so the per-session window and the session self-join that
-    # follow need no further shuffle of these rows.
-    rows = cut_lineage(rows.repartition(_partitions(views), "session_id"))
+    # Laid out by (session, bucket) before the lineage cut: the checkpoint
+    # keeps the partitioning, so the session self-joins that follow shuffle
+    # no cold rows, and a hot session is spread over its buckets.
+    rows = cut_lineage(lay_out(rows, "session_id", hot, spread_by=["item_id"], partitions=_partitions(views)))
     top = rows.agg(F.max("item_idx"), F.max("session_idx"), F.max("n")).first()
     extremes = tuple(float(v or 0) for v in top)
-    return IndexedViews(rows, item_index, session_index, hot_keys(rows, "session_id", hot_rows=hot_rows), extremes)
+    return IndexedViews(rows, item_index, session_index, hot, extremes)
 
 
 def _scored(pairs: DataFrame, cap: float) -> DataFrame:
@@ -150,8 +156,7 @@ def _scored(pairs: DataFrame, cap: float) -> DataFrame:
 
 def all_scored_pairs(ix: IndexedViews, *, cap: float = INT_MAX) -> DataFrame:
     """Every ``(item, neighbor, session)`` row with its click and score (no pruning)."""
-    rows = ix.rows.select("item_id", "session_id", "n", "item_idx", "session_idx")
-    pairs = session_self_join(rows, rows.drop("session_idx"), hot=ix.hot)
+    pairs = session_self_join(ix.laid("n", "item_idx", "session_idx"), ix.laid("n", "item_idx"))
     return _scored(pairs, cap)
 
 
@@ -163,7 +168,7 @@ class _Candidates:
 
 
 def _candidates(ix: IndexedViews, keep: int, cap: float, right: IndexedViews | None = None) -> _Candidates:
-    rows = ix.rows.select("item_id", "session_id", "n", "item_idx", "session_idx")
+    rows = ix.laid("n", "item_idx", "session_idx")
     other = (right or ix).rows.select("item_id", "session_id", "n", "item_idx")
     w = Window.partitionBy("session_id", "n").orderBy("item_idx")
     placed = other.withColumn("_pos", F.row_number().over(w))
@@ -275,8 +280,7 @@ def run_pair_sql(spark: SparkSession, ix: IndexedViews, sql: str = DEFAULT_PAIR_
     the squared view counts, so custom SQL suits bounded inputs; the
     built-in lists never materialise it.
     """
-    rows = ix.rows.select("item_id", "session_id", "n", "item_idx", "session_idx")
-    pairs = session_self_join(rows, rows.select("item_id", "session_id", "n", "item_idx"), hot=ix.hot)
+    pairs = session_self_join(ix.laid("n", "item_idx", "session_idx"), ix.laid("n", "item_idx"))
     raw = pairs.select(
         "item_id",
         "neighbor_id",
@@ -419,8 +423,7 @@ def click_frequency_index(spark: SparkSession, tables_dir: str, start=LOG_START,
 def session_cooccurrence(spark: SparkSession, tables_dir: str, start=LOG_START, end=LOG_END) -> DataFrame:
     """Per item pair and session: co-view count and the three dictionary positions."""
     ix = index_views(click_views_for_lists(spark, tables_dir, start, end))
-    rows = ix.rows.select("item_id", "session_id", "n", "item_idx", "session_idx")
-    pairs = session_self_join(rows, rows.select("item_id", "session_id", "n", "item_idx"), hot=ix.hot)
+    pairs = session_self_join(ix.laid("n", "item_idx", "session_idx"), ix.laid("n", "item_idx"))
     return pairs.select(
         "item_id",
         "neighbor_id",

@@ -25,7 +25,7 @@ from coview.operators.pairs import (
     view_counts,
 )
 from coview.operators.ranking import top_k
-from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys
+from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, lay_out
 from coview.plans.defaults import LOG_END, LOG_START, NEIGHBORS_K
 from coview.session import cut_lineage, load_table
 from coview.sources.interactions import interactions_from_columns
@@ -54,28 +54,30 @@ def session_views(spark: SparkSession, tables_dir: str, *, observation: Observat
     return clean_views(raw, observation=observation)
 
 
-def counts_with(views: DataFrame, extra: str = "norm") -> DataFrame:
+def counts_with(views: DataFrame, extra: str = "norm", *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Per-(item, session) counts with the item's ``norm`` (squared total) or
-    ``sq`` (sum of squared counts), checkpointed for the self-join."""
+    ``sq`` (sum of squared counts), laid out by session bucket and
+    checkpointed for the self-join.
+
+    The layout keeps cold sessions whole (their self-join needs no shuffle)
+    and deals each hot session's rows into several buckets.
+    """
     counts = cut_lineage(view_counts(views))
+    hot = hot_keys(counts, "session_id", hot_rows=hot_rows)
     if extra == "norm":
         per_item = item_totals(counts).select("item_id", "norm")
     else:
         per_item = counts.groupBy("item_id").agg(F.sum(F.col("n") * F.col("n")).alias("sq"))
-    # Partitioned by session before the lineage cut, so the session self-join
-    # reads both sides without another shuffle.
-    parts = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(counts.join(per_item, "item_id").repartition(parts, "session_id"))
+    rows = counts.join(per_item, "item_id")
+    return cut_lineage(lay_out(rows, "session_id", hot, spread_by=["item_id"]))
 
 
 def related_pairs(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every ordered pair sharing a session with overlap, both norms and score."""
-    rows = counts_with(views, "norm")
-    hot = hot_keys(rows, "session_id", hot_rows=hot_rows)
+    rows = counts_with(views, "norm", hot_rows=hot_rows)
     pairs = session_self_join(
-        rows.select("item_id", "session_id", "n", "norm"),
-        rows.select("item_id", "session_id", "norm"),
-        hot=hot,
+        rows.select("item_id", "session_id", "_salt", "_salts", "n", "norm"),
+        rows.select("item_id", "session_id", "_salt", "_salts", "norm"),
     )
     agg = pairs.groupBy("item_id", "neighbor_id", "a_norm", "b_norm").agg(F.sum("a_n").alias("overlap"))
     return agg.select(
@@ -141,12 +143,10 @@ def item_cooccurrence_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def true_cosine_neighbors(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS_K) -> DataFrame:
     """Ten nearest items per item by cosine of their session view-count vectors."""
-    rows = counts_with(session_views(spark, tables_dir), "sq")
-    pairs = session_self_join(
-        rows.select("item_id", "session_id", "n", "sq"),
-        rows.select("item_id", "session_id", "n", "sq"),
-        hot=hot_keys(rows, "session_id"),
+    rows = counts_with(session_views(spark, tables_dir), "sq").select(
+        "item_id", "session_id", "_salt", "_salts", "n", "sq"
     )
+    pairs = session_self_join(rows, rows)
     dots = pairs.groupBy("item_id", "neighbor_id", "a_sq", "b_sq").agg(
         F.sum(F.col("a_n") * F.col("b_n")).alias("dot")
     )
