@@ -21,7 +21,7 @@ from coview.operators.parsing import (
 from coview.plans.defaults import LOG_END, LOG_START
 from coview.session import load_table, new_run_dir
 from coview.sources.daily_table import committed_days, read_days, write_day
-from coview.sources.days import as_date, day_range, in_range, select_days
+from coview.sources.days import MissingDaysError, as_date, day_range, in_range, missing_days, select_days
 
 VIEWS_SCHEMA = "session_id string, item_id string, log_day date"
 
@@ -118,11 +118,19 @@ def append_click_days(
     """
     redo_days = {as_date(d) for d in redo}
     done = {r[0] for r in committed_days(spark, table_path, _DAILY_SCHEMA, "log_day").collect()}
+    todo = [d for d in day_range(start, end) if d not in done or d in redo_days]
+    if not todo:
+        return []
+    # One gap check for the whole range, then one job per day.
+    lines = click_lines(spark, tables_dir)
+    gaps = set(missing_days(spark, lines, "log_day", todo[0], todo[-1]))
+    if gaps & set(todo) and not skip_missing:
+        raise MissingDaysError("view_log", sorted(gaps & set(todo)))
     processed = []
-    for day in day_range(start, end):
-        if day in done and day not in redo_days:
+    for day in todo:
+        if day in gaps:
             continue
-        views = click_views(spark, tables_dir, day, day, skip_missing=skip_missing)
+        views = parse_click_lines(lines.where(in_range("log_day", day, day)))
         write_day(views, table_path, "log_day", day)
         processed.append(day)
     return processed

@@ -122,7 +122,7 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str, start=LOG_STAR
     return both.select(
         "viewed_items",
         "listed_items",
-        (F.col("listed_items") / F.col("viewed_items")).alias("coverage"),
+        F.try_divide(F.col("listed_items").cast("double"), F.col("viewed_items")).alias("coverage"),
         "mean_list_length",
     )
 
