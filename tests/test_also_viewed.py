@@ -142,3 +142,11 @@ def test_two_tables_brute_force(spark, cap):
     rdf = spark.createDataFrame(right, "session_id string, item_id string")
     got = {r.item_id: list(r.neighbors) for r in av.also_viewed_between(ldf, rdf, cap=cap).collect()}
     assert got == _brute_between(left, right, cap=cap)
+
+
+def test_same_lists_after_reshuffling_input(spark):
+    views = _views(4)
+    df = spark.createDataFrame(views, "session_id string, item_id string")
+    base = {r.item_id: list(r.neighbors) for r in av.also_viewed_lists(df).collect()}
+    shuffled = df.repartition(5).orderBy(F.rand(7))
+    assert {r.item_id: list(r.neighbors) for r in av.also_viewed_lists(shuffled).collect()} == base

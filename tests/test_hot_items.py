@@ -115,3 +115,16 @@ def test_list_churn_counts_changes(spark, odd):
         a, b = old.get(item, []), new.get(item, [])
         assert (row.before_len, row.after_len) == (len(a), len(b))
         assert row.added == len(set(b) - set(a)) and row.removed == len(set(a) - set(b))
+
+
+def test_cut_off_keeps_29_lines(spark):
+    rows = [("0001", f"i{q}", f"o{q}", str(q)) for q in range(10, 41)]
+    df = spark.createDataFrame(rows, "category string, item_id string, order_id string, quantity string")
+    lists = _lists(H.hot_lists(H.rank_by_text(df)))
+    assert len(lists["0001"]) == 29 and lists["0001"][0] == "i40"
+
+
+def test_text_rank_ties_keep_every_line(spark):
+    rows = [("0001", f"i{j:02d}", f"o{j}", "5") for j in range(40)]
+    df = spark.createDataFrame(rows, "category string, item_id string, order_id string, quantity string")
+    assert len(_lists(H.hot_lists(H.rank_by_text(df)))["0001"]) == 40
