@@ -58,3 +58,32 @@ def test_stream_hourly_late_lines_counted(spark, scratch):
     got = [tuple(r) for r in sc.stream_hourly_item_views(spark, root).collect()]
     assert got == [(dt.datetime(2024, 4, 1, 10, 0), "X", 2)]
     assert os.path.isdir(root)
+
+
+def test_refresh_over_daily_batches_equals_batch_lists(spark, sf001, scratch):
+    from coview.plans.also_viewed import also_viewed_lists
+
+    days = sorted(r[0] for r in spark.read.parquet(f"{sf001}/view_log.parquet").select("log_day").distinct().collect())
+    root = _split_by_day(spark, sf001, f"{scratch}/tables", days[:6])
+    got = sc.stream_also_viewed_refresh(spark, root, files_per_batch=2)
+    lines = spark.read.parquet(f"{root}/view_log.parquet")
+    want = also_viewed_lists(parse_click_lines(lines).select("session_id", "item_id"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_stream_transactions_and_category_sales(spark, sf001):
+    from coview.operators.parsing import feed_header, parse_order_record_lines, parse_transaction_lines
+    from coview.streaming import feeds
+
+    lines = spark.read.parquet(f"{sf001}/trans_lines.parquet")
+    want = parse_transaction_lines(lines, feed_header(lines))
+    got = feeds.stream_transactions_ingest(spark, sf001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+    rec_lines = spark.read.parquet(f"{sf001}/order_lines.parquet")
+    rec = parse_order_record_lines(rec_lines, feed_header(rec_lines))
+    joined = want.join(rec.select("order_id", "category"), "order_id")
+    expect = {r.category: r["count"] for r in joined.groupBy("category").count().collect()}
+    sales = {r.category: r.sale_lines for r in feeds.stream_category_sales(spark, sf001).collect()}
+    assert sales == expect
