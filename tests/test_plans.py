@@ -12,10 +12,11 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+# The computing plans (the published jobs return their checkpointed result).
 JOBS = {
-    "also_viewed": also_viewed.also_viewed,
+    "also_viewed": also_viewed.click_log_lists,
     "related_items": related_items.related_items,
-    "hot_items": hot_items.hot_items,
+    "hot_items": hot_items.hot_lists_as_of,
     "true_cosine_neighbors": related_items.true_cosine_neighbors,
 }
 
