@@ -75,22 +75,22 @@ def stream_hourly_item_views(
 
 
 def stream_dedup_click_lines(
-    spark: SparkSession, tables_dir: str, *, delay: str = "2 days", out_path: str | None = None
+    spark: SparkSession, tables_dir: str, *, delay: str | None = None, out_path: str | None = None
 ) -> DataFrame:
     """Drop resent copies of click lines, keeping the first copy per day.
 
-    Seen ``(log_day, line)`` keys live in checkpointed state until the
-    watermark on the log day passes them, so state stays bounded and a key
-    is never emitted twice, also across restarts.
+    Seen ``(log_day, line)`` keys live in checkpointed state, so a key is
+    never emitted twice, also across restarts. By default the state keeps
+    every key, which is exact whatever order the days arrive in. When days
+    are known to arrive in order, ``delay`` (for example ``"2 days"``) sets a
+    watermark on the log day that lets the state drop days older than that.
     """
     base = new_run_dir(spark, "stream_dedup")
     out_path = out_path or f"{base}/lines"
     lines = stream_table(spark, tables_dir, "view_log").withColumn("_day_ts", F.col("log_day").cast("timestamp"))
-    unique = (
-        lines.withWatermark("_day_ts", delay)
-        .dropDuplicates(["_day_ts", "log_day", "line"])
-        .select("log_day", "line", "file_name")
-    )
+    if delay is not None:
+        lines = lines.withWatermark("_day_ts", delay)
+    unique = lines.dropDuplicates(["_day_ts", "log_day", "line"]).select("log_day", "line", "file_name")
     run_to_end(append_to_files(unique, out_path, f"{base}/checkpoint"))
     return spark.read.schema("log_day date, line string, file_name string").parquet(out_path)
 
