@@ -122,6 +122,9 @@ def lay_out(
     shuffle while no partition holds more than a bucket of a hot key.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hot.isEmpty():
+        laid = df.withColumn("_salts", F.lit(1)).withColumn("_salt", F.lit(0))
+        return laid.repartition(n, key, "_salt")
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     laid = df.join(F.broadcast(hot), key, "left").withColumn("_salts", salts).withColumn(
         "_salt",
@@ -143,8 +146,13 @@ def join_laid_out(left: DataFrame, right: DataFrame, key: str, *, hot: DataFrame
     bucket to bucket with no shuffle and only the right rows of hot keys are
     copied to every bucket. Otherwise ``hot`` must be the table the layout
     was built from; right rows are copied once per bucket of their key.
+    When ``hot`` is given and empty, the join is a plain bucket-to-bucket
+    join.
     Returns the join's rows exactly once each, without the bucket columns.
     """
+    no_hot = hot is not None and hot.isEmpty()
+    if "_salt" in right.columns and no_hot:
+        return left.join(right.drop("_salts"), [key, "_salt"]).drop("_salt", "_salts")
     if "_salt" in right.columns:
         cold = left.where(F.col("_salts") == 1).join(
             right.where(F.col("_salts") == 1).drop("_salts"), [key, "_salt"]
@@ -153,5 +161,7 @@ def join_laid_out(left: DataFrame, right: DataFrame, key: str, *, hot: DataFrame
             _copy_per_bucket(right.where(F.col("_salts") > 1)).drop("_salts"), [key, "_salt"]
         )
         return cold.unionByName(warm).drop("_salt", "_salts")
+    if no_hot:
+        return left.join(right.withColumn("_salt", F.lit(0)), [key, "_salt"]).drop("_salt", "_salts")
     salts = right.join(F.broadcast(hot), key, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
     return left.join(_copy_per_bucket(salts).drop("_salts"), [key, "_salt"]).drop("_salt", "_salts")

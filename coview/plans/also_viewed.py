@@ -156,7 +156,7 @@ def _scored(pairs: DataFrame, cap: float) -> DataFrame:
 
 def all_scored_pairs(ix: IndexedViews, *, cap: float = INT_MAX) -> DataFrame:
     """Every ``(item, neighbor, session)`` row with its click and score (no pruning)."""
-    pairs = session_self_join(ix.laid("n", "item_idx", "session_idx"), ix.laid("n", "item_idx"))
+    pairs = session_self_join(ix.laid("n", "item_idx", "session_idx"), ix.laid("n", "item_idx"), hot=ix.hot)
     return _scored(pairs, cap)
 
 
@@ -280,7 +280,7 @@ def run_pair_sql(spark: SparkSession, ix: IndexedViews, sql: str = DEFAULT_PAIR_
     the squared view counts, so custom SQL suits bounded inputs; the
     built-in lists never materialise it.
     """
-    pairs = session_self_join(ix.laid("n", "item_idx", "session_idx"), ix.laid("n", "item_idx"))
+    pairs = session_self_join(ix.laid("n", "item_idx", "session_idx"), ix.laid("n", "item_idx"), hot=ix.hot)
     raw = pairs.select(
         "item_id",
         "neighbor_id",
@@ -423,7 +423,7 @@ def click_frequency_index(spark: SparkSession, tables_dir: str, start=LOG_START,
 def session_cooccurrence(spark: SparkSession, tables_dir: str, start=LOG_START, end=LOG_END) -> DataFrame:
     """Per item pair and session: co-view count and the three dictionary positions."""
     ix = index_views(click_views_for_lists(spark, tables_dir, start, end))
-    pairs = session_self_join(ix.laid("n", "item_idx", "session_idx"), ix.laid("n", "item_idx"))
+    pairs = session_self_join(ix.laid("n", "item_idx", "session_idx"), ix.laid("n", "item_idx"), hot=ix.hot)
     return pairs.select(
         "item_id",
         "neighbor_id",

@@ -19,7 +19,7 @@ from coview.operators.parsing import (
     quarantine_click_lines,
 )
 from coview.plans.defaults import LOG_END, LOG_START
-from coview.session import load_table, new_run_dir
+from coview.session import load_table, new_run_dir, spread_small
 from coview.sources.daily_table import committed_days, read_days, write_day
 from coview.sources.days import MissingDaysError, as_date, day_range, in_range, missing_days, select_days
 
@@ -27,8 +27,8 @@ VIEWS_SCHEMA = "session_id string, item_id string, log_day date"
 
 
 def click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw click-log table ``view_log``."""
-    return load_table(spark, tables_dir, "view_log")
+    """The raw click-log table ``view_log``, spread over all cores when small."""
+    return spread_small(load_table(spark, tables_dir, "view_log"))
 
 
 def click_views(

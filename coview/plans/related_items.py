@@ -57,7 +57,7 @@ def session_views(spark: SparkSession, tables_dir: str, *, observation: Observat
 def counts_with(views: DataFrame, extra: str = "norm", *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Per-(item, session) counts with the item's ``norm`` (squared total) or
     ``sq`` (sum of squared counts), laid out by session bucket and
-    checkpointed for the self-join.
+    checkpointed for the self-join; returned with the hot-session table.
 
     The layout keeps cold sessions whole (their self-join needs no shuffle)
     and deals each hot session's rows into several buckets.
@@ -69,15 +69,16 @@ def counts_with(views: DataFrame, extra: str = "norm", *, hot_rows: int = DEFAUL
     else:
         per_item = counts.groupBy("item_id").agg(F.sum(F.col("n") * F.col("n")).alias("sq"))
     rows = counts.join(per_item, "item_id")
-    return cut_lineage(lay_out(rows, "session_id", hot, spread_by=["item_id"]))
+    return cut_lineage(lay_out(rows, "session_id", hot, spread_by=["item_id"])), hot
 
 
 def related_pairs(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every ordered pair sharing a session with overlap, both norms and score."""
-    rows = counts_with(views, "norm", hot_rows=hot_rows)
+    rows, hot = counts_with(views, "norm", hot_rows=hot_rows)
     pairs = session_self_join(
         rows.select("item_id", "session_id", "_salt", "_salts", "n", "norm"),
         rows.select("item_id", "session_id", "_salt", "_salts", "norm"),
+        hot=hot,
     )
     agg = pairs.groupBy("item_id", "neighbor_id", "a_norm", "b_norm").agg(F.sum("a_n").alias("overlap"))
     return agg.select(
@@ -143,10 +144,9 @@ def item_cooccurrence_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def true_cosine_neighbors(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS_K) -> DataFrame:
     """Ten nearest items per item by cosine of their session view-count vectors."""
-    rows = counts_with(session_views(spark, tables_dir), "sq").select(
-        "item_id", "session_id", "_salt", "_salts", "n", "sq"
-    )
-    pairs = session_self_join(rows, rows)
+    laid, hot = counts_with(session_views(spark, tables_dir), "sq")
+    rows = laid.select("item_id", "session_id", "_salt", "_salts", "n", "sq")
+    pairs = session_self_join(rows, rows, hot=hot)
     dots = pairs.groupBy("item_id", "neighbor_id", "a_sq", "b_sq").agg(
         F.sum(F.col("a_n") * F.col("b_n")).alias("dot")
     )

@@ -69,3 +69,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores.
+
+    For inputs whose per-row work is heavy (parsing long log lines), a small
+    table stored as one file with few row groups would otherwise be parsed
+    by one or two tasks. Large inputs have many splits and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
