@@ -19,7 +19,7 @@ from coview.operators.parsing import (
     quarantine_click_lines,
 )
 from coview.plans.defaults import LOG_END, LOG_START
-from coview.session import load_table, new_run_dir, spread_small
+from coview.session import load_table, log_metrics, new_run_dir, spread_small
 from coview.sources.daily_table import committed_days, read_days, write_day
 from coview.sources.days import MissingDaysError, as_date, day_range, in_range, missing_days, select_days
 
@@ -54,19 +54,14 @@ def click_views(
 
 
 def write_by_day(df: DataFrame, path: str, day_col: str = "log_day") -> None:
-    """Write rows as a Parquet table partitioned by day.
+    """Write rows as a Parquet table partitioned by day, without a shuffle.
 
-    Rows are range-partitioned on the day first, so each task writes few day
-    folders and a large day is spread over several tasks.
+    Daily inputs arrive split by day (one folder or file per day), so each
+    task holds few days; it sorts its rows by day and writes one file per
+    day it holds, and a large day stays spread over the tasks that read it.
+    No extra job runs, so counters observed upstream count each row once.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    others = [c for c in df.columns if c != day_col]
-    (
-        df.repartitionByRange(n, day_col, *others)
-        .write.mode("errorifexists")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
+    df.sortWithinPartitions(day_col).write.mode("errorifexists").partitionBy(day_col).parquet(path)
 
 
 def click_log_ingest(
@@ -77,15 +72,19 @@ def click_log_ingest(
     *,
     out_path: str | None = None,
     skip_missing: bool = False,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Parse a day range of click lines and store the views by day.
 
-    Returns the stored table, read back with an explicit schema.
+    Line counts by reject reason are gathered on ``observation`` (one is
+    created if not given) while the rows are written, and logged. Returns the
+    stored table, read back with an explicit schema.
     """
     out_path = out_path or new_run_dir(spark, "click_views")
-    dropped = Observation("click_lines_dropped")
+    dropped = observation or Observation("click_lines_dropped")
     views = click_views(spark, tables_dir, start, end, skip_missing=skip_missing, observation=dropped)
     write_by_day(views, out_path)
+    log_metrics(dropped, "click lines by reject reason")
     return spark.read.schema(VIEWS_SCHEMA).parquet(out_path).select("log_day", "session_id", "item_id")
 
 

@@ -33,7 +33,7 @@ from coview.operators.parsing import (
 from coview.operators.ranking import gather_list, top_k
 from coview.plans.clicks import write_by_day
 from coview.plans.defaults import AS_OF, HOT_K, LOG_END, LOG_START, ORDER_RECORD_DAYS, TRANSACTION_DAYS
-from coview.session import cut_lineage, load_table, new_run_dir
+from coview.session import LOG, cut_lineage, load_table, log_metrics, new_run_dir
 from coview.sources.daily_table import read_days, write_days
 from coview.sources.days import day_range, in_range, missing_days, trailing_window
 
@@ -106,6 +106,8 @@ def categorised_sales(
     if report is not None:
         for feed, (s, e) in (("transactions", (ts, te)), ("orders", (rs, re_))):
             gaps = missing_days(spark, feed_lines(spark, tables_dir, feed), "file_day", s, e)
+            if gaps:
+                LOG.info("%s: skipped days without a file: %s", feed, ", ".join(d.isoformat() for d in gaps))
             report.extend((feed, d) for d in gaps)
     tx = transactions(spark, tables_dir, ts, te, observation=Observation("transaction_lines_dropped"))
     rec = order_records(spark, tables_dir, rs, re_, observation=Observation("order_lines_dropped"))
@@ -275,17 +277,26 @@ ORDER_RECORDS_SCHEMA = "order_id string, class_code string, category string, fil
 
 
 def transactions_ingest(
-    spark: SparkSession, tables_dir: str, start=LOG_START, end=LOG_END, *, out_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    start=LOG_START,
+    end=LOG_END,
+    *,
+    out_path: str | None = None,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Typed transaction lines of a day range, stored by file day.
 
-    Returns the stored table read back with an explicit schema; short lines
-    are counted on the ``transaction_lines_dropped`` observation and listed by
-    :func:`quarantined_feed_lines`.
+    Header copies and short lines are counted on ``observation`` while the
+    rows are written, and logged; :func:`quarantined_feed_lines` lists the
+    short lines themselves. Returns the stored table read back with an
+    explicit schema.
     """
     out_path = out_path or new_run_dir(spark, "transactions")
-    rows = transactions(spark, tables_dir, start, end, observation=Observation("transaction_lines_dropped"))
+    dropped = observation or Observation("transaction_lines_dropped")
+    rows = transactions(spark, tables_dir, start, end, observation=dropped)
     write_by_day(rows, out_path, "file_day")
+    log_metrics(dropped, "transaction lines by reject reason")
     return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(out_path).select(
         "file_day", "item_id", "order_id", "quantity", "trans_time"
     )
@@ -299,18 +310,24 @@ def order_records_ingest(
     *,
     out_path: str | None = None,
     report: list | None = None,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Order id and category rows of a day range, stored by file day.
 
-    Days of the range without a file contribute nothing and are appended
-    to ``report`` as ``("orders", day)``.
+    Days of the range without a file contribute nothing; they are logged and
+    appended to ``report`` as ``("orders", day)``. Dropped lines are counted
+    by reason on ``observation`` and logged.
     """
     out_path = out_path or new_run_dir(spark, "order_records")
     gaps = missing_days(spark, feed_lines(spark, tables_dir, "orders"), "file_day", start, end)
+    if gaps:
+        LOG.info("order records: no file for %s", ", ".join(d.isoformat() for d in gaps))
     if report is not None:
         report.extend(("orders", d) for d in gaps)
-    rows = order_records(spark, tables_dir, start, end, observation=Observation("order_lines_dropped"))
+    dropped = observation or Observation("order_lines_dropped")
+    rows = order_records(spark, tables_dir, start, end, observation=dropped)
     write_by_day(rows, out_path, "file_day")
+    log_metrics(dropped, "order-record lines by reject reason")
     return spark.read.schema(ORDER_RECORDS_SCHEMA).parquet(out_path).select(
         "file_day", "order_id", "class_code", "category"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 
@@ -66,6 +67,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
 
 
+LOG = logging.getLogger("coview")
+
+
+def log_metrics(observation, what: str) -> dict:
+    """Log the metrics of an ``Observation`` whose action has run, and return them."""
+    metrics = dict(observation.get)
+    LOG.info("%s: %s", what, metrics)
+    return metrics
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

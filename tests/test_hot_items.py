@@ -128,3 +128,12 @@ def test_text_rank_ties_keep_every_line(spark):
     rows = [("0001", f"i{j:02d}", f"o{j}", "5") for j in range(40)]
     df = spark.createDataFrame(rows, "category string, item_id string, order_id string, quantity string")
     assert len(_lists(H.hot_lists(H.rank_by_text(df)))["0001"]) == 40
+
+
+def test_ingest_counts_dropped_lines(spark, sales_dir, scratch):
+    from pyspark.sql import Observation
+
+    obs = Observation("dropped")
+    H.transactions_ingest(spark, sales_dir, "2024-04-01", "2024-04-30", out_path=f"{scratch}/tx", observation=obs)
+    metrics = obs.get
+    assert metrics["header"] == 2 and metrics["short"] == 1 and metrics["kept"] == len(SALES) + 1
