@@ -264,10 +264,42 @@ def also_viewed_between(
 
 
 def also_viewed_lists(
-    views: DataFrame, k: int = NEIGHBORS_K, *, hot_rows: int = DEFAULT_HOT_ROWS, cap: float = INT_MAX
+    views: DataFrame,
+    k: int = NEIGHBORS_K,
+    *,
+    drop_anonymous: bool = False,
+    max_session_items: int | None = None,
+    distinct_neighbors: bool = False,
+    exact_k: bool = False,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    cap: float = INT_MAX,
 ) -> DataFrame:
-    """Also-viewed lists of ``(session_id, item_id)`` views."""
-    return neighbor_lists(ranked_rows(index_views(views, hot_rows=hot_rows), k, cap=cap), ["rank"])
+    """Also-viewed lists of ``(session_id, item_id)`` views.
+
+    Options: ``drop_anonymous`` removes views without a session id (session
+    ``NONE``) before anything else; ``max_session_items`` removes sessions
+    with more distinct items than that (crawlers) before indexing;
+    ``distinct_neighbors`` ranks each neighbor once, by its best score;
+    ``exact_k`` cuts every list to exactly ``k`` entries, breaking ties by
+    neighbor id, then session id.
+    """
+    if distinct_neighbors and exact_k:
+        raise ValueError("distinct_neighbors and exact_k are alternative cuts; choose one")
+    if drop_anonymous:
+        views = views.where(F.col("session_id") != MISSING_ID)
+    if max_session_items is not None:
+        sizes = views.groupBy("session_id").agg(F.count_distinct("item_id").alias("_items"))
+        views = views.join(sizes.where(F.col("_items") <= max_session_items).select("session_id"),
+                           "session_id", "left_semi")
+    ix = index_views(views, hot_rows=hot_rows)
+    if distinct_neighbors:
+        return neighbor_lists(ranked_distinct(ix, k, cap=cap), ["rank"])
+    rows = ranked_rows(ix, k, cap=cap)
+    if exact_k:
+        order = [F.desc("score"), F.asc("neighbor_id"), F.asc("session_id")]
+        cut = top_k(rows.drop("rank"), ["item_id"], order, k, rank_col="position", exact=True)
+        return neighbor_lists(cut, ["position"])
+    return neighbor_lists(rows, ["rank"])
 
 
 def run_pair_sql(spark: SparkSession, ix: IndexedViews, sql: str = DEFAULT_PAIR_SQL) -> DataFrame:
@@ -328,9 +360,14 @@ def click_log_lists(
     *,
     k: int = NEIGHBORS_K,
     skip_missing: bool = False,
+    **options,
 ) -> DataFrame:
-    """Also-viewed lists of a day range of click logs, without publishing."""
-    return also_viewed_lists(click_views_for_lists(spark, tables_dir, start, end, skip_missing=skip_missing), k)
+    """Also-viewed lists of a day range of click logs, without publishing.
+
+    ``options`` are those of :func:`also_viewed_lists`.
+    """
+    views = click_views_for_lists(spark, tables_dir, start, end, skip_missing=skip_missing)
+    return also_viewed_lists(views, k, **options)
 
 
 def also_viewed(
@@ -343,14 +380,15 @@ def also_viewed(
     store_path: str | None = None,
     skip_missing: bool = False,
     publish_lists: bool = True,
+    **options,
 ) -> DataFrame:
     """Also-viewed lists of a month of click logs, published to the store.
 
     The lists are published as the new version of the sharded store at
     ``store_path`` (a fresh folder under the shared storage root by default)
-    and returned.
+    and returned. ``options`` are those of :func:`also_viewed_lists`.
     """
-    lists = click_log_lists(spark, tables_dir, start, end, k=k, skip_missing=skip_missing)
+    lists = click_log_lists(spark, tables_dir, start, end, k=k, skip_missing=skip_missing, **options)
     if not publish_lists:
         return lists
     from coview.session import new_run_dir
@@ -369,40 +407,26 @@ def also_viewed_scored_pairs(spark: SparkSession, tables_dir: str, start=LOG_STA
 
 def also_viewed_without_anonymous(spark: SparkSession, tables_dir: str, start=LOG_START, end=LOG_END) -> DataFrame:
     """Lists computed without the views that have no session id."""
-    views = click_views_for_lists(spark, tables_dir, start, end).where(F.col("session_id") != MISSING_ID)
-    return also_viewed_lists(views)
+    return click_log_lists(spark, tables_dir, start, end, drop_anonymous=True)
 
 
 def also_viewed_distinct_neighbors(spark: SparkSession, tables_dir: str, start=LOG_START, end=LOG_END) -> DataFrame:
     """Lists in which each neighbor appears once, by its best score."""
-    ix = index_views(click_views_for_lists(spark, tables_dir, start, end))
-    return neighbor_lists(ranked_distinct(ix), ["rank"])
+    return click_log_lists(spark, tables_dir, start, end, distinct_neighbors=True)
 
 
 def also_viewed_exact_k(
     spark: SparkSession, tables_dir: str, start=LOG_START, end=LOG_END, *, k: int = NEIGHBORS_K
 ) -> DataFrame:
     """Lists cut to exactly k entries: score, then neighbor id, then session id."""
-    rows = ranked_rows(index_views(click_views_for_lists(spark, tables_dir, start, end)), k)
-    cut = top_k(
-        rows.drop("rank"),
-        ["item_id"],
-        [F.desc("score"), F.asc("neighbor_id"), F.asc("session_id")],
-        k,
-        rank_col="position",
-        exact=True,
-    )
-    return neighbor_lists(cut, ["position"])
+    return click_log_lists(spark, tables_dir, start, end, k=k, exact_k=True)
 
 
 def also_viewed_capped_sessions(
     spark: SparkSession, tables_dir: str, start=LOG_START, end=LOG_END, *, max_items: int = 50
 ) -> DataFrame:
     """Lists that ignore crawler-like sessions with more than ``max_items`` items."""
-    views = click_views_for_lists(spark, tables_dir, start, end)
-    sizes = views.groupBy("session_id").agg(F.count_distinct("item_id").alias("_items"))
-    small = sizes.where(F.col("_items") <= max_items).select("session_id")
-    return also_viewed_lists(views.join(small, "session_id", "left_semi"))
+    return click_log_lists(spark, tables_dir, start, end, max_session_items=max_items)
 
 
 def also_viewed_from_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:

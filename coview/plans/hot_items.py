@@ -132,15 +132,51 @@ def hot_lists(ranked: DataFrame, order_cols=("rank",)) -> DataFrame:
 # ------------------------------------------------------------------- jobs
 
 
+RANKINGS = ("text", "number", "total")
+
+
+def rank_hot_rows(rows: DataFrame, k: int = HOT_K, *, rank_by: str = "text", exact_k: bool = False) -> DataFrame:
+    """Ranked, cut sale lines (or items, for ``total``) per category.
+
+    ``rank_by``: ``text`` compares quantities as text (``"9"`` beats
+    ``"10"``); ``number`` as integers, dropping unreadable quantities;
+    ``total`` sums each item's integer quantities and ranks items, each once.
+    With ``exact_k`` every list has exactly ``k`` entries (fewer if the
+    category has fewer), ties broken by item id, then order id. The rank
+    column is ``rank``.
+    """
+    if rank_by not in RANKINGS:
+        raise ValueError(f"rank_by must be one of {RANKINGS}")
+    if rank_by == "text":
+        key = F.col("quantity").desc_nulls_last()
+    else:
+        rows = rows.withColumn("_q", integer_text("quantity")).where(F.col("_q").isNotNull())
+        key = F.desc("_q")
+    if rank_by == "total":
+        rows = rows.groupBy("category", "item_id").agg(F.sum("_q").alias("_total"))
+        key = F.desc("_total")
+    ties = [F.asc("item_id")] + ([F.asc("order_id")] if rank_by != "total" else [])
+    order = [key, *ties] if exact_k else [key]
+    return top_k(rows, ["category"], order, k, exact=exact_k)
+
+
 def hot_lists_as_of(
-    spark: SparkSession, tables_dir: str, as_of=AS_OF, *, k: int = HOT_K, report: list | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=AS_OF,
+    *,
+    k: int = HOT_K,
+    report: list | None = None,
+    rank_by: str = "text",
+    exact_k: bool = False,
 ) -> DataFrame:
     """Hot list per category as of a day, without publishing.
 
     Days of the two windows without a file are skipped and appended to
-    ``report``.
+    ``report``. ``rank_by`` and ``exact_k`` are those of :func:`rank_hot_rows`.
     """
-    return hot_lists(rank_by_text(hot_rows(categorised_sales(spark, tables_dir, as_of, report=report)), k))
+    sales = hot_rows(categorised_sales(spark, tables_dir, as_of, report=report))
+    return hot_lists(rank_hot_rows(sales, k, rank_by=rank_by, exact_k=exact_k))
 
 
 def hot_items(
@@ -152,14 +188,17 @@ def hot_items(
     store_path: str | None = None,
     publish_lists: bool = True,
     report: list | None = None,
+    rank_by: str = "text",
+    exact_k: bool = False,
 ) -> DataFrame:
     """Hot list per category as of a day, published with one shard per category.
 
     The store at ``store_path`` (a fresh folder under the shared storage
-    root by default) gets the lists as its new version.
+    root by default) gets the lists as its new version. ``rank_by`` and
+    ``exact_k`` are those of :func:`rank_hot_rows`.
     """
     skipped = [] if report is None else report
-    lists = hot_lists_as_of(spark, tables_dir, as_of, k=k, report=skipped)
+    lists = hot_lists_as_of(spark, tables_dir, as_of, k=k, report=skipped, rank_by=rank_by, exact_k=exact_k)
     if not publish_lists:
         return lists
     from coview.sources.store import publish, store_records
@@ -178,30 +217,17 @@ def hot_item_ranked_rows(spark: SparkSession, tables_dir: str, as_of=AS_OF, *, k
 
 def hot_items_by_number(spark: SparkSession, tables_dir: str, as_of=AS_OF, *, k: int = HOT_K) -> DataFrame:
     """Hot lists ranked by quantity as an integer; unreadable quantities dropped."""
-    rows = hot_rows(categorised_sales(spark, tables_dir, as_of)).withColumn("_q", integer_text("quantity"))
-    ranked = top_k(rows.where(F.col("_q").isNotNull()), ["category"], [F.desc("_q")], k)
-    return hot_lists(ranked)
+    return hot_lists_as_of(spark, tables_dir, as_of, k=k, rank_by="number")
 
 
 def hot_items_by_total(spark: SparkSession, tables_dir: str, as_of=AS_OF, *, k: int = HOT_K) -> DataFrame:
     """Hot lists ranked by each item's total integer quantity; each item once."""
-    rows = hot_rows(categorised_sales(spark, tables_dir, as_of)).withColumn("_q", integer_text("quantity"))
-    totals = rows.where(F.col("_q").isNotNull()).groupBy("category", "item_id").agg(F.sum("_q").alias("total"))
-    return hot_lists(top_k(totals, ["category"], [F.desc("total")], k))
+    return hot_lists_as_of(spark, tables_dir, as_of, k=k, rank_by="total")
 
 
 def hot_items_exact_k(spark: SparkSession, tables_dir: str, as_of=AS_OF, *, k: int = HOT_K) -> DataFrame:
     """Exactly k lines per category: quantity text, then item id, then order id."""
-    rows = hot_rows(categorised_sales(spark, tables_dir, as_of))
-    ranked = top_k(
-        rows,
-        ["category"],
-        [F.col("quantity").desc_nulls_last(), F.asc("item_id"), F.asc("order_id")],
-        k,
-        rank_col="position",
-        exact=True,
-    )
-    return hot_lists(ranked, ("position",))
+    return hot_lists_as_of(spark, tables_dir, as_of, k=k, exact_k=True)
 
 
 def _lines_by_as_of(lines: DataFrame, days: int, first: dt.date, last: dt.date) -> DataFrame:
