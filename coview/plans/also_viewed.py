@@ -370,6 +370,30 @@ def click_log_lists(
     return also_viewed_lists(views, k, **options)
 
 
+def click_dir_lists(
+    spark: SparkSession,
+    base: str,
+    start=LOG_START,
+    end=LOG_END,
+    *,
+    k: int = NEIGHBORS_K,
+    skip_missing: bool = False,
+    **options,
+) -> DataFrame:
+    """Also-viewed lists read straight from day folders ``<base>/<yyyyMMdd>/*``.
+
+    Each day folder of the range is read once, by one scan over the day
+    paths; ``options`` are those of :func:`also_viewed_lists`.
+    """
+    from coview.operators.parsing import parse_click_lines
+    from coview.session import spread_small
+    from coview.sources.days import read_day_dirs
+
+    lines = spread_small(read_day_dirs(spark, base, start, end, skip_missing=skip_missing))
+    views = parse_click_lines(lines).select("session_id", "item_id")
+    return also_viewed_lists(views, k, **options)
+
+
 def also_viewed(
     spark: SparkSession,
     tables_dir: str,

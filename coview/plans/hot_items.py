@@ -35,7 +35,14 @@ from coview.plans.clicks import write_by_day
 from coview.plans.defaults import AS_OF, HOT_K, LOG_END, LOG_START, ORDER_RECORD_DAYS, TRANSACTION_DAYS
 from coview.session import LOG, cut_lineage, load_table, log_metrics, new_run_dir
 from coview.sources.daily_table import read_days, write_days
-from coview.sources.days import day_range, in_range, missing_days, trailing_window
+from coview.sources.days import (
+    day_range,
+    first_line_of_range,
+    in_range,
+    missing_days,
+    read_day_files,
+    trailing_window,
+)
 
 # Categories whose sales never make a hot list: a literal "null" class code
 # and category 0025.
@@ -114,6 +121,40 @@ def categorised_sales(
     return tx.join(rec.select("order_id", "category"), "order_id", how)
 
 
+TRANSACTION_FILE = "PP_SOLD_TRANS"
+ORDER_RECORD_FILE = "SOLD_RECORD"
+
+
+def categorised_sales_from_files(
+    spark: SparkSession,
+    base: str,
+    as_of=AS_OF,
+    *,
+    transaction_name: str = TRANSACTION_FILE,
+    record_name: str = ORDER_RECORD_FILE,
+    report: list | None = None,
+) -> DataFrame:
+    """As :func:`categorised_sales`, reading the daily CSV files themselves.
+
+    ``<base>/<name>_<yyyyMMdd>.csv`` files or chunk folders of the two
+    trailing windows are each read with one scan; days without a file are
+    skipped and listed in ``report``; each window's header is the first line
+    of its earliest chunk.
+    """
+    ts, te = sales_window(as_of)
+    rs, re_ = record_window(as_of)
+    tx_lines = read_day_files(spark, base, transaction_name, ts, te, skip_missing=True, report=report)
+    rec_lines = read_day_files(spark, base, record_name, rs, re_, skip_missing=True, report=report)
+    tx = parse_transaction_lines(tx_lines, first_line_of_range(spark, base, transaction_name, ts, te))
+    rec = parse_order_record_lines(rec_lines, first_line_of_range(spark, base, record_name, rs, re_))
+    return tx.join(rec.select("order_id", "category"), "order_id")
+
+
+def hot_items_from_files(spark: SparkSession, base: str, as_of=AS_OF, *, k: int = HOT_K) -> DataFrame:
+    """Hot list per category from the daily CSV feed files (not published)."""
+    return hot_lists(rank_hot_rows(hot_rows(categorised_sales_from_files(spark, base, as_of)), k))
+
+
 def hot_rows(sales: DataFrame) -> DataFrame:
     """Sale lines in categories that may appear on a hot list."""
     return sales.where(~F.col("category").isin(*EXCLUDED_CATEGORIES))

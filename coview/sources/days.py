@@ -177,3 +177,32 @@ def read_day_files(
         report.extend((name, d) for d in gaps)
     keep = [p for d, p in paths.items() if found[p]]
     return _scan_text(spark, keep, r"_([0-9]{8})\.csv", day_col)
+
+
+def first_line_of_range(spark: SparkSession, base: str, name: str, start, end) -> str | None:
+    """First line of the earliest chunk of the earliest day file in the range.
+
+    Daily feeds repeat their header as the first line of every chunk; this
+    returns that line for ``<base>/<name>_<yyyyMMdd>.csv`` files (or chunk
+    folders), reading one line.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for day in day_range(start, end):
+        path = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}_{day_key(day)}.csv")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        if fs.getFileStatus(path).isDirectory():
+            chunks = sorted(
+                st.getPath().toString() for st in fs.listStatus(path)
+                if st.isFile() and not st.getPath().getName().startswith(("_", "."))
+            )
+            if not chunks:
+                continue
+            target = chunks[0]
+        else:
+            target = path.toString()
+        row = spark.read.text(target).first()
+        return None if row is None else row[0]
+    return None

@@ -137,3 +137,23 @@ def test_ingest_counts_dropped_lines(spark, sales_dir, scratch):
     H.transactions_ingest(spark, sales_dir, "2024-04-01", "2024-04-30", out_path=f"{scratch}/tx", observation=obs)
     metrics = obs.get
     assert metrics["header"] == 2 and metrics["short"] == 1 and metrics["kept"] == len(SALES) + 1
+
+
+def test_hot_items_from_daily_files_match_tables(spark, sf001, scratch):
+    import os
+
+    base = f"{scratch}/feeds"
+    for table, name in (("trans_lines", "PP_SOLD_TRANS"), ("order_lines", "SOLD_RECORD")):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet").collect()
+        chunks = {}
+        for r in rows:
+            chunks.setdefault(r.file_name, []).append((r.line_no, r.line))
+        for file_name, lines in chunks.items():
+            day_file, chunk = file_name.split("/")
+            path = f"{base}/{day_file}/{chunk}"
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w") as fh:
+                fh.write("\n".join(line for _, line in sorted(lines)) + "\n")
+    from_files = _lists(H.hot_items_from_files(spark, base))
+    from_tables = _lists(H.hot_lists_as_of(spark, sf001))
+    assert from_files == from_tables and from_files
