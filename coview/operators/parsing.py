@@ -111,13 +111,14 @@ def event_time(line: Column | str) -> Column:
 # --------------------------------------------------------------- daily feeds
 
 
-def feed_header(lines: DataFrame, *, day_col: str = "file_day") -> str | None:
+def feed_header(lines: DataFrame, *, day_col: str = "file_day", first_day=None) -> str | None:
     """The header of a feed: line 0 of the earliest chunk of the earliest day.
 
     Only that one line comes back to the driver. The earliest day is found
-    from the day column alone, which Parquet answers from its statistics.
+    from the day column alone unless the caller already knows it.
     """
-    first_day = lines.agg(F.min(day_col)).first()[0]
+    if first_day is None:
+        first_day = lines.agg(F.min(day_col)).first()[0]
     if first_day is None:
         return None
     row = (

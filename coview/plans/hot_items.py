@@ -39,7 +39,6 @@ from coview.sources.days import (
     day_range,
     first_line_of_range,
     in_range,
-    missing_days,
     read_day_files,
     trailing_window,
 )
@@ -62,6 +61,20 @@ def window_lines(lines: DataFrame, start, end) -> DataFrame:
     return lines.where(in_range("file_day", start, end))
 
 
+def feed_window(spark: SparkSession, tables_dir: str, feed: str, start, end):
+    """``(lines, header, missing days)`` of a feed's day range.
+
+    One aggregation gathers the days present (bounded by the range length);
+    it yields both the days without a file and the earliest day, whose first
+    chunk's line 0 is the window's header.
+    """
+    lines = window_lines(feed_lines(spark, tables_dir, feed), start, end)
+    present = set(lines.agg(F.collect_set("file_day")).first()[0] or [])
+    gaps = [d for d in day_range(start, end) if d not in present]
+    header = feed_header(lines, first_day=min(present)) if present else None
+    return lines, header, gaps
+
+
 def transactions(
     spark: SparkSession,
     tables_dir: str,
@@ -69,10 +82,16 @@ def transactions(
     end=LOG_END,
     *,
     observation: Observation | None = None,
+    report: list | None = None,
 ) -> DataFrame:
-    """Typed sale lines of a day range; the header comes from that range's first file."""
-    lines = window_lines(feed_lines(spark, tables_dir, "transactions"), start, end)
-    return parse_transaction_lines(lines, feed_header(lines), observation=observation)
+    """Typed sale lines of a day range; the header comes from that range's first file.
+
+    Days without a file are appended to ``report`` as ``("transactions", day)``.
+    """
+    lines, header, gaps = feed_window(spark, tables_dir, "transactions", start, end)
+    if report is not None:
+        report.extend(("transactions", d) for d in gaps)
+    return parse_transaction_lines(lines, header, observation=observation)
 
 
 def order_records(
@@ -82,10 +101,16 @@ def order_records(
     end,
     *,
     observation: Observation | None = None,
+    report: list | None = None,
 ) -> DataFrame:
-    """Order id and category rows of a day range; days without a file add nothing."""
-    lines = window_lines(feed_lines(spark, tables_dir, "orders"), start, end)
-    return parse_order_record_lines(lines, feed_header(lines), observation=observation)
+    """Order id and category rows of a day range; days without a file add nothing.
+
+    Days without a file are appended to ``report`` as ``("orders", day)``.
+    """
+    lines, header, gaps = feed_window(spark, tables_dir, "orders", start, end)
+    if report is not None:
+        report.extend(("orders", d) for d in gaps)
+    return parse_order_record_lines(lines, header, observation=observation)
 
 
 def record_window(as_of=AS_OF) -> tuple[dt.date, dt.date]:
@@ -110,14 +135,15 @@ def categorised_sales(
     """
     ts, te = sales_window(as_of)
     rs, re_ = record_window(as_of)
+    skipped: list = []
+    tx = transactions(spark, tables_dir, ts, te, observation=Observation("transaction_lines_dropped"),
+                      report=skipped)
+    rec = order_records(spark, tables_dir, rs, re_, observation=Observation("order_lines_dropped"),
+                        report=skipped)
+    if skipped:
+        LOG.info("skipped days without a file: %s", ", ".join(f"{f} {d.isoformat()}" for f, d in skipped))
     if report is not None:
-        for feed, (s, e) in (("transactions", (ts, te)), ("orders", (rs, re_))):
-            gaps = missing_days(spark, feed_lines(spark, tables_dir, feed), "file_day", s, e)
-            if gaps:
-                LOG.info("%s: skipped days without a file: %s", feed, ", ".join(d.isoformat() for d in gaps))
-            report.extend((feed, d) for d in gaps)
-    tx = transactions(spark, tables_dir, ts, te, observation=Observation("transaction_lines_dropped"))
-    rec = order_records(spark, tables_dir, rs, re_, observation=Observation("order_lines_dropped"))
+        report.extend(skipped)
     return tx.join(rec.select("order_id", "category"), "order_id", how)
 
 
@@ -386,13 +412,13 @@ def order_records_ingest(
     by reason on ``observation`` and logged.
     """
     out_path = out_path or new_run_dir(spark, "order_records")
-    gaps = missing_days(spark, feed_lines(spark, tables_dir, "orders"), "file_day", start, end)
+    gaps: list = []
+    dropped = observation or Observation("order_lines_dropped")
+    rows = order_records(spark, tables_dir, start, end, observation=dropped, report=gaps)
     if gaps:
-        LOG.info("order records: no file for %s", ", ".join(d.isoformat() for d in gaps))
+        LOG.info("order records: no file for %s", ", ".join(d.isoformat() for _, d in gaps))
     if report is not None:
-        report.extend(("orders", d) for d in gaps)
-    dropped = observation or Observation("order_lines_dropped")
-    rows = order_records(spark, tables_dir, start, end, observation=dropped)
+        report.extend(gaps)
     write_by_day(rows, out_path, "file_day")
     log_metrics(dropped, "order-record lines by reject reason")
     return spark.read.schema(ORDER_RECORDS_SCHEMA).parquet(out_path).select(
