@@ -60,7 +60,7 @@ from coview.operators.pairs import (
 from coview.operators.ranking import gather_list, top_k
 from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, lay_out, salted_join
 from coview.plans.defaults import LOG_END, LOG_START, NEIGHBORS_K
-from coview.session import cut_lineage, load_table
+from coview.session import cut_lineage, load_table, log_metrics
 from coview.sources.interactions import interactions_from_columns
 
 SCORED_COLUMNS = ["item_id", "neighbor_id", "session_id", "click", "score", "rank"]
@@ -342,12 +342,18 @@ def lists_from_pair_table(aggregated: DataFrame, k: int = NEIGHBORS_K) -> DataFr
 
 
 def click_views_for_lists(
-    spark: SparkSession, tables_dir: str, start=LOG_START, end=LOG_END, *, skip_missing: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    start=LOG_START,
+    end=LOG_END,
+    *,
+    skip_missing: bool = False,
+    observation: Observation | None = None,
 ) -> DataFrame:
+    """``(session_id, item_id)`` views of the click logs of a day range."""
     from coview.plans.clicks import click_views
 
-    dropped = Observation("click_lines_dropped")
-    return click_views(spark, tables_dir, start, end, skip_missing=skip_missing, observation=dropped).select(
+    return click_views(spark, tables_dir, start, end, skip_missing=skip_missing, observation=observation).select(
         "session_id", "item_id"
     )
 
@@ -364,10 +370,14 @@ def click_log_lists(
 ) -> DataFrame:
     """Also-viewed lists of a day range of click logs, without publishing.
 
-    ``options`` are those of :func:`also_viewed_lists`.
+    ``options`` are those of :func:`also_viewed_lists`. Click lines are
+    counted by reject reason while the view counts are built, and logged.
     """
-    views = click_views_for_lists(spark, tables_dir, start, end, skip_missing=skip_missing)
-    return also_viewed_lists(views, k, **options)
+    dropped = Observation("click_lines_dropped")
+    views = click_views_for_lists(spark, tables_dir, start, end, skip_missing=skip_missing, observation=dropped)
+    lists = also_viewed_lists(views, k, **options)
+    log_metrics(dropped, "click lines by reject reason")
+    return lists
 
 
 def click_dir_lists(
