@@ -157,3 +157,13 @@ def test_hot_items_from_daily_files_match_tables(spark, sf001, scratch):
     from_files = _lists(H.hot_items_from_files(spark, base))
     from_tables = _lists(H.hot_lists_as_of(spark, sf001))
     assert from_files == from_tables and from_files
+
+
+def test_rank_options_combine_with_exact_k(spark, sales_dir):
+    by_number = _lists(H.hot_lists_as_of(spark, sales_dir, k=2, rank_by="number", exact_k=True))
+    assert by_number == {"0001": ["B", "A"], "0002": ["E", "E"]}
+    by_total = _lists(H.hot_lists_as_of(spark, sales_dir, k=1, rank_by="total", exact_k=True))
+    assert by_total == {"0001": ["A"], "0002": ["E"]}
+    with pytest.raises(ValueError):
+        H.rank_hot_rows(spark.createDataFrame([], "category string, item_id string, quantity string"),
+                        rank_by="price")
