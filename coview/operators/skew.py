@@ -139,7 +139,9 @@ def _copy_per_bucket(df: DataFrame) -> DataFrame:
     return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
 
 
-def join_laid_out(left: DataFrame, right: DataFrame, key: str, *, hot: DataFrame | None = None) -> DataFrame:
+def join_laid_out(
+    left: DataFrame, right: DataFrame, key: str, *, hot: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
     """Join a table laid out by :func:`lay_out` with another on ``key``.
 
     If ``right`` is laid out the same way (a self-join), cold keys join
@@ -147,7 +149,8 @@ def join_laid_out(left: DataFrame, right: DataFrame, key: str, *, hot: DataFrame
     copied to every bucket. Otherwise ``hot`` must be the table the layout
     was built from; right rows are copied once per bucket of their key.
     When ``hot`` is given and empty, the join is a plain bucket-to-bucket
-    join.
+    join. ``how`` may be ``left_semi`` for a right side that is not laid out,
+    to keep the left rows whose key occurs on the right.
     Returns the join's rows exactly once each, without the bucket columns.
     """
     no_hot = hot is not None and hot.isEmpty()
@@ -162,6 +165,6 @@ def join_laid_out(left: DataFrame, right: DataFrame, key: str, *, hot: DataFrame
         )
         return cold.unionByName(warm).drop("_salt", "_salts")
     if no_hot:
-        return left.join(right.withColumn("_salt", F.lit(0)), [key, "_salt"]).drop("_salt", "_salts")
+        return left.join(right.withColumn("_salt", F.lit(0)), [key, "_salt"], how).drop("_salt", "_salts")
     salts = right.join(F.broadcast(hot), key, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
-    return left.join(_copy_per_bucket(salts).drop("_salts"), [key, "_salt"]).drop("_salt", "_salts")
+    return left.join(_copy_per_bucket(salts).drop("_salts"), [key, "_salt"], how).drop("_salt", "_salts")

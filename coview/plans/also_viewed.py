@@ -58,7 +58,7 @@ from coview.operators.pairs import (
     view_counts,
 )
 from coview.operators.ranking import gather_list, top_k
-from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, lay_out, salted_join
+from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_laid_out, lay_out, salted_join
 from coview.plans.defaults import LOG_END, LOG_START, NEIGHBORS_K
 from coview.session import cut_lineage, load_table, log_metrics
 from coview.sources.interactions import interactions_from_columns
@@ -187,9 +187,14 @@ def _tied_tail_rows(ix: IndexedViews, cand: _Candidates, threshold: DataFrame, c
     """Dropped ``(item, neighbor, session)`` rows whose score equals ``threshold``.
 
     ``threshold``: ``(item_id, T)``. Returns ``item_id, neighbor_id,
-    session_id, click, score``.
+    session_id, click, score``. Only sessions with a group that dropped
+    items can contribute; their rows are picked bucket to bucket from the
+    session layout before anything is shuffled by item.
     """
-    rows = ix.rows.select("item_id", "session_id", "n", "item_idx", "session_idx").join(threshold, "item_id")
+    sessions = cand.groups.select("session_id").distinct()
+    in_play = join_laid_out(ix.laid("n", "item_idx", "session_idx"), sessions, "session_id", hot=ix.hot,
+                            how="left_semi")
+    rows = in_play.select("item_id", "session_id", "n", "item_idx", "session_idx").join(threshold, "item_id")
     per_group = salted_join(rows, cand.groups, "session_id", spread_by=["item_id"], hot=ix.hot)
     click = (F.col("n") * F.col("k")).cast("double")
     tail_score = capped_score(click, F.col("item_idx"), F.col("session_idx"), cap)

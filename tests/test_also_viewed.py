@@ -166,3 +166,13 @@ def test_lists_from_day_folders_match_table(spark, sf001, scratch):
     got = {r.item_id: list(r.neighbors) for r in click_dir_lists(spark, base).collect()}
     want = {r.item_id: list(r.neighbors) for r in click_log_lists(spark, sf001).collect()}
     assert got == want and got
+
+
+@pytest.mark.parametrize("cap", [60.0, 400.0])
+def test_tie_recovery_with_hot_sessions(spark, cap):
+    views = _views(13)
+    assert _spark_lists(spark, views, cap=cap, hot_rows=3) == brute.also_viewed_lists(views, cap=cap)
+    df = spark.createDataFrame(views, "session_id string, item_id string")
+    got = {r.item_id: list(r.neighbors)
+           for r in av.also_viewed_lists(df, cap=cap, hot_rows=3, distinct_neighbors=True).collect()}
+    assert got == brute.also_viewed_distinct(views, cap=cap)
