@@ -34,7 +34,8 @@ def jobs() -> dict:
                 continue
             params = list(inspect.signature(fn).parameters.values())
             names = [p.name for p in params]
-            rest_default = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            optional = (inspect.Parameter.VAR_POSITIONAL, inspect.Parameter.VAR_KEYWORD)
+            rest_default = all(p.default is not inspect.Parameter.empty or p.kind in optional for p in params[2:])
             if names[:2] == ["spark", "tables_dir"] and rest_default:
                 found[name] = fn
     return found
