@@ -47,10 +47,10 @@ def click_views(
     unless ``skip_missing``. Drop counts by reason go to ``observation``.
     """
     lines = select_days(
-        spark, click_lines(spark, tables_dir), "log_day", start, end,
+        spark, load_table(spark, tables_dir, "view_log"), "log_day", start, end,
         source="view_log", skip_missing=skip_missing, report=report,
     )
-    return parse_click_lines(lines, observation=observation)
+    return parse_click_lines(spread_small(lines), observation=observation)
 
 
 def write_by_day(df: DataFrame, path: str, day_col: str = "log_day") -> None:
