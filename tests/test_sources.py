@@ -113,3 +113,15 @@ def test_interaction_readers(spark, scratch):
     assert sorted(tuple(r) for r in parse_csv_interactions(lines).collect()) == [
         ("s1", "10"), ("s2", "11"), ("s3", "12")
     ]
+
+
+def test_unfinished_publication_is_ignored(spark, scratch):
+    store = f"{scratch}/kv2"
+    good = spark.createDataFrame([("1", "a", "x")], "shard string, key string, value string")
+    version = publish(good, store)
+    # A newer version folder without a commit marker, as left by a failed run.
+    broken = f"{store}/version={int(version) + 1:020d}/shard=1"
+    os.makedirs(broken)
+    spark.createDataFrame([("b", "y")], "key string, value string").toPandas().to_parquet(f"{broken}/part.parquet")
+    assert latest_version(spark, store) == version
+    assert [tuple(r) for r in read_store(spark, store).collect()] == [("1", "a", "x")]
