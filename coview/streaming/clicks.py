@@ -50,7 +50,12 @@ def stream_item_view_counts(spark: SparkSession, tables_dir: str, *, out_path: s
 
 
 def stream_hourly_item_views(
-    spark: SparkSession, tables_dir: str, *, allowed_lateness: str = "3 days", out_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    allowed_lateness: str = "3 days",
+    out_path: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Item views per event-time hour, admitting lines that arrive days late.
 
@@ -59,7 +64,9 @@ def stream_hourly_item_views(
     """
     base = new_run_dir(spark, "stream_hourly")
     out_path = out_path or f"{base}/hourly"
-    lines = stream_table(spark, tables_dir, "view_log").withColumn("event_time", event_time("line"))
+    lines = stream_table(spark, tables_dir, "view_log", files_per_batch=files_per_batch).withColumn(
+        "event_time", event_time("line")
+    )
     timed = lines.where(F.col("event_time").isNotNull())
     kept = classify_click_lines(timed).where(F.col("reject_reason").isNull())
     hourly = (

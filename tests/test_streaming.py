@@ -87,3 +87,16 @@ def test_stream_transactions_and_category_sales(spark, sf001):
     expect = {r.category: r["count"] for r in joined.groupBy("category").count().collect()}
     sales = {r.category: r.sale_lines for r in feeds.stream_category_sales(spark, sf001).collect()}
     assert sales == expect
+
+
+def test_hourly_views_over_daily_batches_keep_late_lines(spark, sf001, scratch):
+    from coview.operators.parsing import classify_click_lines, event_time
+
+    days = sorted(r[0] for r in spark.read.parquet(f"{sf001}/view_log.parquet").select("log_day").distinct().collect())
+    root = _split_by_day(spark, sf001, f"{scratch}/tables", days)
+    got = sc.stream_hourly_item_views(spark, root, files_per_batch=1)
+    lines = spark.read.parquet(f"{sf001}/view_log.parquet").withColumn("t", event_time("line"))
+    kept = classify_click_lines(lines.where(F.col("t").isNotNull())).where(F.col("reject_reason").isNull())
+    want = kept.groupBy(F.date_trunc("hour", "t").alias("hour_start"), "item_id").agg(F.count(F.lit(1)).alias("views"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
