@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coview.operators.skew import DEFAULT_HOT_ROWS, salted_join
+
 
 def signatures(sets: DataFrame, key: str, member: str, num_hashes: int) -> DataFrame:
     """``(key, sig, size)``: ``num_hashes`` seeded minimum hashes and the set size."""
@@ -23,8 +25,14 @@ def signatures(sets: DataFrame, key: str, member: str, num_hashes: int) -> DataF
     return distinct.groupBy(key).agg(F.array(*mins).alias("sig"), F.count(F.lit(1)).alias("size"))
 
 
-def band_candidates(sigs: DataFrame, key: str, bands: int, rows: int) -> DataFrame:
-    """Distinct ``(left, right)`` pairs, ``left < right``, sharing a whole band."""
+def band_candidates(
+    sigs: DataFrame, key: str, bands: int, rows: int, *, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
+    """Distinct ``(left, right)`` pairs, ``left < right``, sharing a whole band.
+
+    A bucket holding very many items (many sets with the same minimum
+    hashes) is split across tasks by the salted join.
+    """
     bucketed = sigs.select(
         key,
         F.posexplode(
@@ -34,7 +42,7 @@ def band_candidates(sigs: DataFrame, key: str, bands: int, rows: int) -> DataFra
     left = bucketed.select(F.col(key).alias("left"), "band", "bucket")
     right = bucketed.select(F.col(key).alias("right"), "band", "bucket")
     return (
-        left.join(right, ["band", "bucket"])
+        salted_join(left, right, ["band", "bucket"], spread_by=["left"], hot_rows=hot_rows)
         .where(F.col("left") < F.col("right"))
         .select("left", "right")
         .distinct()
@@ -50,6 +58,7 @@ def similar_pairs(
     bands: int = 32,
     rows: int = 4,
     prefilter: float = 0.35,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """``(left, right, jaccard)`` for pairs with exact Jaccard >= ``threshold``.
 
@@ -58,7 +67,7 @@ def similar_pairs(
     below ``prefilter`` are dropped before the exact check.
     """
     sigs = signatures(sets, key, member, bands * rows)
-    cand = band_candidates(sigs, key, bands, rows)
+    cand = band_candidates(sigs, key, bands, rows, hot_rows=hot_rows)
     s_left = sigs.select(F.col(key).alias("left"), F.col("sig").alias("ls"), F.col("size").alias("lsize"))
     s_right = sigs.select(F.col(key).alias("right"), F.col("sig").alias("rs"), F.col("size").alias("rsize"))
     equal = F.aggregate(

@@ -94,3 +94,14 @@ def test_minhash_pairs_are_exact_and_complete(spark):
             assert pair in got
     for pair, j in got.items():
         assert j == pytest.approx(exact[pair]) and j >= 0.5
+
+
+def test_minhash_salted_buckets_give_the_same_pairs(spark):
+    rnd = random.Random(12)
+    # Made-up sets: many items viewed in the same two sessions share every bucket.
+    rows = [(f"i{i:02d}", s) for i in range(30) for s in ("s1", "s2")]
+    rows += [(f"j{i:02d}", f"t{rnd.randint(0, 40)}") for i in range(30) for _ in range(3)]
+    df = spark.createDataFrame(rows, "item string, sess string")
+    plain = {(r.left, r.right) for r in similar_pairs(df, "item", "sess").collect()}
+    salted = {(r.left, r.right) for r in similar_pairs(df, "item", "sess", hot_rows=5).collect()}
+    assert plain == salted and len(plain) >= 30 * 29 // 2
