@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coview.operators.skew import DEFAULT_HOT_ROWS, salted_join
+from coview.session import cut_lineage
 
 
 def signatures(sets: DataFrame, key: str, member: str, num_hashes: int) -> DataFrame:
@@ -66,7 +67,9 @@ def similar_pairs(
     with probability above 0.9998. Candidates whose share of equal hashes is
     below ``prefilter`` are dropped before the exact check.
     """
-    sigs = signatures(sets, key, member, bands * rows)
+    # Checkpointed: the signatures feed the bucket statistics, the candidate
+    # join and the estimates, and are the costly part to compute.
+    sigs = cut_lineage(signatures(sets, key, member, bands * rows))
     cand = band_candidates(sigs, key, bands, rows, hot_rows=hot_rows)
     s_left = sigs.select(F.col(key).alias("left"), F.col("sig").alias("ls"), F.col("size").alias("lsize"))
     s_right = sigs.select(F.col(key).alias("right"), F.col("sig").alias("rs"), F.col("size").alias("rsize"))
