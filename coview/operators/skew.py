@@ -168,3 +168,28 @@ def join_laid_out(
         return left.join(right.withColumn("_salt", F.lit(0)), [key, "_salt"], how).drop("_salt", "_salts")
     salts = right.join(F.broadcast(hot), key, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
     return left.join(_copy_per_bucket(salts).drop("_salts"), [key, "_salt"], how).drop("_salt", "_salts")
+
+
+def lookup_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    *,
+    how: str = "inner",
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """Join ``left`` to a table with at most one row per ``key``, hot keys split.
+
+    The rows of keys that hold more than ``hot_rows`` of the left rows stay
+    where they are: the few matching right rows (at most ``max_hot_keys``) are
+    broadcast to them. All other rows take a shuffle join. ``how`` may be
+    ``inner`` or ``left``; null keys match nothing.
+    """
+    hot = hot_keys(left.where(F.col(key).isNotNull()), key, hot_rows=hot_rows, max_hot_keys=max_hot_keys)
+    if hot.isEmpty():
+        return left.join(right, key, how)
+    hot = F.broadcast(hot.select(key))
+    cold = left.join(hot, key, "left_anti").join(right, key, how)
+    warm = left.join(hot, key, "left_semi").join(F.broadcast(right.join(hot, key, "left_semi")), key, how)
+    return cold.unionByName(warm)

@@ -21,24 +21,22 @@ RECOMMENDED_CONF = {
 def configure(spark: SparkSession) -> SparkSession:
     """Apply :data:`RECOMMENDED_CONF` to a running session."""
     for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and lineage cuts.
 
-    It is the cluster's ``spark.checkpoint.dir``. The jobs never fall back to a
-    machine-local folder: on a cluster every executor must see the same path.
+    It is the cluster's ``spark.checkpoint.dir``, or else a folder in the
+    warehouse (``spark.sql.warehouse.dir``), which every executor can reach too.
+    The jobs never fall back to a machine's temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
-        )
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/coview-shared"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -78,7 +76,8 @@ def log_metrics(observation, what: str) -> dict:
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``<tables_dir>/<name>.parquet``."""
+    """Read the Parquet table ``<tables_dir>/<name>.parquet``, with the session set up for the jobs."""
+    configure(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
