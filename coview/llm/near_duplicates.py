@@ -48,14 +48,15 @@ LEAST_EQUAL = PERCENT / 100 - 5 * (PERCENT / 100 * (1 - PERCENT / 100) / SKETCH_
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], dtype=np.uint64)
 _CHUNK = 128
+_SIGNATURE = ["n_shingles", "digest", "first", "second"]
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     hasher = MinHasher(SKETCH_VALUES)
-    for batch in batches:
-        for start in range(0, len(batch), _CHUNK):
-            part = batch.iloc[start : start + _CHUNK]
-            sets = [shingle_set(text) for text in part["text"]]
+    for texts in batches:
+        parts = []
+        for start in range(0, max(1, len(texts)), _CHUNK):
+            sets = [shingle_set(text) for text in texts.iloc[start : start + _CHUNK]]
             full = [s for s in sets if len(s)]
             first, second = iter(()), iter(())
             if full:
@@ -63,15 +64,9 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 keys = (bands * _FACTORS[:BAND_VALUES]).sum(axis=2, dtype=np.uint64)
                 keys = (keys ^ (keys >> np.uint64(32))).view(np.int64)
                 first, second = iter(keys[:, :BANDS]), iter(keys[:, BANDS:])
-            yield pd.DataFrame(
-                {
-                    "doc_id": part["doc_id"].to_numpy(),
-                    "n_shingles": [len(s) for s in sets],
-                    "digest": [fingerprint(s) if len(s) else None for s in sets],
-                    "first": [next(first) if len(s) else None for s in sets],
-                    "second": [next(second) if len(s) else None for s in sets],
-                }
-            )
+            rows = [(len(s), fingerprint(s), next(first), next(second)) if len(s) else (0, None, None, None) for s in sets]
+            parts.append(pd.DataFrame(rows, columns=_SIGNATURE))
+        yield pd.concat(parts, ignore_index=True)
 
 
 def _families(distinct: DataFrame) -> DataFrame:
@@ -175,12 +170,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     several texts. A row without an id is kept and has no component.
     """
     documents = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = saved(
-        documents.mapInPandas(
-            _signatures, "doc_id long, n_shingles long, digest binary, first array<long>, second array<long>"
-        ),
-        "signatures",
-    )
+    sign = F.pandas_udf(_signatures, "n_shingles long, digest binary, first array<long>, second array<long>")
+    signed = saved(documents.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "signatures")
     named = signed.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     classes = saved(named.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "shingle-classes")
     distinct = named.join(classes, ["digest", "doc_id"], "left_semi").dropDuplicates(["digest", "doc_id"])
