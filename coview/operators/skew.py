@@ -176,6 +176,7 @@ def lookup_join(
     key: str,
     *,
     how: str = "inner",
+    size: str | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
@@ -184,9 +185,16 @@ def lookup_join(
     The rows of keys that hold more than ``hot_rows`` of the left rows stay
     where they are: the few matching right rows (at most ``max_hot_keys``) are
     broadcast to them. All other rows take a shuffle join. ``how`` may be
-    ``inner`` or ``left``; null keys match nothing.
+    ``inner`` or ``left``; null keys match nothing. ``size`` names a column of
+    ``right`` that holds the number of left rows of the key, if it is known; the
+    left rows are then not counted, and the column is left out of the result.
     """
-    hot = hot_keys(left.where(F.col(key).isNotNull()), key, hot_rows=hot_rows, max_hot_keys=max_hot_keys)
+    if size is None:
+        hot = hot_keys(left.where(F.col(key).isNotNull()), key, hot_rows=hot_rows, max_hot_keys=max_hot_keys)
+    else:
+        top = right.where(F.col(size) > hot_rows).orderBy(F.desc(size)).limit(max_hot_keys).select(key).collect()
+        hot = left.sparkSession.createDataFrame(top, StructType([right.schema[key]]))
+        right = right.drop(size)
     if hot.isEmpty():
         return left.join(right, key, how)
     hot = F.broadcast(hot.select(key))
