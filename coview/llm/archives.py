@@ -108,7 +108,7 @@ def _revisits(rows: DataFrame) -> DataFrame:
         "payload-digests",
     )
     repeated = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-    found = lookup_join(large, repeated.where("n > 1").drop("n"), "digest").where("page_id != refers_to").distinct()
+    found = lookup_join(large, repeated.where("n > 1"), "digest", size="n").where("page_id != refers_to").distinct()
     return found.groupBy("page_id").agg(F.map_from_entries(F.collect_list(F.struct("digest", "refers_to"))).alias("revisits"))
 
 
