@@ -215,7 +215,7 @@ def exact_duplicates(docs: DataFrame, archived: Column | None = None) -> DataFra
     pairs = meeting.select("digest", F.explode(F.array(-F.col("best.order"), -F.col("new_best.order"))).alias("doc_id"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _normalised("text").alias("body"))
     differing = (
-        texts.join(pairs, "doc_id")
+        texts.join(pairs.hint("merge"), "doc_id")
         .where(F.sha2(F.col("body").cast("binary"), 256) == F.col("digest"))
         .groupBy("digest")
         .agg((F.min("body") != F.max("body")).alias("differ"))
@@ -232,7 +232,7 @@ def exact_duplicates(docs: DataFrame, archived: Column | None = None) -> DataFra
     groups = alone.drop("bucket", "key").join(merged, "digest", "left_anti").unionByName(both)
     # A digest names one group of the snapshot and one of the batch, the same one if they were merged.
     part = F.concat("digest", F.when(F.col("archived"), "-archived").otherwise("-new")).alias("part")
-    return lookup_join(rows.select("doc_id", "digest", part), groups.select(part, "best", "n"), "part").select(
+    return lookup_join(rows.select("doc_id", "digest", part), groups.select(part, "best", "n", F.col("n").alias("rows")), "part", size="rows").select(
         "doc_id",
         (-F.col("best.order")).alias("keep_id"),
         F.col("n").alias("group_size"),
