@@ -37,6 +37,7 @@ def shard_of(key: Column | str) -> Column:
 def stamp_time(ts: Column | str) -> Column:
     """Render a timestamp like ``Mon Apr 01 09:30:00 UTC 2024``.
 
-    Uses the session time zone; the jobs pin it to UTC.
+    The time is the one in UTC, whatever the session's time zone.
     """
-    return F.date_format(_col(ts), STAMP_FORMAT)
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    return F.date_format(utc, STAMP_FORMAT)

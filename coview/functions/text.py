@@ -52,7 +52,7 @@ def extract_session_id(tracking: Column | str) -> Column:
     empty string, which is kept as a session of its own.
     """
     seg = text_between(tracking, SESSION_KEY)
-    return F.when(seg.rlike("^&*$"), F.lit(MISSING_ID)).otherwise(F.substring_index(seg, "&", 1))
+    return F.when(seg.rlike(r"^&*\z"), F.lit(MISSING_ID)).otherwise(F.substring_index(seg, "&", 1))
 
 
 def extract_item_id(path: Column | str) -> Column:
@@ -79,12 +79,12 @@ def join_list(items: Column | str, sep: str = ",") -> Column:
 def integer_text(value: Column | str) -> Column:
     """Parse text that is an optional ``-`` and decimal digits once trimmed.
 
-    Returns a ``long``; anything else (empty, ``n/a``, ``3.0``) is NULL.
+    Returns a decimal of up to 38 digits; anything else (empty, ``n/a``, ``3.0``) is NULL.
     """
     t = F.trim(_col(value))
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("decimal(38,0)"))
 
 
 def all_digits(value: Column | str) -> Column:
     """True when the trimmed text is one or more decimal digits."""
-    return F.trim(_col(value)).rlike(r"^[0-9]+$")
+    return F.trim(_col(value)).rlike(r"^[0-9]+\z")

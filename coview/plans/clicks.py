@@ -20,7 +20,7 @@ from coview.operators.parsing import (
 )
 from coview.plans.defaults import LOG_END, LOG_START
 from coview.session import load_table, log_metrics, new_run_dir, spread_small
-from coview.sources.daily_table import committed_days, read_days, write_day
+from coview.sources.daily_table import committed_runs, read_days, write_day
 from coview.sources.days import MissingDaysError, as_date, day_range, in_range, missing_days, select_days
 
 VIEWS_SCHEMA = "session_id string, item_id string, log_day date"
@@ -116,7 +116,7 @@ def append_click_days(
     days processed.
     """
     redo_days = {as_date(d) for d in redo}
-    done = {r[0] for r in committed_days(spark, table_path, _DAILY_SCHEMA, "log_day").collect()}
+    done = {as_date(day) for day in committed_runs(spark, table_path)}
     todo = [d for d in day_range(start, end) if d not in done or d in redo_days]
     if not todo:
         return []

@@ -33,7 +33,7 @@ from coview.operators.parsing import (
 from coview.operators.ranking import gather_list, top_k
 from coview.plans.clicks import write_by_day
 from coview.plans.defaults import AS_OF, HOT_K, LOG_END, LOG_START, ORDER_RECORD_DAYS, TRANSACTION_DAYS
-from coview.session import LOG, cut_lineage, load_table, log_metrics, new_run_dir
+from coview.session import LOG, configure, cut_lineage, load_table, log_metrics, new_run_dir
 from coview.sources.daily_table import read_days, write_days
 from coview.sources.days import (
     day_range,
@@ -42,6 +42,7 @@ from coview.sources.days import (
     read_day_files,
     trailing_window,
 )
+from coview.sources.store import publish, store_records
 
 # Categories whose sales never make a hot list: a literal "null" class code
 # and category 0025.
@@ -121,6 +122,11 @@ def sales_window(as_of=AS_OF) -> tuple[dt.date, dt.date]:
     return trailing_window(as_of, TRANSACTION_DAYS)
 
 
+def feed_observations() -> tuple[Observation, Observation]:
+    """Counters of the transaction lines and the order lines that a job drops."""
+    return Observation("transaction_lines_dropped"), Observation("order_lines_dropped")
+
+
 def categorised_sales(
     spark: SparkSession,
     tables_dir: str,
@@ -128,18 +134,19 @@ def categorised_sales(
     *,
     report: list | None = None,
     how: str = "inner",
+    dropped: tuple[Observation, Observation] | None = None,
 ) -> DataFrame:
     """Sale lines of the window, one per matching order record, with its category.
 
     Days of either window with no file are skipped and listed in ``report``.
+    ``dropped`` observes the transaction and order lines dropped, by reason.
     """
+    dropped = dropped or feed_observations()
     ts, te = sales_window(as_of)
     rs, re_ = record_window(as_of)
     skipped: list = []
-    tx = transactions(spark, tables_dir, ts, te, observation=Observation("transaction_lines_dropped"),
-                      report=skipped)
-    rec = order_records(spark, tables_dir, rs, re_, observation=Observation("order_lines_dropped"),
-                        report=skipped)
+    tx = transactions(spark, tables_dir, ts, te, observation=dropped[0], report=skipped)
+    rec = order_records(spark, tables_dir, rs, re_, observation=dropped[1], report=skipped)
     if skipped:
         LOG.info("skipped days without a file: %s", ", ".join(f"{f} {d.isoformat()}" for f, d in skipped))
     if report is not None:
@@ -159,6 +166,7 @@ def categorised_sales_from_files(
     transaction_name: str = TRANSACTION_FILE,
     record_name: str = ORDER_RECORD_FILE,
     report: list | None = None,
+    dropped: tuple[Observation, Observation] | None = None,
 ) -> DataFrame:
     """As :func:`categorised_sales`, reading the daily CSV files themselves.
 
@@ -171,14 +179,39 @@ def categorised_sales_from_files(
     rs, re_ = record_window(as_of)
     tx_lines = read_day_files(spark, base, transaction_name, ts, te, skip_missing=True, report=report)
     rec_lines = read_day_files(spark, base, record_name, rs, re_, skip_missing=True, report=report)
-    tx = parse_transaction_lines(tx_lines, first_line_of_range(spark, base, transaction_name, ts, te))
-    rec = parse_order_record_lines(rec_lines, first_line_of_range(spark, base, record_name, rs, re_))
+    dropped = dropped or feed_observations()
+    header = first_line_of_range(spark, base, transaction_name, ts, te)
+    tx = parse_transaction_lines(tx_lines, header, observation=dropped[0])
+    header = first_line_of_range(spark, base, record_name, rs, re_)
+    rec = parse_order_record_lines(rec_lines, header, observation=dropped[1])
     return tx.join(rec.select("order_id", "category"), "order_id")
 
 
-def hot_items_from_files(spark: SparkSession, base: str, as_of=AS_OF, *, k: int = HOT_K) -> DataFrame:
-    """Hot list per category from the daily CSV feed files (not published)."""
-    return hot_lists(rank_hot_rows(hot_rows(categorised_sales_from_files(spark, base, as_of)), k))
+def hot_items_from_daily_files(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=AS_OF,
+    *,
+    k: int = HOT_K,
+    store_path: str | None = None,
+    report: list | None = None,
+    dropped: tuple[Observation, Observation] | None = None,
+) -> DataFrame:
+    """Hot list per category from the daily CSV files in ``tables_dir``, published as by :func:`hot_items`."""
+    dropped = dropped or feed_observations()
+    sales = categorised_sales_from_files(configure(spark), tables_dir, as_of, report=report, dropped=dropped)
+    return _published(spark, hot_lists(rank_hot_rows(hot_rows(sales), k)), store_path, dropped)
+
+
+def _published(
+    spark: SparkSession, lists: DataFrame, store_path: str | None, dropped: tuple[Observation, Observation]
+) -> DataFrame:
+    lists = cut_lineage(lists)
+    for observation, what in zip(dropped, ("transaction", "order-record"), strict=True):
+        log_metrics(observation, f"{what} lines by reject reason")
+    publish(store_records(lists, "category", "items", shard=F.col("category")),
+            store_path or new_run_dir(spark, "hot_store"))
+    return lists
 
 
 def hot_rows(sales: DataFrame) -> DataFrame:
@@ -236,13 +269,14 @@ def hot_lists_as_of(
     report: list | None = None,
     rank_by: str = "text",
     exact_k: bool = False,
+    dropped: tuple[Observation, Observation] | None = None,
 ) -> DataFrame:
     """Hot list per category as of a day, without publishing.
 
     Days of the two windows without a file are skipped and appended to
     ``report``. ``rank_by`` and ``exact_k`` are those of :func:`rank_hot_rows`.
     """
-    sales = hot_rows(categorised_sales(spark, tables_dir, as_of, report=report))
+    sales = hot_rows(categorised_sales(spark, tables_dir, as_of, report=report, dropped=dropped))
     return hot_lists(rank_hot_rows(sales, k, rank_by=rank_by, exact_k=exact_k))
 
 
@@ -257,23 +291,21 @@ def hot_items(
     report: list | None = None,
     rank_by: str = "text",
     exact_k: bool = False,
+    dropped: tuple[Observation, Observation] | None = None,
 ) -> DataFrame:
     """Hot list per category as of a day, published with one shard per category.
 
     The store at ``store_path`` (a fresh folder under the shared storage
     root by default) gets the lists as its new version. ``rank_by`` and
-    ``exact_k`` are those of :func:`rank_hot_rows`.
+    ``exact_k`` are those of :func:`rank_hot_rows`. The lines that were dropped
+    are counted by reason and logged; pass :func:`feed_observations` as
+    ``dropped`` to read the counts.
     """
-    skipped = [] if report is None else report
-    lists = hot_lists_as_of(spark, tables_dir, as_of, k=k, report=skipped, rank_by=rank_by, exact_k=exact_k)
-    if not publish_lists:
-        return lists
-    from coview.sources.store import publish, store_records
-
-    lists = cut_lineage(lists)
-    publish(store_records(lists, "category", "items", shard=F.col("category")),
-            store_path or new_run_dir(spark, "hot_store"))
-    return lists
+    dropped = dropped or feed_observations()
+    lists = hot_lists_as_of(
+        spark, tables_dir, as_of, k=k, report=report, rank_by=rank_by, exact_k=exact_k, dropped=dropped
+    )
+    return _published(spark, lists, store_path, dropped) if publish_lists else lists
 
 
 def hot_item_ranked_rows(spark: SparkSession, tables_dir: str, as_of=AS_OF, *, k: int = HOT_K) -> DataFrame:
@@ -323,14 +355,14 @@ def _headers_by_as_of(lines: DataFrame, days: int, first: dt.date, last: dt.date
 
 
 def _parsed_by_as_of(lines: DataFrame, days: int, first: dt.date, last: dt.date, feed: str) -> DataFrame:
-    spread = _lines_by_as_of(lines, days, first, last)
+    # The days of all windows go into the scan as a filter, and each line is
+    # parsed once, before it is copied to its windows.
+    lines = lines.where(in_range("file_day", first - dt.timedelta(days=days), last - dt.timedelta(days=1)))
+    classify = classify_transaction_lines if feed == "transactions" else classify_order_record_lines
+    parsed = classify(lines, None).where(F.col("reject_reason").isNull())
     headers = F.broadcast(_headers_by_as_of(lines, days, first, last))
-    flagged = spread.join(headers, "as_of", "left").withColumn("_is_header", F.col("line") == F.col("header"))
-    if feed == "transactions":
-        c = classify_transaction_lines(flagged, None)
-    else:
-        c = classify_order_record_lines(flagged, None)
-    return c.where(F.col("reject_reason").isNull() & ~F.coalesce(F.col("_is_header"), F.lit(False)))
+    spread = _lines_by_as_of(parsed, days, first, last).join(headers, "as_of", "left")
+    return spread.where(~F.coalesce(F.col("line") == F.col("header"), F.lit(False)))
 
 
 def hot_items_backfill(
@@ -361,7 +393,7 @@ def hot_items_backfill(
     ranked = top_k(hot_rows(joined), ["as_of", "category"], [F.col("quantity").desc_nulls_last()], k)
     history = gather_list(ranked, ["as_of", "category"], "item_id", ["rank"], "items")
     out_path = out_path or new_run_dir(spark, "hot_history")
-    write_days(history, out_path, "as_of")
+    write_days(history, out_path, "as_of", days)
     return read_days(spark, out_path, "category string, items array<string>, as_of date, run string", "as_of")
 
 
@@ -369,6 +401,13 @@ TRANSACTIONS_SCHEMA = "item_id string, order_id string, quantity string, trans_t
 ORDER_RECORDS_SCHEMA = "order_id string, class_code string, category string, file_day date"
 
 
+def _set_aside(spark: SparkSession, tables_dir: str, feed: str, start, end, path: str) -> None:
+    """Write the malformed lines of a feed's day range, with their day and the reason."""
+    lines = window_lines(feed_lines(spark, tables_dir, feed), start, end)
+    bad = quarantine_feed_lines(_classified(spark, tables_dir, feed, lines), feed)
+    bad.write.mode("errorifexists").parquet(path)
+
+
 def transactions_ingest(
     spark: SparkSession,
     tables_dir: str,
@@ -376,13 +415,14 @@ def transactions_ingest(
     end=LOG_END,
     *,
     out_path: str | None = None,
+    quarantine_path: str | None = None,
     observation: Observation | None = None,
 ) -> DataFrame:
     """Typed transaction lines of a day range, stored by file day.
 
     Header copies and short lines are counted on ``observation`` while the
-    rows are written, and logged; :func:`quarantined_feed_lines` lists the
-    short lines themselves. Returns the stored table read back with an
+    rows are written, and logged. Short lines are written with their day to
+    ``quarantine_path``, by default beside ``out_path``. Returns the stored table read back with an
     explicit schema.
     """
     out_path = out_path or new_run_dir(spark, "transactions")
@@ -390,6 +430,7 @@ def transactions_ingest(
     rows = transactions(spark, tables_dir, start, end, observation=dropped)
     write_by_day(rows, out_path, "file_day")
     log_metrics(dropped, "transaction lines by reject reason")
+    _set_aside(spark, tables_dir, "transactions", start, end, quarantine_path or f"{out_path}.quarantine")
     return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(out_path).select(
         "file_day", "item_id", "order_id", "quantity", "trans_time"
     )
@@ -402,6 +443,7 @@ def order_records_ingest(
     end=LOG_END,
     *,
     out_path: str | None = None,
+    quarantine_path: str | None = None,
     report: list | None = None,
     observation: Observation | None = None,
 ) -> DataFrame:
@@ -409,7 +451,8 @@ def order_records_ingest(
 
     Days of the range without a file contribute nothing; they are logged and
     appended to ``report`` as ``("orders", day)``. Dropped lines are counted
-    by reason on ``observation`` and logged.
+    by reason on ``observation`` and logged; short lines and class codes are
+    written with their day to ``quarantine_path``, by default beside ``out_path``.
     """
     out_path = out_path or new_run_dir(spark, "order_records")
     gaps: list = []
@@ -421,6 +464,7 @@ def order_records_ingest(
         report.extend(gaps)
     write_by_day(rows, out_path, "file_day")
     log_metrics(dropped, "order-record lines by reject reason")
+    _set_aside(spark, tables_dir, "orders", start, end, quarantine_path or f"{out_path}.quarantine")
     return spark.read.schema(ORDER_RECORDS_SCHEMA).parquet(out_path).select(
         "file_day", "order_id", "class_code", "category"
     )

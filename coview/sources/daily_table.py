@@ -1,46 +1,56 @@
 """Day-partitioned tables whose days can be recomputed without deleting files.
 
 Layout: ``<table>/<day_col>=<day>/run=<id>/part-*.parquet``. Each write of a
-day goes to a new ``run`` folder, which Spark's commit protocol makes
-visible complete or not at all. Readers take the newest run of every day,
-so rewriting a day replaces it, other days stay untouched, and a committed
-run doubles as the record that the day is done.
+day goes to a new ``run`` folder. Once the write has succeeded, an empty marker
+``<table>/_days/<day>@<id>`` records that the run covers the day. Readers take
+the newest recorded run of every day, so rewriting a day replaces it (also with
+nothing), an unfinished run is never seen, and the markers tell which days are
+done.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coview.session import path_exists
 
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-def _missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+def _key(day) -> str:
+    return day.isoformat() if isinstance(day, dt.date) else str(day)
+
+
+def _record(spark: SparkSession, table_path: str, days: Iterable, run: str) -> None:
+    for day in days:
+        marker, fs = _file_system(spark, f"{table_path.rstrip('/')}/_days/{_key(day)}@{run}")
+        fs.create(marker).close()
 
 
 def write_day(df: DataFrame, table_path: str, day_col: str, day) -> str:
     """Write ``df`` (without the day column) as a new run of ``day``.
 
     ``day`` is usually a date; any value with a stable text form (such as a
-    stream batch id) works as the key.
+    stream batch id) works as the key. An empty ``df`` empties the day.
     """
     run = f"{time.time_ns():020d}"
     cols = [c for c in df.columns if c != day_col]
-    key = day.isoformat() if isinstance(day, dt.date) else str(day)
-    df.select(*cols).write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/{day_col}={key}/run={run}")
+    path = f"{table_path.rstrip('/')}/{day_col}={_key(day)}/run={run}"
+    df.select(*cols).write.mode("errorifexists").parquet(path)
+    _record(df.sparkSession, table_path, [day], run)
     return run
 
 
-def write_days(df: DataFrame, table_path: str, day_col: str) -> str:
-    """Write rows of many days in one job, each day as a new run.
+def write_days(df: DataFrame, table_path: str, day_col: str, days: Iterable) -> str:
+    """Write rows of many days in one job, as one new run that covers ``days``.
 
-    The run id is shared by all days of the job; each day's rows land in
-    ``<day_col>=<day>/run=<id>``.
+    Days without rows are covered too, and so replace what they held before.
     """
     run = f"{time.time_ns():020d}"
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -51,32 +61,31 @@ def write_days(df: DataFrame, table_path: str, day_col: str) -> str:
         .partitionBy(day_col, "run")
         .parquet(table_path)
     )
+    _record(df.sparkSession, table_path, days, run)
     return run
 
 
-def committed_days(
-    spark: SparkSession, table_path: str, schema: str, day_col: str, key_type: str = "date"
-) -> DataFrame:
-    """``(day, run)`` of the newest committed run of each stored day."""
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], f"{day_col} {key_type}, run string")
-    try:
-        stored = spark.read.schema(schema).parquet(table_path)
-        return stored.select(day_col, "run").distinct().groupBy(day_col).agg(F.max("run").alias("run"))
-    except Exception as exc:
-        if _missing(exc):
-            return spark.createDataFrame([], f"{day_col} {key_type}, run string")
-        raise
+def committed_runs(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """The newest finished run by day key (a file listing, no data is read)."""
+    folder, fs = _file_system(spark, f"{table_path.rstrip('/')}/_days")
+    if not fs.exists(folder):
+        return {}
+    names = sorted(status.getPath().getName() for status in fs.listStatus(folder))
+    return dict(sorted((name.rsplit("@", 1) for name in names), key=lambda pair: pair[1]))
 
 
 def read_days(
     spark: SparkSession, table_path: str, schema: str, day_col: str, key_type: str = "date"
 ) -> DataFrame:
-    """Current content: the newest run of every day.
+    """Current content: the newest finished run of every day.
 
     ``schema`` lists the data columns plus ``<day_col> date, run string``.
     The day-to-run map has one row per stored day, a calendar-sized table.
     """
-    stored = spark.read.schema(schema).parquet(table_path)
-    latest = F.broadcast(committed_days(spark, table_path, schema, day_col, key_type))
+    runs = committed_runs(spark, table_path)
+    if not runs:
+        return spark.createDataFrame([], schema).drop("run")
+    latest = spark.createDataFrame(list(runs.items()), f"{day_col} string, run string")
+    latest = F.broadcast(latest.withColumn(day_col, F.col(day_col).cast(key_type)))
+    stored = spark.read.schema(schema).option("basePath", table_path).parquet(table_path)
     return stored.join(latest, [day_col, "run"], "left_semi").drop("run")

@@ -22,6 +22,10 @@ from pyspark.sql.window import Window
 from coview.functions import join_list, shard_of
 from coview.session import path_exists
 
+# Tasks, and so files, that share the writing of a shard.
+WRITERS_PER_SHARD = 8
+
+
 def _new_version() -> str:
     return f"{time.time_ns():020d}"
 
@@ -48,7 +52,7 @@ def publish(records: DataFrame, store_path: str) -> str:
     version = _new_version()
     (
         records.select("shard", "key", "value")
-        .repartition("shard")
+        .repartition("shard", F.pmod(F.xxhash64("key"), F.lit(WRITERS_PER_SHARD)))
         .sortWithinPartitions("shard", "key")
         .write.mode("errorifexists")
         .partitionBy("shard")

@@ -10,15 +10,17 @@ from coview.operators.parsing import (
     classify_transaction_lines,
     feed_header,
     parse_order_record_lines,
+    parse_transaction_lines,
     quarantine_feed_lines,
 )
-from coview.plans.hot_items import TRANSACTIONS_SCHEMA, feed_lines
-from coview.session import new_run_dir
+from coview.plans.hot_items import FEEDS, TRANSACTIONS_SCHEMA, feed_lines
+from coview.sources.daily_table import read_days, write_day
 from coview.streaming.common import (
+    add_up_batches,
+    added_up,
     append_to_files,
-    latest_snapshot,
+    output_paths,
     run_to_end,
-    snapshot_updates,
     stream_table,
 )
 
@@ -34,22 +36,28 @@ def _stream_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_transactions_ingest(
-    spark: SparkSession, tables_dir: str, *, out_path: str | None = None, quarantine_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    out_path: str | None = None,
+    checkpoint: str | None = None,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Parse transaction files as they arrive, exactly once across restarts.
 
-    Short lines go to a quarantine sink of their own.
+    Short lines go to a quarantine sink of their own, by default beside
+    ``out_path``. Started again with the same ``out_path``, the job goes on
+    with the files that are new.
     """
-    base = new_run_dir(spark, "stream_transactions")
-    out_path = out_path or f"{base}/transactions"
-    quarantine_path = quarantine_path or f"{base}/quarantine"
+    out_path, checkpoint = output_paths(spark, "stream_transactions", out_path, checkpoint)
+    quarantine_path = quarantine_path or f"{out_path}.quarantine"
     classified = _stream_transactions(spark, tables_dir)
     rows = classified.where(F.col("reject_reason").isNull()).select(
         "file_day", "item_id", "order_id", "quantity", "trans_time"
     )
     bad = quarantine_feed_lines(classified, "transactions")
-    q1 = append_to_files(rows, out_path, f"{base}/checkpoint", partition_by=["file_day"])
-    q2 = append_to_files(bad, quarantine_path, f"{base}/checkpoint_quarantine")
+    q1 = append_to_files(rows, out_path, checkpoint, partition_by=["file_day"])
+    q2 = append_to_files(bad, quarantine_path, f"{checkpoint}.quarantine")
     run_to_end(q1)
     run_to_end(q2)
     return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(out_path).select(
@@ -57,28 +65,50 @@ def stream_transactions_ingest(
     )
 
 
-def stream_category_sales(spark: SparkSession, tables_dir: str, *, out_path: str | None = None) -> DataFrame:
+SALES_SCHEMA = "category string, sale_lines long, quantity long"
+
+
+def stream_category_sales(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    out_path: str | None = None,
+    checkpoint: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Running sale lines and quantity per category.
 
-    The transaction stream is joined to the order records as a static table
-    (every record of the order, so repeated records repeat the line); lines
-    with no record are left out.
+    Both feeds are streamed. Each batch stores its parsed sale lines and order
+    records, then joins what is new on either side with all that the other side
+    has, so a pair counts once, whichever of the two arrives first. Every record
+    of an order repeats its sale lines; lines without a record are left out.
     """
-    base = new_run_dir(spark, "stream_category_sales")
-    out_path = out_path or f"{base}/sales"
-    records_lines = feed_lines(spark, tables_dir, "orders")
-    records = parse_order_record_lines(records_lines, feed_header(records_lines)).select("order_id", "category")
-    tx = _stream_transactions(spark, tables_dir).where(F.col("reject_reason").isNull())
-    sales = (
-        tx.select("order_id", "quantity")
-        .join(records, "order_id")
-        .groupBy("category")
-        .agg(
+    out_path, checkpoint = output_paths(spark, "stream_category_sales", out_path, checkpoint)
+    headers = {feed: feed_header(feed_lines(spark, tables_dir, feed)) for feed in ("transactions", "orders")}
+    sales_path, records_path = f"{out_path}/sale_lines", f"{out_path}/order_records"
+
+    def stored(path: str, columns: str, batches) -> DataFrame:
+        rows = read_days(spark, path, f"{columns}, batch_id long, run string", "batch_id", "long")
+        return rows.where(batches).drop("batch_id")
+
+    def summarise(batch: DataFrame, batch_id: int) -> DataFrame:
+        lines = {feed: batch.where(F.col("feed") == feed).drop("feed") for feed in headers}
+        sales = parse_transaction_lines(lines["transactions"], headers["transactions"]).select("order_id", "quantity")
+        records = parse_order_record_lines(lines["orders"], headers["orders"]).select("order_id", "category")
+        write_day(sales, sales_path, "batch_id", batch_id)
+        write_day(records, records_path, "batch_id", batch_id)
+        sale, record = "order_id string, quantity string", "order_id string, category string"
+        new, old = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+        later = stored(sales_path, sale, new).join(stored(records_path, record, new | old), "order_id")
+        earlier = stored(sales_path, sale, old).join(stored(records_path, record, new), "order_id")
+        return later.unionByName(earlier).groupBy("category").agg(
             F.count(F.lit(1)).alias("sale_lines"),
-            F.coalesce(F.sum(integer_text("quantity")), F.lit(0)).alias("quantity"),
+            F.coalesce(F.sum(integer_text("quantity")), F.lit(0)).try_cast("long").alias("quantity"),
         )
-    )
-    run_to_end(snapshot_updates(sales, out_path, f"{base}/checkpoint"))
-    return latest_snapshot(
-        spark, out_path, ["category"], ["sale_lines", "quantity"], "category string, sale_lines long, quantity long"
-    )
+
+    streams = [
+        stream_table(spark, tables_dir, table, files_per_batch=files_per_batch).withColumn("feed", F.lit(feed))
+        for feed, table in FEEDS.items()
+    ]
+    add_up_batches(streams[0].unionByName(streams[1]), summarise, out_path, checkpoint, ["category"], SALES_SCHEMA)
+    return added_up(spark, out_path, ["category"], SALES_SCHEMA)

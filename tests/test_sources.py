@@ -125,3 +125,20 @@ def test_unfinished_publication_is_ignored(spark, scratch):
     spark.createDataFrame([("b", "y")], "key string, value string").toPandas().to_parquet(f"{broken}/part.parquet")
     assert latest_version(spark, store) == version
     assert [tuple(r) for r in read_store(spark, store).collect()] == [("1", "a", "x")]
+
+
+def test_daily_table_sees_finished_runs_only(spark, scratch):
+    from coview.sources.daily_table import committed_runs, write_days
+
+    path, schema = f"{scratch}/t", "v string, d date, run string"
+    one, two = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = spark.createDataFrame([("a", one), ("b", two)], "v string, d date")
+    write_days(rows, path, "d", [one, two])
+    # A run that stopped before it was recorded.
+    rows.where("v = 'a'").drop("d").write.parquet(f"{path}/d=2024-01-01/run=99999999999999999999")
+    assert sorted(r.v for r in read_days(spark, path, schema, "d").collect()) == ["a", "b"]
+    write_days(rows.where("v = 'a'"), path, "d", [one, two])
+    assert [r.v for r in read_days(spark, path, schema, "d").collect()] == ["a"]
+    write_day(rows.limit(0), path, "d", one)
+    assert read_days(spark, path, schema, "d").count() == 0
+    assert set(committed_runs(spark, path)) == {"2024-01-01", "2024-01-02"}
