@@ -6,15 +6,14 @@ def test_stages_keep_columns_and_odd_rows(spark, make_documents, odd_rows, scrat
     rows += [(200, rows[0][1]), (201, rows[0][1] + " \n")]
     docs = make_documents(rows + odd_rows)
     docs.write.parquet(f"{scratch}/documents.parquet")
-    labels = [(100 + i, i % 2, 0) for i in range(0)]
-    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     left = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, left, scratch)
         assert left.columns == docs.columns
     texts = {r.doc_id: r.text for r in left.collect()}
     assert texts[201] == "A document about subject 0. Write to [email] for more. \n"
-    assert not {100, 200} & set(texts) and {1, 6, 7, 9, None} <= set(texts)
+    assert not {100, 200} & set(texts) and {3, 4, 6, 7, 9, None} <= set(texts)
     pieces = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in pieces.collect()} == set(texts)
 
