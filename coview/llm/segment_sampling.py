@@ -38,7 +38,9 @@ TEMPERATURE = 1.0
 _GAP = "▁"
 # The marks for gaps stand at the beginning of a word; no piece reaches past it.
 _WORDS = re.compile(f"{_GAP}*[^{_GAP}]+|{_GAP}+")
-_MOST_NODES = 4_000_000
+# Nodes kept at a time, and the length up to which the ends of words are shared.
+_MOST_NODES = 1_000_000
+_LONGEST_END = 24
 
 SAMPLE = "array<struct<sample:int,ids:binary,log_probability:double,perturbed:double,inclusion:double>>"
 
@@ -62,55 +64,65 @@ class Lattice:
         # Frequencies fall with the rank, as word frequencies do.
         self.pieces = {names[i]: (i, -math.log((rank + 3) * scale) / TEMPERATURE) for rank, i in enumerate(ranked)}
         self.longest = max(map(len, self.pieces))
+        self.begun = {name[:k] for name in self.pieces for k in range(1, len(name) + 1)}
         self.clear()
 
     def clear(self) -> None:
         self.words: dict[str, int] = {}
-        self.first: list[int] = [0]
-        self.cumulated: list[float] = []
-        self.share: list[float] = []
-        self.piece: list[int] = []
-        self.next: list[int] = []
-        self.log: list[float] = []
-        self.table: tuple | None = None
-
-    def _node(self, options: list[tuple[float, int, int, float]]) -> int:
-        """Add a node for options ``(share, piece, next node, log-probability)``."""
-        node, total = len(self.first) - 1, 0.0
-        for share, piece, following, log in options:
+        self.ends: dict[str, tuple[int, float]] = {}
+        self.nodes = 0
+        self.new: tuple[list, ...] = ([], [], [], [], [])
+        empty = np.empty(0, dtype=np.int64)
+        # First option by node; cumulated share, share, piece and next node by option.
+        self.table = (np.zeros(1, dtype=np.int64), np.empty(0), np.empty(0), empty.astype("<u4"), empty)
+
+    def _node(self, options: list[tuple[float, int, int]]) -> int:
+        """Add a node for options ``(share, piece, next node)``."""
+        count, cumulated, shares, pieces, following = self.new
+        total = 0.0
+        for share, piece, node in options:
             total += share
-            self.cumulated.append(node + total)
-            self.share.append(share)
-            self.piece.append(piece)
-            self.next.append(following)
-            self.log.append(log)
-        self.cumulated[-1] = node + 1.0
-        self.first.append(len(self.cumulated))
-        return node
+            cumulated.append(total)
+            shares.append(share)
+            pieces.append(piece)
+            following.append(node)
+        cumulated[-1] = 1.0
+        count.append(len(options))
+        self.nodes += 1
+        return self.nodes - 1
 
     def _compile(self, word: str) -> int:
-        size, pieces = len(word), self.pieces
+        """The node of a whole word; words that end alike share the nodes of that end."""
+        size, pieces, begun, ends = len(word), self.pieces, self.begun, self.ends
         rest, nodes = [0.0] * (size + 1), [-1] * (size + 1)
         for i in range(size - 1, -1, -1):
+            end = word[i:] if size - i <= _LONGEST_END else None
+            if end in ends:
+                nodes[i], rest[i] = ends[end]
+                continue
             found = []
             for j in range(i + 1, min(size, i + self.longest) + 1):
-                piece = pieces.get(word[i:j])
-                if piece:
-                    found.append((piece[1] + rest[j], piece[0], nodes[j], piece[1]))
-            if len(found) == 1:
-                rest[i] = found[0][0]
-                nodes[i] = self._node([(1.0, *found[0][1:])])
-            elif found:
-                best = max(found)[0]
+                part = word[i:j]
+                if part not in begun:
+                    break
+                if part in pieces:
+                    piece, log = pieces[part]
+                    found.append((log + rest[j], piece, nodes[j]))
+            if found:
+                # The likeliest come first, so that few have to be looked at when sampling.
+                found.sort(reverse=True)
+                best = found[0][0]
                 weights = [math.exp(f[0] - best) for f in found]
                 total = sum(weights)
                 rest[i] = best + math.log(total)
-                nodes[i] = self._node([(w / total, *f[1:]) for w, f in zip(weights, found)])
+                nodes[i] = self._node([(w / total, f[1], f[2]) for w, f in zip(weights, found)])
             else:  # a character without a piece is spelled in bytes
                 node = nodes[i + 1]
                 for byte in reversed(word[i].encode("utf-8", "replace")):
-                    node = self._node([(1.0, self.bytes[byte], node, 0.0)])
+                    node = self._node([(1.0, self.bytes[byte], node)])
                 rest[i], nodes[i] = rest[i + 1], node
+            if end is not None:
+                ends[end] = nodes[i], rest[i]
         return nodes[0]
 
     def start_nodes(self, text: str | None) -> np.ndarray:
@@ -119,15 +131,16 @@ class Lattice:
         for word in words:
             if word not in self.words:
                 self.words[word] = self._compile(word)
-                self.table = None
         return np.array([self.words[word] for word in words], dtype=np.int64)
 
     def arrays(self) -> tuple:
-        if self.table is None:
-            self.table = (
-                np.array(self.first), np.array(self.cumulated), np.array(self.share), np.array(self.piece, dtype="<u4"),
-                np.array(self.next), np.array(self.log),
-            )
+        """The nodes and options as arrays; see :meth:`clear`."""
+        if self.new[0]:
+            first, *options = self.table
+            counts, *added = self.new
+            first = np.concatenate([first, first[-1] + np.cumsum(counts)])
+            self.table = (first, *[np.concatenate([old, np.array(new, dtype=old.dtype)]) for old, new in zip(options, added)])
+            self.new = ([], [], [], [], [])
         return self.table
 
 
@@ -144,11 +157,14 @@ class _Way:
 
 def _walk(table: tuple, nodes: np.ndarray, words: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Sample options from the given nodes to the ends of their words, in text order."""
-    first, cumulated, _, _, following, _ = table
+    first, cumulated, _, _, following = table
     seen_words, seen_options = [], []
     while len(nodes):
-        options = np.searchsorted(cumulated, nodes + rng.random(len(nodes)), side="right")
-        options = np.clip(options, first[nodes], first[nodes + 1] - 1)
+        options, drawn = first[nodes], rng.random(len(nodes))
+        behind = np.flatnonzero(cumulated[options] <= drawn)
+        while len(behind):
+            options[behind] += 1
+            behind = behind[cumulated[options[behind]] <= drawn[behind]]
         seen_words.append(words)
         seen_options.append(options)
         nodes = following[options]
@@ -167,7 +183,7 @@ def sample_ways(table: tuple, starts: np.ndarray, count: int, seed: int) -> list
     inclusion is the probability of being among those drawn, given the noise of
     the best one left out. A text with fewer segmentations has them all.
     """
-    first, _, share, piece, following, _ = table
+    first, _, share, piece, following = table
     rng = np.random.default_rng(seed & 0xFFFFFFFFFFFFFFFF)
 
     def branched(words: np.ndarray, options: np.ndarray, excluded: list[int], begin: int, top: float) -> _Way:
@@ -227,7 +243,7 @@ def sampler(tokenizer_dir: str, count: int = SAMPLES):
         for texts, seeds in batches:
             results: list[list[tuple]] = []
             for k in range(0, len(texts), 2000):
-                if len(lattice.first) > _MOST_NODES:
+                if lattice.nodes > _MOST_NODES:
                     lattice.clear()
                 starts = [lattice.start_nodes(text) for text in texts.iloc[k : k + 2000]]
                 table = lattice.arrays()

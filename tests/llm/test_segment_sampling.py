@@ -12,7 +12,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 
 def all_ways(lattice, starts):
     """Every segmentation with its probability."""
-    first, _, share, piece, following, _ = lattice.arrays()
+    first, _, share, piece, following = lattice.arrays()
     ways = {(): 1.0}
     for start in starts:
         open_ways, done = [(start, (), 1.0)], {}
