@@ -17,12 +17,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from coview.plans import also_viewed, clicks, discovery, hot_items, publish, related_items, reports
+from coview.plans import also_viewed, clicks, discovery, hot_items, journeys, publish, related_items, reports
 from coview.session import configure
 from coview.streaming import clicks as stream_clicks
 from coview.streaming import feeds as stream_feeds
 
-MODULES = [clicks, also_viewed, related_items, hot_items, publish, reports, discovery, stream_clicks, stream_feeds]
+MODULES = [clicks, also_viewed, related_items, hot_items, publish, reports, journeys, discovery, stream_clicks, stream_feeds]
 
 
 def jobs() -> dict:

@@ -96,7 +96,9 @@ def walk_scores(
         rounds += check_every
         x = cut_lineage(x)
         change = x.join(prev.withColumnRenamed("x", "p"), "v").agg(F.sum(F.abs(F.col("x") - F.col("p")))).first()[0]
-        if change < tol or rounds >= max_rounds:
+        if change < tol:
             break
+        if rounds >= max_rounds:
+            raise RuntimeError(f"walk scores did not settle in {max_rounds} rounds: last change {change}")
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("v").alias("vertex"), (F.col("x") / F.lit(total)).alias("score"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_laid_out, salted_join
+from coview.operators.skew import PAIR_ROWS, hot_keys, join_laid_out, salted_join
 
 # Saturation point of the also-viewed denominator: the largest 32-bit integer.
 INT_MAX = 2147483647.0
@@ -38,7 +38,7 @@ def session_self_join(
     left: DataFrame,
     right: DataFrame,
     *,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_rows: int = PAIR_ROWS,
     hot: DataFrame | None = None,
     keep_self: bool = False,
 ) -> DataFrame:
@@ -66,7 +66,8 @@ def session_self_join(
     if "_salt" in left.columns:
         joined = join_laid_out(la, rb, "session_id", hot=hot)
     else:
-        joined = salted_join(la, rb, "session_id", spread_by=["item_id"], hot=hot, hot_rows=hot_rows)
+        hot = hot_keys(la, "session_id", hot_rows=hot_rows, pairs=True) if hot is None else hot
+        joined = salted_join(la, rb, "session_id", spread_by=["item_id"], hot=hot)
     if not keep_self:
         joined = joined.where(F.col("item_id") != F.col("neighbor_id"))
     return joined
@@ -108,7 +109,7 @@ def sparse_matmul(
     left: DataFrame,
     right: DataFrame,
     *,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_rows: int = PAIR_ROWS,
 ) -> DataFrame:
     """Product of two sparse matrices in coordinate form.
 
@@ -120,11 +121,12 @@ def sparse_matmul(
     """
     lj = left.select("i", "j", "v")
     rj = right.select("j", "k", "w")
-    joined = salted_join(lj, rj, "j", spread_by=["i"], hot_rows=hot_rows)
+    hot = hot_keys(lj, "j", hot_rows=hot_rows, pairs=True)
+    joined = salted_join(lj, rj, "j", spread_by=["i"], hot=hot)
     return joined.groupBy("i", "k").agg(F.sum(F.col("v") * F.col("w")).alias("value"))
 
 
-def cooccurrence_matrix(counts: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def cooccurrence_matrix(counts: DataFrame, *, hot_rows: int = PAIR_ROWS) -> DataFrame:
     """The item-by-session count matrix times its transpose.
 
     ``(item_id, neighbor_id, value)`` with ``value = sum_s n(a,s) * n(b,s)``;
@@ -134,7 +136,7 @@ def cooccurrence_matrix(counts: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS)
     pairs = session_self_join(
         counts.select("item_id", "session_id", "n"),
         counts.select("item_id", "session_id", "n"),
-        hot=hot_keys(counts, "session_id", hot_rows=hot_rows),
+        hot=hot_keys(counts, "session_id", hot_rows=hot_rows, pairs=True),
         keep_self=True,
     )
     return pairs.groupBy("item_id", "neighbor_id").agg(

@@ -26,6 +26,10 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 DEFAULT_HOT_ROWS = 200_000
 DEFAULT_MAX_HOT_KEYS = 10_000
 DEFAULT_MAX_SALTS = 512
+# In a self-join a key's pairs grow with the square of its rows: beyond this many
+# rows (20 million pairs) a key is split, into as many buckets as keep it there.
+PAIR_ROWS = 4_500
+MAX_PAIR_KEYS = 200_000
 
 
 def _keys(key: str | list[str]) -> list[str]:
@@ -39,6 +43,7 @@ def hot_keys(
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     max_salts: int = DEFAULT_MAX_SALTS,
+    pairs: bool = False,
 ) -> DataFrame:
     """``(key, _salts)`` for the keys of ``left`` that need splitting.
 
@@ -48,7 +53,13 @@ def hot_keys(
     ``total / max_hot_keys``, which at most ``max_hot_keys`` keys can exceed.
     The rows come back to the driver as a small local table, so several joins
     can broadcast it without recomputing the key counts.
+
+    With ``pairs`` the buckets are those of a self-join, where each of them pairs
+    its rows with all rows of the key: their number grows with the square of the
+    rows and has no upper limit.
     """
+    if pairs:
+        max_hot_keys = max(max_hot_keys, MAX_PAIR_KEYS)
     keys = _keys(key)
     sizes = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
     threshold = int(hot_rows)
@@ -57,7 +68,8 @@ def hot_keys(
         total = sizes.agg(F.sum("_m")).first()[0] or 0
         threshold = max(threshold, math.ceil(total / max_hot_keys))
         top = [r for r in top if r["_m"] > threshold]
-    rows = [(*[r[k] for k in keys], min(math.ceil(r["_m"] / threshold), max_salts)) for r in top]
+    salts = lambda m: math.ceil((m / hot_rows) ** 2) if pairs else min(math.ceil(m / threshold), max_salts)
+    rows = [(*[r[k] for k in keys], salts(r["_m"])) for r in top]
     schema = StructType([*[sizes.schema[k] for k in keys], StructField("_salts", IntegerType())])
     return left.sparkSession.createDataFrame(rows, schema)
 

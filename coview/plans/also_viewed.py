@@ -57,16 +57,19 @@ from coview.operators.pairs import (
     session_self_join,
     view_counts,
 )
+from coview.operators.parsing import parse_click_lines
 from coview.operators.ranking import gather_list, top_k
-from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_laid_out, lay_out, salted_join
+from coview.operators.skew import DEFAULT_HOT_ROWS, PAIR_ROWS, hot_keys, join_laid_out, lay_out, salted_join
 from coview.plans.defaults import LOG_END, LOG_START, NEIGHBORS_K
-from coview.session import cut_lineage, load_table, log_metrics
+from coview.session import configure, cut_lineage, load_table, log_metrics, new_run_dir, spread_small
+from coview.sources.days import read_day_dirs
 from coview.sources.interactions import interactions_from_columns
+from coview.sources.store import publish, store_records
 
 SCORED_COLUMNS = ["item_id", "neighbor_id", "session_id", "click", "score", "rank"]
 
-# Default aggregation of the raw pair table (one row per pair of views, with
-# click = 1.0): the co-view count per item pair and session, with the three
+# Default aggregation of the raw pair table (one row per pair of items and
+# session, with the number of view pairs as click): the co-view count per item pair and session, with the three
 # dictionary positions the score needs.
 DEFAULT_PAIR_SQL = """
 SELECT item_id, neighbor_id, session_id, item_idx, neighbor_idx, session_idx, SUM(click) AS click
@@ -114,16 +117,21 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def index_views(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> IndexedViews:
+def index_views(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS, pairs: bool = False) -> IndexedViews:
     """Count views per (item, session) and attach both frequency positions.
 
     Counting first shrinks the data before the dictionary joins, and both
     dictionaries are numbered from the counts in one pass. The rows are
     checkpointed because several branches read them, and the hot sessions
-    are found once for every session join that follows.
+    are found once for every session join that follows. ``pairs`` splits them
+    for joins that pair all items of a session.
     """
-    counts = cut_lineage(view_counts(views))
-    hot = hot_keys(counts, "session_id", hot_rows=hot_rows)
+    return index_counts(cut_lineage(view_counts(views)), hot_rows=hot_rows, pairs=pairs)
+
+
+def index_counts(counts: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS, pairs: bool = False) -> IndexedViews:
+    """As :func:`index_views`, from materialised ``(item_id, session_id, n)`` rows."""
+    hot = hot_keys(counts, "session_id", hot_rows=PAIR_ROWS if pairs else hot_rows, pairs=pairs)
     indexes = frequency_indexes(counts, {"item": "item_id", "session": "session_id"}, weight_col="n")
     item_index = indexes.where(F.col("kind") == "item").select("label", "count", "idx")
     session_index = indexes.where(F.col("kind") == "session").select("label", "count", "idx")
@@ -135,7 +143,7 @@ def index_views(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> Indexe
     # Laid out by (session, bucket) before the lineage cut: the checkpoint
     # keeps the partitioning, so the session self-joins that follow shuffle
     # no cold rows, and a hot session is spread over its buckets.
-    rows = cut_lineage(lay_out(rows, "session_id", hot, spread_by=["item_id"], partitions=_partitions(views)))
+    rows = cut_lineage(lay_out(rows, "session_id", hot, spread_by=["item_id"], partitions=_partitions(counts)))
     top = rows.agg(F.max("item_idx"), F.max("session_idx"), F.max("n")).first()
     extremes = tuple(float(v or 0) for v in top)
     return IndexedViews(rows, item_index, session_index, hot, extremes)
@@ -164,33 +172,42 @@ def all_scored_pairs(ix: IndexedViews, *, cap: float = INT_MAX) -> DataFrame:
 class _Candidates:
     scored: DataFrame  # candidate rows with click and score
     groups: DataFrame  # (session_id, k, last_idx) of groups with dropped items
-    tails: DataFrame  # (neighbor_id, session_id, k) dropped items
+    tails: DataFrame  # (neighbor_id, session_id, k, tail_idx) items that may be dropped ones
 
 
 def _candidates(ix: IndexedViews, keep: int, cap: float, right: IndexedViews | None = None) -> _Candidates:
     rows = ix.laid("n", "item_idx", "session_idx")
     other = (right or ix).rows.select("item_id", "session_id", "n", "item_idx")
     w = Window.partitionBy("session_id", "n").orderBy("item_idx")
-    placed = other.withColumn("_pos", F.row_number().over(w))
-    firsts = placed.where(F.col("_pos") <= keep)
+    # Only the first rows of a group are read from the window, so it is pruned
+    # before the shuffle and no task sorts a whole session.
+    firsts = other.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= keep)
     pairs = session_self_join(rows, firsts.select("item_id", "session_id", "n", "item_idx"), hot=ix.hot)
-    groups = placed.where(F.col("_pos") == keep).select(
+    groups = firsts.where(F.col("_pos") == keep).select(
         "session_id", F.col("n").alias("k"), F.col("item_idx").alias("last_idx")
     )
-    tails = placed.where(F.col("_pos") > keep).select(
-        F.col("item_id").alias("neighbor_id"), "session_id", F.col("n").alias("k")
+    tails = other.select(
+        F.col("item_id").alias("neighbor_id"), "session_id", F.col("n").alias("k"), F.col("item_idx").alias("tail_idx")
     )
     return _Candidates(_scored(pairs, cap), groups, tails)
 
 
-def _tied_tail_rows(ix: IndexedViews, cand: _Candidates, threshold: DataFrame, cap: float) -> DataFrame:
+def _tied_tail_rows(
+    ix: IndexedViews, cand: _Candidates, threshold: DataFrame, cap: float, first_ids: int | None = None
+) -> DataFrame:
     """Dropped ``(item, neighbor, session)`` rows whose score equals ``threshold``.
 
     ``threshold``: ``(item_id, T)``. Returns ``item_id, neighbor_id,
     session_id, click, score``. Only sessions with a group that dropped
     items can contribute; their rows are picked bucket to bucket from the
-    session layout before anything is shuffled by item.
+    session layout before anything is shuffled by item. With ``first_ids`` only
+    so many dropped items of a group are returned, those with the smallest ids.
     """
+    tails = cand.tails
+    if first_ids is not None:
+        dropped = salted_join(tails, cand.groups, ["session_id", "k"], spread_by=["neighbor_id"], hot=ix.hot)
+        dropped = dropped.where("tail_idx > last_idx").select(*tails.columns)
+        tails = top_k(dropped, ["session_id", "k"], [F.asc("neighbor_id")], first_ids, exact=True).select(*tails.columns)
     sessions = cand.groups.select("session_id").distinct()
     in_play = join_laid_out(ix.laid("n", "item_idx", "session_idx"), sessions, "session_id", hot=ix.hot,
                             how="left_semi")
@@ -200,29 +217,35 @@ def _tied_tail_rows(ix: IndexedViews, cand: _Candidates, threshold: DataFrame, c
     tail_score = capped_score(click, F.col("item_idx"), F.col("session_idx"), cap)
     saturated = capped_denominator(F.col("last_idx"), F.col("session_idx"), click, cap) >= F.lit(float(cap))
     tied = per_group.where(saturated & (tail_score == F.col("T"))).select(
-        "item_id", "session_id", "k", click.alias("click"), tail_score.alias("score")
+        "item_id", "session_id", "k", "last_idx", click.alias("click"), tail_score.alias("score")
     )
-    joined = salted_join(cand.tails, tied, ["session_id", "k"], spread_by=["neighbor_id"], hot=ix.hot)
-    return joined.where(F.col("item_id") != F.col("neighbor_id")).select(
+    joined = salted_join(tails, tied, ["session_id", "k"], spread_by=["neighbor_id"], hot=ix.hot)
+    return joined.where((F.col("tail_idx") > F.col("last_idx")) & (F.col("item_id") != F.col("neighbor_id"))).select(
         "item_id", "neighbor_id", "session_id", "click", "score"
     )
 
 
 def ranked_rows(
-    ix: IndexedViews, k: int = NEIGHBORS_K, *, cap: float = INT_MAX, right: IndexedViews | None = None
+    ix: IndexedViews,
+    k: int = NEIGHBORS_K,
+    *,
+    cap: float = INT_MAX,
+    right: IndexedViews | None = None,
+    exact: bool = False,
 ) -> DataFrame:
     """Every ``(item, neighbor, session)`` row of rank <= k, ties included.
 
     With ``right``, items of ``ix`` are paired with the items of another
     interaction table that share a session id; each side keeps its own
-    dictionaries and the session position comes from ``ix``.
+    dictionaries and the session position comes from ``ix``. If the rows are cut
+    to ``k`` by neighbor id afterwards, ``exact`` leaves out ties that cannot stay.
     """
     cand = _candidates(ix, k + 1, cap, right)
     kept = top_k(cand.scored, ["item_id"], [F.desc("score")], k)
     if not ix.can_saturate(cap, right):
         return kept.select(*SCORED_COLUMNS)
     bounds = kept.groupBy("item_id").agg(F.min("score").alias("T"), F.max("rank").alias("_last_rank"))
-    tied = _tied_tail_rows(ix, cand, bounds.select("item_id", "T"), cap)
+    tied = _tied_tail_rows(ix, cand, bounds.select("item_id", "T"), cap, k + 1 if exact else None)
     tied = tied.join(bounds.select("item_id", F.col("_last_rank").alias("rank")), "item_id")
     return kept.select(*SCORED_COLUMNS).unionByName(tied.select(*SCORED_COLUMNS))
 
@@ -292,14 +315,15 @@ def also_viewed_lists(
         raise ValueError("distinct_neighbors and exact_k are alternative cuts; choose one")
     if drop_anonymous:
         views = views.where(F.col("session_id") != MISSING_ID)
+    counts = cut_lineage(view_counts(views))
     if max_session_items is not None:
-        sizes = views.groupBy("session_id").agg(F.count_distinct("item_id").alias("_items"))
-        views = views.join(sizes.where(F.col("_items") <= max_session_items).select("session_id"),
-                           "session_id", "left_semi")
-    ix = index_views(views, hot_rows=hot_rows)
+        # A session has one count row per distinct item.
+        small = counts.groupBy("session_id").agg(F.count(F.lit(1)).alias("_items")).where(F.col("_items") <= max_session_items)
+        counts = counts.join(small.select("session_id"), "session_id", "left_semi")
+    ix = index_counts(counts, hot_rows=hot_rows)
     if distinct_neighbors:
         return neighbor_lists(ranked_distinct(ix, k, cap=cap), ["rank"])
-    rows = ranked_rows(ix, k, cap=cap)
+    rows = ranked_rows(ix, k, cap=cap, exact=exact_k)
     if exact_k:
         order = [F.desc("score"), F.asc("neighbor_id"), F.asc("session_id")]
         cut = top_k(rows.drop("rank"), ["item_id"], order, k, rank_col="position", exact=True)
@@ -310,12 +334,11 @@ def also_viewed_lists(
 def run_pair_sql(spark: SparkSession, ix: IndexedViews, sql: str = DEFAULT_PAIR_SQL) -> DataFrame:
     """Run caller SQL over the raw pair table, in place of the default aggregation.
 
-    The raw table has one row per pair of views of different items in a
-    session (``click = 1.0``) with ``item_idx``, ``neighbor_idx`` and
-    ``session_idx``; refer to it as ``{pairs}``. It is generated from the
-    per-(item, session) counts, and its size is the sum over sessions of
-    the squared view counts, so custom SQL suits bounded inputs; the
-    built-in lists never materialise it.
+    The raw table has one row per session and pair of different items in it,
+    with ``item_idx``, ``neighbor_idx`` and ``session_idx``; refer to it as
+    ``{pairs}``. ``click`` is the number of pairs of views, the product of both
+    items' views, so ``SUM(click)`` counts co-views. The built-in lists never
+    materialise the table.
     """
     pairs = session_self_join(ix.laid("n", "item_idx", "session_idx"), ix.laid("n", "item_idx"), hot=ix.hot)
     raw = pairs.select(
@@ -325,7 +348,7 @@ def run_pair_sql(spark: SparkSession, ix: IndexedViews, sql: str = DEFAULT_PAIR_
         F.col("a_item_idx").alias("item_idx"),
         F.col("b_item_idx").alias("neighbor_idx"),
         F.col("a_session_idx").alias("session_idx"),
-        F.explode(F.array_repeat(F.lit(1.0), (F.col("a_n") * F.col("b_n")).cast("int"))).alias("click"),
+        (F.col("a_n") * F.col("b_n")).cast("double").alias("click"),
     )
     return spark.sql(sql, pairs=raw)
 
@@ -385,28 +408,35 @@ def click_log_lists(
     return lists
 
 
-def click_dir_lists(
+def also_viewed_from_day_folders(
     spark: SparkSession,
-    base: str,
+    tables_dir: str,
     start=LOG_START,
     end=LOG_END,
     *,
     k: int = NEIGHBORS_K,
+    store_path: str | None = None,
     skip_missing: bool = False,
     **options,
 ) -> DataFrame:
-    """Also-viewed lists read straight from day folders ``<base>/<yyyyMMdd>/*``.
+    """Also-viewed lists straight from day folders ``<tables_dir>/<yyyyMMdd>/*``, published to the store.
 
-    Each day folder of the range is read once, by one scan over the day
-    paths; ``options`` are those of :func:`also_viewed_lists`.
+    Each day folder of the range is read once, by one scan over the day paths.
+    Dropped lines are counted by reason and logged; ``store_path`` and
+    ``options`` are those of :func:`also_viewed`.
     """
-    from coview.operators.parsing import parse_click_lines
-    from coview.session import spread_small
-    from coview.sources.days import read_day_dirs
+    lines = spread_small(read_day_dirs(configure(spark), tables_dir, start, end, skip_missing=skip_missing))
+    dropped = Observation("click_lines_dropped")
+    views = parse_click_lines(lines, observation=dropped).select("session_id", "item_id")
+    lists = also_viewed_lists(views, k, **options)
+    log_metrics(dropped, "click lines by reject reason")
+    return _published(spark, lists, store_path)
 
-    lines = spread_small(read_day_dirs(spark, base, start, end, skip_missing=skip_missing))
-    views = parse_click_lines(lines).select("session_id", "item_id")
-    return also_viewed_lists(views, k, **options)
+
+def _published(spark: SparkSession, lists: DataFrame, store_path: str | None) -> DataFrame:
+    lists = cut_lineage(lists)
+    publish(store_records(lists, "item_id", "neighbors"), store_path or new_run_dir(spark, "also_viewed_store"))
+    return lists
 
 
 def also_viewed(
@@ -430,12 +460,7 @@ def also_viewed(
     lists = click_log_lists(spark, tables_dir, start, end, k=k, skip_missing=skip_missing, **options)
     if not publish_lists:
         return lists
-    from coview.session import new_run_dir
-    from coview.sources.store import publish, store_records
-
-    lists = cut_lineage(lists)
-    publish(store_records(lists, "item_id", "neighbors"), store_path or new_run_dir(spark, "also_viewed_store"))
-    return lists
+    return _published(spark, lists, store_path)
 
 
 def also_viewed_scored_pairs(spark: SparkSession, tables_dir: str, start=LOG_START, end=LOG_END) -> DataFrame:
@@ -477,15 +502,14 @@ def also_viewed_from_interactions(spark: SparkSession, tables_dir: str) -> DataF
 
 def click_frequency_index(spark: SparkSession, tables_dir: str, start=LOG_START, end=LOG_END) -> DataFrame:
     """Frequency-rank dictionaries of items and sessions in the click logs."""
-    ix = index_views(click_views_for_lists(spark, tables_dir, start, end))
-    return ix.item_index.select(F.lit("item").alias("kind"), "*").unionByName(
-        ix.session_index.select(F.lit("session").alias("kind"), "*")
-    )
+    counts = cut_lineage(view_counts(click_views_for_lists(spark, tables_dir, start, end)))
+    indexes = frequency_indexes(counts, {"item": "item_id", "session": "session_id"}, weight_col="n")
+    return indexes.select("kind", "label", "count", "idx")
 
 
 def session_cooccurrence(spark: SparkSession, tables_dir: str, start=LOG_START, end=LOG_END) -> DataFrame:
     """Per item pair and session: co-view count and the three dictionary positions."""
-    ix = index_views(click_views_for_lists(spark, tables_dir, start, end))
+    ix = index_views(click_views_for_lists(spark, tables_dir, start, end), pairs=True)
     pairs = session_self_join(ix.laid("n", "item_idx", "session_idx"), ix.laid("n", "item_idx"), hot=ix.hot)
     return pairs.select(
         "item_id",
@@ -502,5 +526,5 @@ def custom_pair_sql(
     spark: SparkSession, tables_dir: str, start=LOG_START, end=LOG_END, *, sql: str = DEFAULT_PAIR_SQL
 ) -> DataFrame:
     """Also-viewed lists with the pair aggregation given as SQL over ``{pairs}``."""
-    ix = index_views(click_views_for_lists(spark, tables_dir, start, end))
+    ix = index_views(click_views_for_lists(spark, tables_dir, start, end), pairs=True)
     return lists_from_pair_table(run_pair_sql(spark, ix, sql))

@@ -71,16 +71,19 @@ def export_recommendation_json(
 ) -> DataFrame:
     """One compact, time-stamped JSON line per item's also-viewed list.
 
-    ``time`` is the run's start (UTC) in the form ``Mon Apr 01 09:30:00 UTC
+    ``time`` is the run's start (in UTC, as is a ``run_time`` without a zone) in the form ``Mon Apr 01 09:30:00 UTC
     2024``, the same on every line. The JSON lines are written as text files
     under ``out_path`` (a fresh folder by default).
     """
-    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    if run_time.tzinfo is None:
+        run_time = run_time.replace(tzinfo=dt.timezone.utc)
+    moment = F.timestamp_seconds(F.lit(int(run_time.timestamp())))
     lists = click_log_lists(spark, tables_dir, start, end)
     records = lists.select(
         F.col("item_id").alias("gno"),
         join_list("neighbors").alias("recommend_gno_list"),
-        stamp_time(F.lit(run_time).cast("timestamp")).alias("time"),
+        stamp_time(moment).alias("time"),
     )
     out = records.select(
         "gno", "recommend_gno_list", "time",
@@ -132,7 +135,7 @@ def item_views_and_sales(spark: SparkSession, tables_dir: str, start=LOG_START,
     views = click_views(spark, tables_dir, start, end).groupBy("item_id").agg(F.count(F.lit(1)).alias("views"))
     sales = transactions(spark, tables_dir, start, end).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("sale_lines"),
-        F.coalesce(F.sum(integer_text("quantity")), F.lit(0)).alias("sold_quantity"),
+        F.coalesce(F.sum(integer_text("quantity")), F.lit(0)).try_cast("long").alias("sold_quantity"),
     )
     return views.join(sales, "item_id", "full_outer").select(
         "item_id",

@@ -25,10 +25,10 @@ from coview.operators.pairs import (
     view_counts,
 )
 from coview.operators.ranking import top_k
-from coview.operators.skew import DEFAULT_HOT_ROWS, hot_keys, lay_out
+from coview.operators.skew import PAIR_ROWS, hot_keys, lay_out
 from coview.plans.defaults import LOG_END, LOG_START, NEIGHBORS_K
-from coview.session import cut_lineage, load_table
-from coview.sources.interactions import interactions_from_columns
+from coview.session import cut_lineage, load_table, log_metrics
+from coview.sources.interactions import interactions_from_columns, read_parquet_interactions
 
 PAIR_COLUMNS = ["item_id", "neighbor_id", "overlap", "norm", "neighbor_norm", "score"]
 
@@ -54,7 +54,7 @@ def session_views(spark: SparkSession, tables_dir: str, *, observation: Observat
     return clean_views(raw, observation=observation)
 
 
-def counts_with(views: DataFrame, extra: str = "norm", *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def counts_with(views: DataFrame, extra: str = "norm", *, hot_rows: int = PAIR_ROWS) -> DataFrame:
     """Per-(item, session) counts with the item's ``norm`` (squared total) or
     ``sq`` (sum of squared counts), laid out by session bucket and
     checkpointed for the self-join; returned with the hot-session table.
@@ -63,7 +63,7 @@ def counts_with(views: DataFrame, extra: str = "norm", *, hot_rows: int = DEFAUL
     and deals each hot session's rows into several buckets.
     """
     counts = cut_lineage(view_counts(views))
-    hot = hot_keys(counts, "session_id", hot_rows=hot_rows)
+    hot = hot_keys(counts, "session_id", hot_rows=hot_rows, pairs=True)
     if extra == "norm":
         per_item = item_totals(counts).select("item_id", "norm")
     else:
@@ -72,7 +72,7 @@ def counts_with(views: DataFrame, extra: str = "norm", *, hot_rows: int = DEFAUL
     return cut_lineage(lay_out(rows, "session_id", hot, spread_by=["item_id"])), hot
 
 
-def related_pairs(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def related_pairs(views: DataFrame, *, hot_rows: int = PAIR_ROWS) -> DataFrame:
     """Every ordered pair sharing a session with overlap, both norms and score."""
     rows, hot = counts_with(views, "norm", hot_rows=hot_rows)
     pairs = session_self_join(
@@ -111,10 +111,38 @@ def preview(ranked: DataFrame, rows: int = 20) -> DataFrame:
 # ------------------------------------------------------------------- jobs
 
 
-def related_items(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS_K) -> DataFrame:
-    """Ten most related items per item from the exported session views."""
-    dropped = Observation("session_views_dropped")
-    return rank_related(related_pairs(session_views(spark, tables_dir, observation=dropped)), k)
+def related_lists(views: DataFrame, dropped: Observation, *, k: int = NEIGHBORS_K, show: bool = False) -> DataFrame:
+    """Rank the related items of ``views``, whose dropped rows ``dropped`` counts.
+
+    The counts are logged once the views have been read, and with ``show`` the
+    first twenty ranked rows are printed.
+    """
+    pairs = related_pairs(views)
+    log_metrics(dropped, "dropped views")
+    ranked = cut_lineage(rank_related(pairs, k))
+    if show:
+        preview(ranked).show(truncate=False)
+    return ranked
+
+
+def related_items(
+    spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS_K, dropped: Observation | None = None, show: bool = True
+) -> DataFrame:
+    """Ten most related items per item from the exported session views.
+
+    Pass an ``Observation`` as ``dropped`` to read how many views had no ids.
+    """
+    dropped = dropped or Observation("session_views_dropped")
+    return related_lists(session_views(spark, tables_dir, observation=dropped), dropped, k=k, show=show)
+
+
+def related_items_from_export(
+    spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS_K, dropped: Observation | None = None, show: bool = True
+) -> DataFrame:
+    """Related items of any Parquet export at ``tables_dir``: column 0 is the session, column 1 the item."""
+    dropped = dropped or Observation("exported_views_dropped")
+    views = clean_views(read_parquet_interactions(spark, tables_dir), observation=dropped)
+    return related_lists(views, dropped, k=k, show=show)
 
 
 def related_items_exact_k(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS_K) -> DataFrame:

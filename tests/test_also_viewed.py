@@ -155,7 +155,7 @@ def test_same_lists_after_reshuffling_input(spark):
 def test_lists_from_day_folders_match_table(spark, sf001, scratch):
     import os
 
-    from coview.plans.also_viewed import click_dir_lists, click_log_lists
+    from coview.plans.also_viewed import also_viewed_from_day_folders, click_log_lists
 
     base = f"{scratch}/logs"
     for r in spark.read.parquet(f"{sf001}/view_log.parquet").collect():
@@ -163,7 +163,7 @@ def test_lists_from_day_folders_match_table(spark, sf001, scratch):
         os.makedirs(folder, exist_ok=True)
         with open(f"{folder}/{r.file_name}", "a") as fh:
             fh.write(r.line + "\n")
-    got = {r.item_id: list(r.neighbors) for r in click_dir_lists(spark, base).collect()}
+    got = {r.item_id: list(r.neighbors) for r in also_viewed_from_day_folders(spark, base).collect()}
     want = {r.item_id: list(r.neighbors) for r in click_log_lists(spark, sf001).collect()}
     assert got == want and got
 

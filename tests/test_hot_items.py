@@ -154,7 +154,7 @@ def test_hot_items_from_daily_files_match_tables(spark, sf001, scratch):
             os.makedirs(os.path.dirname(path), exist_ok=True)
             with open(path, "w") as fh:
                 fh.write("\n".join(line for _, line in sorted(lines)) + "\n")
-    from_files = _lists(H.hot_items_from_files(spark, base))
+    from_files = _lists(H.hot_items_from_daily_files(spark, base))
     from_tables = _lists(H.hot_lists_as_of(spark, sf001))
     assert from_files == from_tables and from_files
 

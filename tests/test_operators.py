@@ -70,3 +70,39 @@ def test_sparse_matmul_matches_dense(spark):
     dense = da @ db
     want = {(i, k): dense[i, k] for i in range(6) for k in range(4) if dense[i, k] != 0}
     assert got == want
+
+
+def test_session_of_twenty_thousand_items_is_split(spark):
+    from pyspark.sql import functions as F
+
+    from coview.operators.pairs import session_self_join
+    from coview.operators.skew import hot_keys
+
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("item_id"), F.lit("s").alias("session_id"))
+    small = spark.range(50).select(F.col("id").cast("string").alias("item_id"), F.lit("t").alias("session_id"))
+    hot = hot_keys(rows.unionByName(small), "session_id", hot_rows=4_500, pairs=True).collect()
+    assert [(r.session_id, r._salts) for r in hot] == [("s", 20)]
+    few = rows.limit(40).unionByName(small)
+    pairs = session_self_join(few, few, hot_rows=10)
+    assert pairs.count() == pairs.distinct().count() == 40 * 39 + 50 * 49
+
+
+def test_lookup_join_splits_hot_keys(spark):
+    from coview.operators.skew import lookup_join
+
+    left = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), (None, 2), ("c", 3)], "k string, v long")
+    right = spark.createDataFrame([("a", 10, 50), ("b", 20, 1), ("d", 30, 0)], "k string, w long, n long")
+    want = sorted(map(str, left.join(right.drop("n"), "k", "left").collect()))
+    for args in ({"hot_rows": 5}, {"hot_rows": 5, "size": "n"}, {"hot_rows": 500}):
+        table = right if "size" in args else right.drop("n")
+        assert sorted(map(str, lookup_join(left, table, "k", how="left", **args).collect())) == want
+
+
+def test_unsettled_walk_scores_raise(spark):
+    import pytest
+
+    from coview.operators.graph import walk_scores
+
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "c")], "src string, dst string")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        walk_scores(edges, max_rounds=10)

@@ -12,10 +12,14 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def ranked_pairs(spark, tables_dir):
+    return related_items.rank_related(related_items.related_pairs(related_items.session_views(spark, tables_dir)))
+
+
 # The computing plans (the published jobs return their checkpointed result).
 JOBS = {
     "also_viewed": also_viewed.click_log_lists,
-    "related_items": related_items.related_items,
+    "related_items": ranked_pairs,
     "hot_items": hot_items.hot_lists_as_of,
     "true_cosine_neighbors": related_items.true_cosine_neighbors,
 }
