@@ -5,16 +5,18 @@ similarity of at least 75 %; linked documents form components.
 
 Classic banding needs a fresh group of MinHash values for each of its tables.
 Here two small collections of band keys are computed per document, and every
-pair of keys, one from each collection, is the key of a table: 36 + 36 bands of
-four values (288 values) give 1,296 tables of eight values. A pair at the
-threshold shares no table with a probability of about 2e-6.
+pair of keys, one from each collection, is the key of a table: 43 bands of five
+values and 14 bands of two (243 values) give 602 tables of seven values. A pair
+at the threshold shares no table with a probability of about 2e-5.
 
 How the work is kept small:
 
 * Documents with equal shingle sets are collapsed first, with partial
   aggregation, so large groups of copies cost one row.
-* The second key is only combined with first keys that several documents share.
-* Documents that meet in a table are gathered into families. Within a family,
+* Documents that meet in a table are gathered into families, first by a few
+  tables, which bring most of a large group together, then by all.
+* The second key is only combined with first keys that several families share.
+* Within a family,
   whole shingle sets are compared, most similar sketches first, and only
   documents that are not connected yet. A large family is dealt into blocks and
   each pair of blocks is one group, so that no task holds a whole family; only a
@@ -37,20 +39,32 @@ from coview.operators.skew import lookup_join
 from coview.session import load_table
 
 PERCENT = 75
-BANDS = 36
-BAND_VALUES = 4
+# Number of bands and MinHash values per band of the two collections.
+FIRST_BANDS, FIRST_VALUES = 43, 5
+SECOND_BANDS, SECOND_VALUES = 14, 2
+# Bands of both collections used in the successive steps.
+STEPS = [(6, 6), (FIRST_BANDS, SECOND_BANDS)]
 # Documents of a family that one task compares with each other or another block.
 BLOCK = 1000
 # Sketch values: a pair at the threshold falls below this share of equal values
 # with a probability under 1e-6, so pairs below it are not compared in full.
-SKETCH_VALUES = 2 * BANDS * BAND_VALUES
+SKETCH_VALUES = FIRST_BANDS * FIRST_VALUES + SECOND_BANDS * SECOND_VALUES
 LEAST_EQUAL = PERCENT / 100 - 5 * (PERCENT / 100 * (1 - PERCENT / 100) / SKETCH_VALUES) ** 0.5
 
-_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], dtype=np.uint64)
 _CHUNK = 128
 _SIGNATURE = ["n_shingles", "digest", "first", "second"]
 
 
+def _band_keys(values: np.ndarray, bands: int) -> np.ndarray:
+    """One 64-bit key per band from the MinHash values of each row."""
+    parts = values.astype(np.uint64).reshape(len(values), bands, -1)
+    keys = np.zeros(parts.shape[:2], dtype=np.uint64)
+    for k in range(parts.shape[2]):
+        keys = (keys ^ parts[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(32)
+    return keys.view(np.int64)
+
+
 def _signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     hasher = MinHasher(SKETCH_VALUES)
     for texts in batches:
@@ -60,38 +74,44 @@ def _signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             full = [s for s in sets if len(s)]
             first, second = iter(()), iter(())
             if full:
-                bands = hasher(full).astype(np.uint64).reshape(len(full), 2 * BANDS, BAND_VALUES)
-                keys = (bands * _FACTORS[:BAND_VALUES]).sum(axis=2, dtype=np.uint64)
-                keys = (keys ^ (keys >> np.uint64(32))).view(np.int64)
-                first, second = iter(keys[:, :BANDS]), iter(keys[:, BANDS:])
+                values, split = hasher(full), FIRST_BANDS * FIRST_VALUES
+                first = iter(_band_keys(values[:, :split], FIRST_BANDS))
+                second = iter(_band_keys(values[:, split:], SECOND_BANDS))
             rows = [(len(s), fingerprint(s), next(first), next(second)) if len(s) else (0, None, None, None) for s in sets]
             parts.append(pd.DataFrame(rows, columns=_SIGNATURE))
         yield pd.concat(parts, ignore_index=True)
 
 
-def _families(distinct: DataFrame) -> DataFrame:
-    """``(doc_id, family)`` of the documents that share a table with another one."""
-    first = distinct.select("doc_id", F.posexplode("first").alias("i", "a"))
-    shared = first.groupBy("i", "a").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    met = first.join(shared, ["i", "a"]).groupBy("doc_id").agg(F.collect_list(F.struct("i", "a")).alias("met"))
+def _merged(distinct: DataFrame, families: DataFrame, first_bands: int, second_bands: int) -> DataFrame:
+    """``families (doc_id, family)`` after joining those that meet in a table."""
+    named = lambda keys, n: F.transform(F.slice(keys, 1, n), lambda key, i: F.xxhash64(i, key))
+    first = distinct.select("doc_id", named("first", first_bands).alias("keys")).join(families, "doc_id")
+    first = first.select("doc_id", "family", F.explode("keys").alias("key"))
+    ends = [F.min("family").alias("head"), F.max("family").alias("last"), F.count(F.lit(1)).alias("n")]
+    mixed = saved(first.groupBy("key").agg(*ends).where("head != last").select("key", "n"), "shared-bands")
+    met = lookup_join(first, mixed, "key", size="n").groupBy("doc_id", "family").agg(F.collect_list("key").alias("keys"))
+    second = distinct.select("doc_id", named("second", second_bands).alias("others"))
     tables = (
-        distinct.select("doc_id", "second")
-        .join(met, "doc_id")
-        .select("doc_id", "second", F.explode("met").alias("m"))
-        .select("doc_id", "m", F.posexplode("second").alias("j", "b"))
-        .select("doc_id", F.xxhash64("m.i", "m.a", "j", "b").alias("table"))
+        second.join(met, "doc_id")
+        .select("family", "others", F.explode("keys").alias("key"))
+        .select("family", "key", F.explode("others").alias("other"))
+        .select("family", F.xxhash64("key", "other").alias("table"))
     )
     tables = saved(tables, "band-tables")
-    heads = tables.groupBy("table").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    edges = (
-        lookup_join(tables, heads.select("table", "head"), "table")
-        .where(F.col("doc_id") != F.col("head"))
-        .select("doc_id", "head")
-        .distinct()
-    )
-    return connected_components(saved(edges, "band-edges"), "doc_id", "head").select(
-        F.col("vertex").alias("doc_id"), F.col("component").alias("family")
-    )
+    heads = saved(tables.groupBy("table").agg(*ends).where("head != last").drop("last"), "band-heads")
+    edges = lookup_join(tables, heads, "table", size="n").where("family != head").select("family", "head").distinct()
+    joined = connected_components(saved(edges, "band-edges"), "family", "head").withColumnRenamed("vertex", "family")
+    reached = lookup_join(families, joined, "family", how="left")
+    return reached.select("doc_id", F.coalesce("component", "family").alias("family"))
+
+
+def _families(distinct: DataFrame) -> DataFrame:
+    """``(doc_id, family)`` of the documents in families of more than one."""
+    families = distinct.select("doc_id", F.col("doc_id").alias("family")).distinct()
+    for bands in STEPS:
+        families = saved(_merged(distinct, families, *bands), "families")
+    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return lookup_join(families, sizes.withColumn("members", F.col("n")), "family", size="n")
 
 
 def link_within(ids: list, texts: list, blocks: list) -> list[tuple]:
@@ -144,14 +164,13 @@ def _confirmed(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _links(documents: DataFrame, families: DataFrame) -> DataFrame:
-    """Confirmed links ``(a, b)`` that connect each component within the families."""
-    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = lookup_join(families, sizes, "family").withColumn(
+    """Confirmed links ``(a, b)`` that connect each component within ``families (doc_id, family, members)``."""
+    members = families.withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")).withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     )
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (
-        documents.join(members, "doc_id")
+        documents.join(members.hint("merge"), "doc_id")
         .select("doc_id", "text", "family", "block", others.alias("other"))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
