@@ -125,7 +125,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     sample = rows.orderBy(F.xxhash64("page_id")).select("url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"))
     records = [record_bytes(0, r["url"], bytes(r["payload"]), "0" * 40, None) for r in sample.limit(SAMPLE_PAGES).collect()]
     size = rows.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-    files = 1 + size // FILE_BYTES
+    # With fewer parts than a join has by default, Spark would move the payloads twice.
+    files = max(1 + size // FILE_BYTES, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     laid = rows.repartition(files, "page_id").join(_revisits(rows).repartition(files, "page_id"), "page_id", "left")
     refers_to = F.col("revisits")[F.sha2("payload", 256)]
     # Numbers travel as text: nulls would turn a batch of them into floats.
