@@ -38,110 +38,131 @@ TEMPERATURE = 1.0
 _GAP = "▁"
 # The marks for gaps stand at the beginning of a word; no piece reaches past it.
 _WORDS = re.compile(f"{_GAP}*[^{_GAP}]+|{_GAP}+")
-# Nodes kept at a time, and the length up to which the ends of words are shared.
-_MOST_NODES = 1_000_000
-_LONGEST_END = 24
+# Texts whose words are prepared together.
+CHUNK = 500
 
 SAMPLE = "array<struct<sample:int,ids:binary,log_probability:double,perturbed:double,inclusion:double>>"
 
 
-class Lattice:
-    """Words compiled to nodes, one per position, with the pieces that can follow.
+# Marks a character without a piece, which is spelled in bytes.
+_SPELLED = 1 << 31
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_HINT = np.uint64(44)
 
-    A node's options carry the probability that a segmentation of the rest of
-    the word begins with them.
-    """
+
+def _hashes(names: list[str]) -> np.ndarray:
+    """64-bit polynomial hashes of strings over their code points."""
+    found = np.zeros(len(names), dtype=np.uint64)
+    for k, name in enumerate(names):
+        value, power = 0, 1
+        for char in name:
+            power = power * int(_BASE) & 0xFFFFFFFFFFFFFFFF
+            value = value + (ord(char) + 1) * power & 0xFFFFFFFFFFFFFFFF
+        found[k] = value
+    return found
+
+
+class Lattice:
+    """Vocabulary of a SentencePiece model, and the lattices of words under it."""
 
     def __init__(self, model_path: str) -> None:
         self.model = SentencePieceProcessor(model_file=model_path)
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.bytes = np.array([self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype="<u4")
         special = {i for i in range(len(names)) if self.model.is_control(i) or self.model.is_unknown(i)}
-        special.update(self.bytes)
+        special.update(self.bytes.tolist())
         rest = [i for i in range(len(names)) if i not in special]
         ranked = sorted(rest, key=lambda i: (self.model.get_score(i) < -1e8, -self.model.get_score(i)))
-        scale = math.log(len(ranked)) + 1
         # Frequencies fall with the rank, as word frequencies do.
-        self.pieces = {names[i]: (i, -math.log((rank + 3) * scale) / TEMPERATURE) for rank, i in enumerate(ranked)}
-        self.longest = max(map(len, self.pieces))
-        self.begun = {name[:k] for name in self.pieces for k in range(1, len(name) + 1)}
-        self.clear()
-
-    def clear(self) -> None:
-        self.words: dict[str, int] = {}
-        self.ends: dict[str, tuple[int, float]] = {}
-        self.nodes = 0
-        self.new: tuple[list, ...] = ([], [], [], [], [])
-        empty = np.empty(0, dtype=np.int64)
-        # First option by node; cumulated share, share, piece and next node by option.
-        self.table = (np.zeros(1, dtype=np.int64), np.empty(0), np.empty(0), empty.astype("<u4"), empty)
-
-    def _node(self, options: list[tuple[float, int, int]]) -> int:
-        """Add a node for options ``(share, piece, next node)``."""
-        count, cumulated, shares, pieces, following = self.new
-        total = 0.0
-        for share, piece, node in options:
-            total += share
-            cumulated.append(total)
-            shares.append(share)
-            pieces.append(piece)
-            following.append(node)
-        cumulated[-1] = 1.0
-        count.append(len(options))
-        self.nodes += 1
-        return self.nodes - 1
-
-    def _compile(self, word: str) -> int:
-        """The node of a whole word; words that end alike share the nodes of that end."""
-        size, pieces, begun, ends = len(word), self.pieces, self.begun, self.ends
-        rest, nodes = [0.0] * (size + 1), [-1] * (size + 1)
-        for i in range(size - 1, -1, -1):
-            end = word[i:] if size - i <= _LONGEST_END else None
-            if end in ends:
-                nodes[i], rest[i] = ends[end]
-                continue
-            found = []
-            for j in range(i + 1, min(size, i + self.longest) + 1):
-                part = word[i:j]
-                if part not in begun:
-                    break
-                if part in pieces:
-                    piece, log = pieces[part]
-                    found.append((log + rest[j], piece, nodes[j]))
-            if found:
-                # The likeliest come first, so that few have to be looked at when sampling.
-                found.sort(reverse=True)
-                best = found[0][0]
-                weights = [math.exp(f[0] - best) for f in found]
-                total = sum(weights)
-                rest[i] = best + math.log(total)
-                nodes[i] = self._node([(w / total, f[1], f[2]) for w, f in zip(weights, found)])
-            else:  # a character without a piece is spelled in bytes
-                node = nodes[i + 1]
-                for byte in reversed(word[i].encode("utf-8", "replace")):
-                    node = self._node([(1.0, self.bytes[byte], node)])
-                rest[i], nodes[i] = rest[i + 1], node
-            if end is not None:
-                ends[end] = nodes[i], rest[i]
-        return nodes[0]
-
-    def start_nodes(self, text: str | None) -> np.ndarray:
-        """The first node of each word of the text."""
-        words = _WORDS.findall(self.model.normalize(text or ""))
-        for word in words:
-            if word not in self.words:
-                self.words[word] = self._compile(word)
-        return np.array([self.words[word] for word in words], dtype=np.int64)
-
-    def arrays(self) -> tuple:
-        """The nodes and options as arrays; see :meth:`clear`."""
-        if self.new[0]:
-            first, *options = self.table
-            counts, *added = self.new
-            first = np.concatenate([first, first[-1] + np.cumsum(counts)])
-            self.table = (first, *[np.concatenate([old, np.array(new, dtype=old.dtype)]) for old, new in zip(options, added)])
-            self.new = ([], [], [], [], [])
-        return self.table
+        logs = -np.log((np.arange(len(ranked)) + 3) * (math.log(len(ranked)) + 1)) / TEMPERATURE
+        hashes = _hashes([names[i] for i in ranked])
+        order = np.argsort(hashes)
+        self.hashes, self.ids, self.logs = hashes[order], np.array(ranked, dtype="<u4")[order], logs[order]
+        self.longest = max(len(names[i]) for i in ranked)
+        # Whether a piece may begin with, or be, a string of that hash: most others are ruled out.
+        begun = _hashes(list({names[i][:k] for i in ranked for k in range(1, len(names[i]) + 1)}))
+        self.begun, self.whole = np.zeros(1 << 20, dtype=bool), np.zeros(1 << 20, dtype=bool)
+        self.begun[begun >> _HINT], self.whole[hashes >> _HINT] = True, True
+
+    def _edges(self, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All pieces that fit: ``(place, length, id, log-probability)``, by place, the longest first."""
+        found = []
+        places, value, power = np.arange(len(chars)), np.zeros(len(chars), dtype=np.uint64), 1
+        for size in range(1, self.longest + 1):
+            fits = left[places] >= size
+            places, value = places[fits], value[fits]
+            power = power * int(_BASE) & 0xFFFFFFFFFFFFFFFF
+            value = value + (chars[places + size - 1] + np.uint64(1)) * np.uint64(power)
+            begun = self.begun[value >> _HINT]
+            places, value = places[begun], value[begun]
+            if not len(places):
+                break
+            likely = np.flatnonzero(self.whole[value >> _HINT])
+            at = np.minimum(np.searchsorted(self.hashes, value[likely]), len(self.hashes) - 1)
+            whole = self.hashes[at] == value[likely]
+            at, begins = at[whole], places[likely[whole]]
+            found.append((begins, np.full(len(at), size), self.ids[at], self.logs[at]))
+        alone = np.ones(len(chars), dtype=bool)
+        for places, *_ in found:
+            alone[places] = False
+        alone = np.flatnonzero(alone)
+        spelled = (chars[alone] | np.uint64(_SPELLED)).astype("<u4")
+        found.append((alone, np.ones(len(alone), dtype=np.int64), spelled, np.zeros(len(alone))))
+        places, sizes, ids, logs = (np.concatenate(column) for column in zip(*found[::-1], strict=True))
+        order = np.argsort(places, kind="stable")
+        return places[order], sizes[order], ids[order], logs[order]
+
+    def prepare(self, texts: list[str | None]) -> tuple[list[np.ndarray], tuple]:
+        """Start nodes of every text's words, and the table of all nodes.
+
+        A node is a place in a word, and its options are the pieces that can
+        follow, each with the probability that a segmentation of the rest of the
+        word begins with it. The table holds the first option by node, and by
+        option the cumulated share, the share, the piece and the next node, -1 at
+        the end of a word.
+        """
+        split = [_WORDS.findall(self.model.normalize(text or "")) for text in texts]
+        words = list(dict.fromkeys(word for found in split for word in found))
+        sizes = np.array([len(word) for word in words], dtype=np.int64)
+        begin = np.cumsum(sizes) - sizes
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+        left = np.repeat(begin + sizes, sizes) - np.arange(len(chars))
+        places, lengths, ids, logs = self._edges(chars, left)
+        first = np.searchsorted(places, np.arange(len(chars) + 1))
+
+        # Total weight of the ways from each place to the end of its word, from the ends backwards.
+        rest, share = np.zeros(len(chars) + 1), np.empty(len(places))
+        ends = lengths == left[places]
+        order = np.argsort(left, kind="stable")
+        bounds = np.flatnonzero(np.diff(left[order], prepend=0, append=np.iinfo(np.int64).max))
+        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+            nodes = order[low:high]
+            counts = first[nodes + 1] - first[nodes]
+            starts = np.cumsum(counts) - counts
+            options = np.arange(counts.sum()) + np.repeat(first[nodes] - starts, counts)
+            weight = logs[options] + np.where(ends[options], 0, rest[places[options] + lengths[options]])
+            best = np.maximum.reduceat(weight, starts)
+            weight = np.exp(weight - np.repeat(best, counts))
+            total = np.add.reduceat(weight, starts)
+            rest[nodes] = best + np.log(total)
+            share[options] = weight / np.repeat(total, counts)
+        cumulated = np.cumsum(share)
+        cumulated -= np.repeat(np.concatenate([[0], cumulated])[first[:-1]], np.diff(first))
+        if len(share):
+            cumulated[first[1:] - 1] = 1
+        nodes = dict(zip(words, begin.tolist(), strict=True))
+        starts = [np.array([nodes[word] for word in found], dtype=np.int64) for found in split]
+        return starts, (first, cumulated, share, ids, np.where(ends, -1, places + lengths))
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """Piece ids with characters that have no piece replaced by those of their bytes."""
+        if not (ids >= _SPELLED).any():
+            return ids
+        parts = [
+            self.bytes[list(chr(i - _SPELLED).encode("utf-8", "replace"))] if i >= _SPELLED else np.array([i], dtype="<u4")
+            for i in ids.tolist()
+        ]
+        return np.concatenate(parts)
 
 
 @dataclass
@@ -242,14 +263,11 @@ def sampler(tokenizer_dir: str, count: int = SAMPLES):
         lattice = Lattice(path)
         for texts, seeds in batches:
             results: list[list[tuple]] = []
-            for k in range(0, len(texts), 2000):
-                if lattice.nodes > _MOST_NODES:
-                    lattice.clear()
-                starts = [lattice.start_nodes(text) for text in texts.iloc[k : k + 2000]]
-                table = lattice.arrays()
-                for start, seed in zip(starts, seeds.iloc[k : k + 2000], strict=True):
+            for k in range(0, len(texts), CHUNK):
+                starts, table = lattice.prepare(texts.iloc[k : k + CHUNK].tolist())
+                for start, seed in zip(starts, seeds.iloc[k : k + CHUNK], strict=True):
                     ways = sample_ways(table, start, count, int(seed))
-                    results.append([(i, ids.tobytes(), *scores) for i, (ids, *scores) in enumerate(ways)])
+                    results.append([(i, lattice.spell(ids).tobytes(), *scores) for i, (ids, *scores) in enumerate(ways)])
             yield pd.Series(results, dtype=object)
 
     return F.pandas_udf(sample, SAMPLE)

@@ -10,9 +10,9 @@ from coview.llm import segment_sampling as ss
 FOLDER = os.environ["TOKENIZER_DIR"]
 
 
-def all_ways(lattice, starts):
+def all_ways(table, starts):
     """Every segmentation with its probability."""
-    first, _, share, piece, following = lattice.arrays()
+    first, _, share, piece, following = table
     ways = {(): 1.0}
     for start in starts:
         open_ways, done = [(start, (), 1.0)], {}
@@ -29,12 +29,12 @@ def all_ways(lattice, starts):
 
 def test_samples_follow_the_lattice_without_replacement():
     lattice = ss.Lattice(os.path.join(FOLDER, ss.MODEL))
-    starts = lattice.start_nodes("an the")
-    ways = all_ways(lattice, starts)
+    (starts,), table = lattice.prepare(["an the"])
+    ways = all_ways(table, starts)
     assert sum(ways.values()) == pytest.approx(1) and len(ways) > 10
     trials, first, second, weights = 6000, Counter(), Counter(), Counter()
     for seed in range(trials):
-        found = ss.sample_ways(lattice.arrays(), starts, 3, seed)
+        found = ss.sample_ways(table, starts, 3, seed)
         ids = [tuple(f[0].tolist()) for f in found]
         assert len(set(ids)) == 3
         assert [f[2] for f in found] == sorted((f[2] for f in found), reverse=True)
@@ -53,9 +53,9 @@ def test_samples_follow_the_lattice_without_replacement():
 
 def test_all_segmentations_of_a_short_text_are_found():
     lattice = ss.Lattice(os.path.join(FOLDER, ss.MODEL))
-    starts = lattice.start_nodes("ab")
-    ways = all_ways(lattice, starts)
-    found = ss.sample_ways(lattice.arrays(), starts, 1000, 1)
+    (starts,), table = lattice.prepare(["ab"])
+    ways = all_ways(table, starts)
+    found = ss.sample_ways(table, starts, 1000, 1)
     assert {tuple(f[0].tolist()) for f in found} == set(ways) and len(found) == len(ways)
     assert {f[3] for f in found} == {1.0}
 
