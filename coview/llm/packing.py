@@ -19,6 +19,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -37,9 +38,9 @@ SENTENCE_CUT = 24
 INNER_CUT = 160
 # Tokens laid out at once, and characters of text per shard.
 BLOCK_TOKENS = 1 << 18
-SHARD_CHARS = 16 << 20
+SHARD_CHARS = 64 << 20
 MOST_SHARDS = 100_000
-MOST_CACHED_WORDS = 400_000
+MOST_CACHED_WORDS = 900_000
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
@@ -51,39 +52,28 @@ class WordEncoder:
     """Token ids of whole texts by a tokenizer that never joins words.
 
     White space always separates tokens of such a tokenizer, so a text's ids
-    are the ids of its words in a row. Words are looked up in a bounded cache,
-    and the new words of a batch are encoded in one call.
+    are the ids of its words in a row. Each word is encoded once and then looked
+    up in a bounded cache.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.cache: dict[bytes, bytes] = {}
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.mark_id, mark = min((i, t.content) for i, t in special.items())
-        self.mark, self.special = mark.encode(), [t.content.encode() for t in special.values()]
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if b"<" not in w]
-        ids = self._encode(self.mark.join(plain).decode("utf-8", "replace"))
-        ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
-        start = 0
-        for word, end in zip(plain, ends.tolist(), strict=True):
-            self.cache[word] = ids[start:end].tobytes()
-            start = end + 1
-        for word in words:
-            if b"<" in word:
-                self.cache[word] = self._encode(word.decode("utf-8", "replace")).tobytes()
+
+    def _words(self, text: str | None) -> list[bytes]:
+        raw = (text or "").encode("utf-8", "replace")
+        # The tokenizer lower-cases all but its special tokens.
+        return raw.split() if b"<|" in raw else raw.lower().split()
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
+        split = [self._words(text) for text in texts]
         if len(self.cache) > MOST_CACHED_WORDS:
             self.cache.clear()
-        new = set().union(*split).difference(self.cache)
-        if new:
-            self._learn(sorted(new))
+        new = list(set().union(*split).difference(self.cache))
+        found = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
+        for word, encoding in zip(new, found, strict=True):
+            ids = encoding.ids
+            self.cache[word] = pack(f"<{len(ids)}I", *ids)
         return [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), dtype="<u4") for words in split]
 
     def sentence_ends(self) -> np.ndarray:
@@ -178,7 +168,7 @@ class _Shard:
 
 
 def _packer(tokenizer_path: str):
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(tokenizer_path)
         shard = _Shard(TaskContext.get().partitionId(), encoder.sentence_ends())
         end = np.array([END_ID], dtype="<u4")
@@ -192,7 +182,7 @@ def _packer(tokenizer_path: str):
                         yield shard.flush(last=False)
         yield shard.flush(last=True)
 
-    return pack
+    return lay_out
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
