@@ -39,9 +39,11 @@ _GAP = "▁"
 # The marks for gaps stand at the beginning of a word; no piece reaches past it.
 _WORDS = re.compile(f"{_GAP}*[^{_GAP}]+|{_GAP}+")
 # Texts whose words are prepared together.
-CHUNK = 500
+CHUNK = 250
 
-SAMPLE = "array<struct<sample:int,ids:binary,log_probability:double,perturbed:double,inclusion:double>>"
+SAMPLES_SCHEMA = (
+    "doc_id string, sample int, ids binary, log_probability double, perturbed double, inclusion double"
+)
 
 
 # Marks a character without a piece, which is spelled in bytes.
@@ -255,22 +257,20 @@ def sample_ways(table: tuple, starts: np.ndarray, count: int, seed: int) -> list
     return found
 
 
-def sampler(tokenizer_dir: str, count: int = SAMPLES):
-    """A function of a text and a seed column that returns :data:`SAMPLE`."""
-    path = os.path.join(tokenizer_dir, MODEL)
-
-    def sample(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+def _sampler(path: str, count: int):
+    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = Lattice(path)
-        for texts, seeds in batches:
-            results: list[list[tuple]] = []
-            for k in range(0, len(texts), CHUNK):
-                starts, table = lattice.prepare(texts.iloc[k : k + CHUNK].tolist())
-                for start, seed in zip(starts, seeds.iloc[k : k + CHUNK], strict=True):
+        for batch in batches:
+            for k in range(0, len(batch), CHUNK):
+                part = batch.iloc[k : k + CHUNK]
+                starts, table = lattice.prepare(part["text"].tolist())
+                rows = []
+                for doc_id, seed, start in zip(part["doc_id"], part["seed"], starts, strict=True):
                     ways = sample_ways(table, start, count, int(seed))
-                    results.append([(i, lattice.spell(ids).tobytes(), *scores) for i, (ids, *scores) in enumerate(ways)])
-            yield pd.Series(results, dtype=object)
+                    rows += [(doc_id, i, lattice.spell(ids).tobytes(), *scores) for i, (ids, *scores) in enumerate(ways)]
+                yield pd.DataFrame(rows, columns=[c.split()[0] for c in SAMPLES_SCHEMA.split(", ")])
 
-    return F.pandas_udf(sample, SAMPLE)
+    return sample
 
 
 def sample_segmentations(docs: DataFrame, count: int = SAMPLES, tokenizer_dir: str | None = None) -> DataFrame:
@@ -281,9 +281,11 @@ def sample_segmentations(docs: DataFrame, count: int = SAMPLES, tokenizer_dir: s
     so rows with equal ids and texts get equal samples. ``tokenizer_dir`` must
     exist on every worker and defaults to the environment variable TOKENIZER_DIR.
     """
-    sample = sampler(tokenizer_dir or os.environ["TOKENIZER_DIR"], count)
-    drawn = docs.select("doc_id", sample("text", F.xxhash64("doc_id")).alias("samples"))
-    return drawn.select("doc_id", F.inline("samples"))
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL)
+    # Ids travel as text: nulls would turn a batch of them into floats.
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("doc_id").alias("seed"), "text")
+    drawn = rows.mapInPandas(_sampler(path, count), SAMPLES_SCHEMA)
+    return drawn.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def decoded(ids: str, tokenizer_dir: str) -> Column:
