@@ -19,20 +19,18 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
-from struct import pack
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from coview.llm.word_tokens import TOKENIZER, WordEncoder
 from coview.session import load_table
 
 WINDOW = 2048
 END_ID = 1
-TOKENIZER = "word_bpe_49k.json"
 # Price of a cut, in padding tokens.
 SENTENCE_CUT = 24
 INNER_CUT = 160
@@ -40,7 +38,6 @@ INNER_CUT = 160
 BLOCK_TOKENS = 1 << 18
 SHARD_CHARS = 64 << 20
 MOST_SHARDS = 100_000
-MOST_CACHED_WORDS = 900_000
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
@@ -48,40 +45,6 @@ PIECES = (
 )
 
 
-class WordEncoder:
-    """Token ids of whole texts by a tokenizer that never joins words.
-
-    White space always separates tokens of such a tokenizer, so a text's ids
-    are the ids of its words in a row. Each word is encoded once and then looked
-    up in a bounded cache.
-    """
-
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.cache: dict[bytes, bytes] = {}
-
-    def _words(self, text: str | None) -> list[bytes]:
-        raw = (text or "").encode("utf-8", "replace")
-        # The tokenizer lower-cases all but its special tokens.
-        return raw.split() if b"<|" in raw else raw.lower().split()
-
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [self._words(text) for text in texts]
-        if len(self.cache) > MOST_CACHED_WORDS:
-            self.cache.clear()
-        new = list(set().union(*split).difference(self.cache))
-        found = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
-        for word, encoding in zip(new, found, strict=True):
-            ids = encoding.ids
-            self.cache[word] = pack(f"<{len(ids)}I", *ids)
-        return [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), dtype="<u4") for words in split]
-
-    def sentence_ends(self) -> np.ndarray:
-        """Ids of the tokens that close a sentence."""
-        found = [self.tokenizer.encode(f"a{mark}", add_special_tokens=False).ids[-1] for mark in ".!?"]
-        return np.unique(found)
-
-
 def choose_cuts(ends: np.ndarray, prices: np.ndarray, total: int, window: int = WINDOW) -> list[int]:
     """Ends of the windows that cover ``total`` tokens at the least cost.
 
@@ -174,12 +137,10 @@ def _packer(tokenizer_path: str):
         end = np.array([END_ID], dtype="<u4")
         for batch in batches:
             ids = [i and int(i) for i in batch["doc_id"]]
-            for first in range(0, len(ids), 256):
-                encoded = encoder(batch["text"].iloc[first : first + 256].tolist())
-                for doc_id, tokens in zip(ids[first : first + 256], encoded, strict=True):
-                    shard.add(doc_id, np.concatenate([tokens, end]))
-                    if shard.size >= BLOCK_TOKENS:
-                        yield shard.flush(last=False)
+            for doc_id, text in zip(ids, batch["text"], strict=True):
+                shard.add(doc_id, np.concatenate([encoder(text), end]))
+                if shard.size >= BLOCK_TOKENS:
+                    yield shard.flush(last=False)
         yield shard.flush(last=True)
 
     return lay_out
