@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coview.operators.skew import PAIR_ROWS, hot_keys, join_laid_out, salted_join
+from coview.operators.skew import PAIR_ROWS, grid_join, hot_keys, join_laid_out
 
 # Saturation point of the also-viewed denominator: the largest 32-bit integer.
 INT_MAX = 2147483647.0
@@ -51,7 +51,7 @@ def session_self_join(
 
     When ``left`` carries the bucket columns of :func:`lay_out` (and
     ``right`` either carries them too or ``hot`` is given), the join uses
-    that layout; otherwise hot sessions are found and salted here.
+    that layout; otherwise hot sessions are found and cut into a grid here.
     """
     bucket = ("_salt", "_salts")
     plain = ("item_id", "session_id") + bucket
@@ -67,7 +67,7 @@ def session_self_join(
         joined = join_laid_out(la, rb, "session_id", hot=hot)
     else:
         hot = hot_keys(la, "session_id", hot_rows=hot_rows, pairs=True) if hot is None else hot
-        joined = salted_join(la, rb, "session_id", spread_by=["item_id"], hot=hot)
+        joined = grid_join(la, rb, "session_id", left_by=["item_id"], right_by=["neighbor_id"], hot=hot)
     if not keep_self:
         joined = joined.where(F.col("item_id") != F.col("neighbor_id"))
     return joined
@@ -122,7 +122,7 @@ def sparse_matmul(
     lj = left.select("i", "j", "v")
     rj = right.select("j", "k", "w")
     hot = hot_keys(lj, "j", hot_rows=hot_rows, pairs=True)
-    joined = salted_join(lj, rj, "j", spread_by=["i"], hot=hot)
+    joined = grid_join(lj, rj, "j", left_by=["i"], right_by=["k"], hot=hot)
     return joined.groupBy("i", "k").agg(F.sum(F.col("v") * F.col("w")).alias("value"))
 
 

@@ -27,7 +27,7 @@ DEFAULT_HOT_ROWS = 200_000
 DEFAULT_MAX_HOT_KEYS = 10_000
 DEFAULT_MAX_SALTS = 512
 # In a self-join a key's pairs grow with the square of its rows: beyond this many
-# rows (20 million pairs) a key is split, into as many buckets as keep it there.
+# rows (20 million pairs) a key is cut into a grid whose cells stay below it.
 PAIR_ROWS = 4_500
 MAX_PAIR_KEYS = 200_000
 
@@ -47,33 +47,62 @@ def hot_keys(
 ) -> DataFrame:
     """``(key, _salts)`` for the keys of ``left`` that need splitting.
 
-    At most ``max_hot_keys`` rows, whatever the input size. The largest keys
-    above ``hot_rows`` are fetched with a bounded top-k; only if more than
-    ``max_hot_keys`` keys qualify is the threshold raised to
-    ``total / max_hot_keys``, which at most ``max_hot_keys`` keys can exceed.
-    The rows come back to the driver as a small local table, so several joins
-    can broadcast it without recomputing the key counts.
+    At most ``max_hot_keys`` rows, whatever the input size: if more keys than that
+    hold over ``hot_rows`` rows, the threshold is raised to ``total / max_hot_keys``,
+    which at most ``max_hot_keys`` keys can exceed. How many there are is known
+    before any are fetched. They come back to the driver as a small local table,
+    so several joins can broadcast it without recomputing the key counts.
 
-    With ``pairs`` the buckets are those of a self-join, where each of them pairs
-    its rows with all rows of the key: their number grows with the square of the
-    rows and has no upper limit.
+    With ``pairs``, ``_salts`` is the number of parts that :func:`grid_join` cuts
+    each side of the key into, without an upper limit.
     """
     if pairs:
         max_hot_keys = max(max_hot_keys, MAX_PAIR_KEYS)
     keys = _keys(key)
+    schema = StructType([*[left.schema[k] for k in keys], StructField("_salts", IntegerType())])
     sizes = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
     threshold = int(hot_rows)
-    top = sizes.where(F.col("_m") > threshold).orderBy(F.desc("_m")).limit(max_hot_keys + 1).collect()
-    if len(top) > max_hot_keys:
-        total = sizes.agg(F.sum("_m")).first()[0] or 0
-        threshold = max(threshold, math.ceil(total / max_hot_keys))
-        top = [r for r in top if r["_m"] > threshold]
-    salts = lambda m: math.ceil((m / hot_rows) ** 2) if pairs else min(math.ceil(m / threshold), max_salts)
-    rows = [(*[r[k] for k in keys], salts(r["_m"])) for r in top]
-    schema = StructType([*[sizes.schema[k] for k in keys], StructField("_salts", IntegerType())])
+    found = sizes.agg(F.count_if(F.col("_m") > threshold).alias("hot"), F.sum("_m").alias("total")).first()
+    if not found["hot"]:
+        return left.sparkSession.createDataFrame([], schema)
+    if found["hot"] > max_hot_keys:
+        threshold = max(threshold, math.ceil(found["total"] / max_hot_keys))
+    salts = lambda m: math.ceil(m / hot_rows) if pairs else min(math.ceil(m / threshold), max_salts)
+    rows = [(*[r[k] for k in keys], salts(r["_m"])) for r in sizes.where(F.col("_m") > threshold).collect()]
     return left.sparkSession.createDataFrame(rows, schema)
 
 
+def grid_join(
+    left: DataFrame, right: DataFrame, key: str | list[str], *, left_by: list[str], right_by: list[str], hot: DataFrame
+) -> DataFrame:
+    """Inner join whose hot keys pair many rows on both sides.
+
+    Both sides of a key in ``hot`` (see :func:`hot_keys` with ``pairs``) are cut
+    into its number of parts, by hashes of ``left_by`` and ``right_by``. Every
+    left part meets every right part in a cell of its own, so each row is copied
+    once for each part of the other side, and the cells keep their size however
+    many rows the key has. All other keys take a plain join.
+    """
+    keys = _keys(key)
+    if hot.isEmpty():
+        return left.join(right, keys)
+    hot = F.broadcast(hot)
+    cold = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys)
+    part = lambda by: F.pmod(F.xxhash64(*by), F.col("_salts")).cast("int")
+    row = left.join(hot, keys).withColumn("_salt", part(left_by))
+    column = right.join(hot, keys).withColumn("_salt", part(right_by))
+    return cold.unionByName(_cells(row, column, keys))
+
+
+def _cells(row: DataFrame, column: DataFrame, keys: list[str]) -> DataFrame:
+    """Join two sides that are dealt into ``_salt`` parts of ``_salts``, every part with every other."""
+    each = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    column = column.withColumnRenamed("_salt", "_column").withColumn("_salt", each).drop("_salts")
+    # An older layout by key and part would bring a whole row of cells to one task.
+    row = row.withColumn("_column", each).drop("_salts").repartition(*keys, "_salt", "_column")
+    return row.join(column, [*keys, "_salt", "_column"]).drop("_salt", "_column")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -157,12 +186,12 @@ def join_laid_out(
     """Join a table laid out by :func:`lay_out` with another on ``key``.
 
     If ``right`` is laid out the same way (a self-join), cold keys join
-    bucket to bucket with no shuffle and only the right rows of hot keys are
-    copied to every bucket. Otherwise ``hot`` must be the table the layout
-    was built from; right rows are copied once per bucket of their key.
-    When ``hot`` is given and empty, the join is a plain bucket-to-bucket
-    join. ``how`` may be ``left_semi`` for a right side that is not laid out,
-    to keep the left rows whose key occurs on the right.
+    bucket to bucket with no shuffle, and hot keys as in :func:`grid_join`.
+    Otherwise ``hot`` must be the table the layout was built from; right rows
+    are copied once per bucket of their key. When ``hot`` is given and empty,
+    the join is a plain bucket-to-bucket join. ``how`` may be ``left_semi`` for a
+    right side that is not laid out, to keep the left rows whose key occurs on
+    the right.
     Returns the join's rows exactly once each, without the bucket columns.
     """
     no_hot = hot is not None and hot.isEmpty()
@@ -172,10 +201,8 @@ def join_laid_out(
         cold = left.where(F.col("_salts") == 1).join(
             right.where(F.col("_salts") == 1).drop("_salts"), [key, "_salt"]
         )
-        warm = left.where(F.col("_salts") > 1).join(
-            _copy_per_bucket(right.where(F.col("_salts") > 1)).drop("_salts"), [key, "_salt"]
-        )
-        return cold.unionByName(warm).drop("_salt", "_salts")
+        warm = _cells(left.where(F.col("_salts") > 1), right.where(F.col("_salts") > 1), [key])
+        return cold.drop("_salt", "_salts").unionByName(warm)
     if no_hot:
         return left.join(right.withColumn("_salt", F.lit(0)), [key, "_salt"], how).drop("_salt", "_salts")
     salts = right.join(F.broadcast(hot), key, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))

@@ -17,8 +17,8 @@ from coview.plans.hot_items import categorised_sales, feed_window, hot_rows
 from coview.plans.related_items import (
     clean_views,
     rank_related_exact,
+    reaching_pairs,
     related_items_from_export,
-    related_pairs,
     session_views,
 )
 from coview.session import cut_lineage, load_table
@@ -96,7 +96,7 @@ def session_recommendations(spark: SparkSession, tables_dir: str, *, k: int = NE
     come first, then the better place in those lists.
     """
     views = session_views(spark, tables_dir)
-    lists = cut_lineage(rank_related_exact(related_pairs(views))).select("item_id", "neighbor_id", "position")
+    lists = cut_lineage(rank_related_exact(reaching_pairs(views))).select("item_id", "neighbor_id", "position")
     viewed = cut_lineage(view_counts(views)).select("session_id", "item_id")
     votes = (
         salted_join(viewed, lists, "item_id", spread_by=["session_id"])

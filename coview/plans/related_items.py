@@ -9,7 +9,8 @@ The plan counts views per (item, session), attaches each item's norm to its
 count rows, pairs the rows of each session (hot sessions split over several
 tasks) and sums the overlap per pair with map-side partial aggregation, so
 the pair table is shuffled once. Norms travel with the rows and are never
-joined onto the (much larger) pair table.
+joined onto the (much larger) pair table. Lists of the best neighbors need not
+pair everything that a very long session holds, see :func:`reaching_pairs`.
 """
 
 from __future__ import annotations
@@ -25,11 +26,13 @@ from coview.operators.pairs import (
     view_counts,
 )
 from coview.operators.ranking import top_k
-from coview.operators.skew import PAIR_ROWS, hot_keys, lay_out
+from coview.operators.skew import PAIR_ROWS, grid_join, hot_keys, lay_out, lookup_join, salted_join
 from coview.plans.defaults import LOG_END, LOG_START, NEIGHBORS_K
 from coview.session import cut_lineage, load_table, log_metrics
 from coview.sources.interactions import interactions_from_columns, read_parquet_interactions
 
+# Sessions of more items than this pair only what can still reach a list.
+WIDE_SESSION = 1_000
 PAIR_COLUMNS = ["item_id", "neighbor_id", "overlap", "norm", "neighbor_norm", "score"]
 
 
@@ -54,15 +57,14 @@ def session_views(spark: SparkSession, tables_dir: str, *, observation: Observat
     return clean_views(raw, observation=observation)
 
 
-def counts_with(views: DataFrame, extra: str = "norm", *, hot_rows: int = PAIR_ROWS) -> DataFrame:
-    """Per-(item, session) counts with the item's ``norm`` (squared total) or
+def counts_with(counts: DataFrame, extra: str = "norm", *, hot_rows: int = PAIR_ROWS) -> DataFrame:
+    """Materialised per-(item, session) ``counts`` with the item's ``norm`` (squared total) or
     ``sq`` (sum of squared counts), laid out by session bucket and
     checkpointed for the self-join; returned with the hot-session table.
 
     The layout keeps cold sessions whole (their self-join needs no shuffle)
     and deals each hot session's rows into several buckets.
     """
-    counts = cut_lineage(view_counts(views))
     hot = hot_keys(counts, "session_id", hot_rows=hot_rows, pairs=True)
     if extra == "norm":
         per_item = item_totals(counts).select("item_id", "norm")
@@ -74,14 +76,21 @@ def counts_with(views: DataFrame, extra: str = "norm", *, hot_rows: int = PAIR_R
 
 def related_pairs(views: DataFrame, *, hot_rows: int = PAIR_ROWS) -> DataFrame:
     """Every ordered pair sharing a session with overlap, both norms and score."""
-    rows, hot = counts_with(views, "norm", hot_rows=hot_rows)
+    return _all_pairs(cut_lineage(view_counts(views)), hot_rows)
+
+
+def _all_pairs(counts: DataFrame, hot_rows: int) -> DataFrame:
+    rows, hot = counts_with(counts, "norm", hot_rows=hot_rows)
     pairs = session_self_join(
         rows.select("item_id", "session_id", "_salt", "_salts", "n", "norm"),
         rows.select("item_id", "session_id", "_salt", "_salts", "norm"),
         hot=hot,
     )
-    agg = pairs.groupBy("item_id", "neighbor_id", "a_norm", "b_norm").agg(F.sum("a_n").alias("overlap"))
-    return agg.select(
+    return _scored(_sums(pairs))
+
+
+def _scored(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "item_id",
         "neighbor_id",
         "overlap",
@@ -91,6 +100,70 @@ def related_pairs(views: DataFrame, *, hot_rows: int = PAIR_ROWS) -> DataFrame:
     )
 
 
+def reaching_pairs(views: DataFrame, k: int = NEIGHBORS_K, *, wide: int = WIDE_SESSION, hot_rows: int = PAIR_ROWS) -> DataFrame:
+    """The rows of :func:`related_pairs` that can have rank ``k`` or better, without pairing all items of wide sessions.
+
+    Sessions of up to ``wide`` items pair as usual, at most ``wide`` rows an item.
+    In wider ones, an item first meets the least viewed items only. With the small
+    sessions these give a score that ``k`` of its neighbors reach at least. From
+    there on, an item with w views in wide sessions needs:
+
+    * of the items it meets in wide sessions only, those whose norm is small
+      enough for an overlap of w to reach that score;
+    * of those it also meets in small sessions, the ones whose known overlap plus
+      w reaches it.
+
+    All of these get their full overlap. Other pairs may be left out or have too
+    small an overlap; they would not rank in either case.
+    """
+    counts = cut_lineage(view_counts(views))
+    sizes = counts.groupBy("session_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > max(wide, k))
+    if sizes.isEmpty():
+        return _all_pairs(counts, hot_rows)
+    sizes = cut_lineage(sizes.withColumn("wide", F.lit(True)))
+    rows = counts.join(item_totals(counts).select("item_id", "norm"), "item_id")
+    rows = cut_lineage(lookup_join(rows, sizes, "session_id", how="left", size="size"))
+    small, large = (rows.where(which).drop("wide") for which in ("wide is null", "wide"))
+    known = cut_lineage(_sums(session_self_join(small, small, hot=sizes.where("false").select("session_id"))))
+
+    least_viewed = top_k(large, ["session_id"], [F.asc("norm"), F.asc("item_id")], k + 1, rank_col="place", exact=True)
+    few = least_viewed.select("session_id", F.col("item_id").alias("neighbor_id"), F.col("norm").alias("b_norm"))
+    left = large.select("session_id", "item_id", F.col("n").alias("a_n"), F.col("norm").alias("a_norm"))
+    first = _sums(salted_join(left, few, "session_id", spread_by=["item_id"]).where("item_id != neighbor_id"))
+    apart = large.groupBy("item_id").agg(F.sum("n").alias("apart"))
+    seen = known.join(apart.select("item_id"), "item_id", "left_semi").unionByName(first)
+    scores = _scored(seen.groupBy("item_id", "neighbor_id", "a_norm", "b_norm").agg(F.sum("overlap").alias("overlap")))
+    reached = top_k(scores, ["item_id"], [F.desc("score"), F.asc("neighbor_id")], k, rank_col="place", exact=True)
+    # A little below the score, so that rounding loses no tie.
+    least = (F.col("score") * (1 - 1e-9)).alias("least")
+    goals = reached.where(F.col("place") == k).select("item_id", "norm", least).join(apart, "item_id")
+    goals = cut_lineage(goals.withColumn("most_norm", F.col("apart") / F.col("least") - F.col("norm")).drop("norm"))
+
+    # Items meet by size classes of their norms, so that a rarely viewed one passes over the popular ones.
+    size_class = lambda norm: F.floor(F.log2(F.greatest(norm, F.lit(1))) / 2).cast("int")
+    classes = F.explode(F.sequence(F.lit(0), size_class(F.col("most_norm"))))
+    searching = left.join(goals, "item_id").withColumn("class", classes).drop("least", "apart")
+    met = large.select(
+        "session_id", F.col("item_id").alias("neighbor_id"), F.col("norm").alias("b_norm"), size_class(F.col("norm")).alias("class")
+    )
+    key = ["session_id", "class"]
+    hot = hot_keys(searching, key, hot_rows=hot_rows, pairs=True)
+    close = grid_join(searching, met, key, left_by=["item_id"], right_by=["neighbor_id"], hot=hot)
+    close = _sums(close.where("item_id != neighbor_id and b_norm <= most_norm"))
+
+    open_pairs = known.join(goals, "item_id").where(
+        "b_norm > most_norm and overlap + apart >= least * (a_norm + b_norm)"
+    ).select("item_id", "neighbor_id", "b_norm")
+    again = salted_join(left, open_pairs, "item_id", spread_by=["session_id"])
+    again = _sums(again.join(met.select("session_id", "neighbor_id"), ["session_id", "neighbor_id"], "left_semi"))
+    sums = known.unionByName(close).unionByName(again)
+    return _scored(sums.groupBy("item_id", "neighbor_id", "a_norm", "b_norm").agg(F.sum("overlap").alias("overlap")))
+
+
+def _sums(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item_id", "neighbor_id", "a_norm", "b_norm").agg(F.sum("a_n").alias("overlap"))
+
+
 def rank_related(pairs: DataFrame, k: int = NEIGHBORS_K) -> DataFrame:
     """Keep each item's pairs of rank <= k by score, ties included."""
     return top_k(pairs, ["item_id"], [F.desc("score")], k).select(*PAIR_COLUMNS, F.col("rank").cast("int"))
@@ -117,7 +190,7 @@ def related_lists(views: DataFrame, dropped: Observation, *, k: int = NEIGHBORS_
     The counts are logged once the views have been read, and with ``show`` the
     first twenty ranked rows are printed.
     """
-    pairs = related_pairs(views)
+    pairs = reaching_pairs(views, k)
     log_metrics(dropped, "dropped views")
     ranked = cut_lineage(rank_related(pairs, k))
     if show:
@@ -147,7 +220,7 @@ def related_items_from_export(
 
 def related_items_exact_k(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS_K) -> DataFrame:
     """Related items cut to exactly ten neighbors per item."""
-    return rank_related_exact(related_pairs(session_views(spark, tables_dir)), k)
+    return rank_related_exact(reaching_pairs(session_views(spark, tables_dir), k), k)
 
 
 def related_pair_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +245,7 @@ def item_cooccurrence_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def true_cosine_neighbors(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS_K) -> DataFrame:
     """Ten nearest items per item by cosine of their session view-count vectors."""
-    laid, hot = counts_with(session_views(spark, tables_dir), "sq")
+    laid, hot = counts_with(cut_lineage(view_counts(session_views(spark, tables_dir))), "sq")
     rows = laid.select("item_id", "session_id", "_salt", "_salts", "n", "sq")
     pairs = session_self_join(rows, rows, hot=hot)
     dots = pairs.groupBy("item_id", "neighbor_id", "a_sq", "b_sq").agg(
@@ -198,4 +271,4 @@ def related_items_from_click_log(
     from coview.plans.clicks import click_views
 
     views = click_views(spark, tables_dir, start, end).where(F.col("session_id") != "")
-    return rank_related(related_pairs(views.select("session_id", "item_id")), k)
+    return rank_related(reaching_pairs(views.select("session_id", "item_id"), k), k)

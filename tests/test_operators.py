@@ -81,12 +81,29 @@ def test_session_of_twenty_thousand_items_is_split(spark):
     rows = spark.range(20_000).select(F.col("id").cast("string").alias("item_id"), F.lit("s").alias("session_id"))
     small = spark.range(50).select(F.col("id").cast("string").alias("item_id"), F.lit("t").alias("session_id"))
     hot = hot_keys(rows.unionByName(small), "session_id", hot_rows=4_500, pairs=True).collect()
-    assert [(r.session_id, r._salts) for r in hot] == [("s", 20)]
+    assert [(r.session_id, r._salts) for r in hot] == [("s", 5)]
     few = rows.limit(40).unionByName(small)
     pairs = session_self_join(few, few, hot_rows=10)
     assert pairs.count() == pairs.distinct().count() == 40 * 39 + 50 * 49
 
 
+def test_grid_copies_rows_once_for_each_part(spark):
+    from coview.operators.skew import PAIR_ROWS, _cells, grid_join
+
+    rows = spark.range(45_000).select(F.lit("s").alias("k"), F.col("id").alias("a"))
+    hot = hot_keys(rows, "k", hot_rows=PAIR_ROWS, pairs=True)
+    assert [r._salts for r in hot.collect()] == [10]
+    part = (F.col("a") % 10).cast("int")
+    dealt = rows.withColumn("_salt", part).withColumn("_salts", F.lit(10))
+    cells = _cells(dealt, dealt.where("a < 10").withColumnRenamed("a", "b"), ["k"])
+    assert cells.count() == cells.distinct().count() == 450_000
+    few = rows.where("a < 60").unionByName(spark.createDataFrame([("t", 1), ("t", 2), (None, 3)], "k string, a long"))
+    other = few.withColumnRenamed("a", "b")
+    small = hot_keys(few, "k", hot_rows=7, pairs=True)
+    joined = grid_join(few, other, "k", left_by=["a"], right_by=["b"], hot=small)
+    assert joined.count() == 60 * 60 + 4 and joined.exceptAll(few.join(other, "k")).count() == 0
+
+
 def test_lookup_join_splits_hot_keys(spark):
     from coview.operators.skew import lookup_join
 

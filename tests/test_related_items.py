@@ -60,6 +60,18 @@ def test_brute_force(spark, seed):
     assert _spark_rows(spark, views, hot_rows=5) == _brute(views)
 
 
+@pytest.mark.parametrize("wide", [2, 4, 12])
+def test_pruned_pairs_rank_alike(spark, wide):
+    """Long sessions, some items in nearly all of them, many ties, and items that meet in short sessions too."""
+    rnd = random.Random(wide)
+    views = [(f"s{rnd.randint(0, 40)}", f"i{int(60 * rnd.random() ** 3)}") for _ in range(500)]
+    views += [("crawler", f"i{j}") for j in range(90)] + [("robot", f"i{j}") for j in range(40, 130)] + [("robot", "i50")] * 3
+    df = spark.createDataFrame(views, "session_id string, item_id string")
+    for k in (1, 3):
+        got = R.rank_related(R.reaching_pairs(df, k, wide=max(wide, k), hot_rows=5), k).collect()
+        assert {(r.item_id, r.neighbor_id): (r.overlap, r.norm, r.neighbor_norm, r.score, r.rank) for r in got} == _brute(views, k)
+
+
 def test_ties_keep_all_neighbors(spark):
     views = [("s", f"i{j:02d}") for j in range(12)]
     got = _spark_rows(spark, views)
