@@ -30,6 +30,8 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FAN = 3
 # Levels built by one task at a time, from up to FAN ** LEVELS digests.
 LEVELS = 6
+# A descent is written after this many levels, so that no plan has more joins; the last levels hold most rows and are not.
+CUT = 3
 _NODES = "tree long, place long, height int, size long, digest binary, children array<binary>"
 
 
@@ -126,6 +128,8 @@ def descend(trees: Trees, paths: DataFrame, wanted: DataFrame | None = None) ->
             prefix = F.floor(F.col("place") / FAN ** (height - 1)).alias("place")
             here = here.join(wanted.select("tree", prefix).distinct(), ["tree", "place"], "left_semi").select(*columns)
         here = here.unionByName(starts.where(F.col("height") == height - 1).select(*columns))
+        if height > CUT and height % CUT == 1:
+            here = saved(here, "manifest-descent")
     return here
 
 
