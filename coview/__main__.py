@@ -6,23 +6,39 @@
 or, on a cluster, ``spark-submit --py-files coview.zip -m coview ...`` style
 launchers that run this module. The job's result is written as Parquet to
 ``--out`` when given (a new folder; existing output is never overwritten),
-otherwise its row count is printed.
+otherwise its row count is printed. Dropped lines and days without a file are
+reported on standard error; ``--skip-missing`` lets a job go on without such days.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from pyspark.sql import SparkSession
 
-from coview.plans import also_viewed, clicks, discovery, hot_items, journeys, publish, related_items, reports
-from coview.session import configure
+from coview.plans import (
+    also_viewed,
+    clicks,
+    discovery,
+    evaluation,
+    hot_items,
+    journeys,
+    page_lists,
+    publish,
+    related_items,
+    reports,
+)
+from coview.session import LOG, configure
 from coview.streaming import clicks as stream_clicks
 from coview.streaming import feeds as stream_feeds
 
-MODULES = [clicks, also_viewed, related_items, hot_items, publish, reports, journeys, discovery, stream_clicks, stream_feeds]
+MODULES = [
+    clicks, also_viewed, related_items, hot_items, publish, reports, journeys, evaluation, page_lists, discovery,
+    stream_clicks, stream_feeds,
+]
 
 
 def jobs() -> dict:
@@ -51,14 +67,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", dest="as_of")
     parser.add_argument("--store", dest="store_path")
     parser.add_argument("--out")
+    parser.add_argument("--skip-missing", action="store_true", default=None)
     args = parser.parse_args(argv)
 
     fn = available[args.job]
+    if not LOG.handlers:
+        LOG.addHandler(logging.StreamHandler())
+    LOG.setLevel(logging.INFO)
     accepted = inspect.signature(fn).parameters
     kwargs = {
         key: value
         for key, value in (("start", args.start), ("end", args.end), ("as_of", args.as_of),
-                           ("store_path", args.store_path))
+                           ("store_path", args.store_path), ("skip_missing", args.skip_missing))
         if value is not None and key in accepted
     }
     spark = configure(SparkSession.builder.appName(f"coview-{args.job}").getOrCreate())

@@ -209,6 +209,12 @@ def parse_order_record_lines(
     )
 
 
+def classify_feed_lines(lines: DataFrame, header: str | None, feed: str, *, observation: Observation | None = None) -> DataFrame:
+    """The lines of ``transactions`` or ``orders``, split into fields, with a reason for those to drop."""
+    classify = {"transactions": classify_transaction_lines, "orders": classify_order_record_lines}[feed]
+    return _observe(classify(lines, header), observation, "reject_reason")
+
+
 def quarantine_feed_lines(classified: DataFrame, feed: str, *, day_col: str = "file_day") -> DataFrame:
     """Rejected, non-header lines of a classified feed with their reason."""
     return classified.where(

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from coview.functions import all_digits, integer_text, split_fields
 from coview.operators.parsing import (
+    HEADER,
     ORDER_RECORD_MIN_FIELDS,
     TRANSACTION_MIN_FIELDS,
+    classify_feed_lines,
     classify_order_record_lines,
     classify_transaction_lines,
     feed_header,
@@ -31,7 +33,6 @@ from coview.operators.parsing import (
     quarantine_feed_lines,
 )
 from coview.operators.ranking import gather_list, top_k
-from coview.plans.clicks import write_by_day
 from coview.plans.defaults import AS_OF, HOT_K, LOG_END, LOG_START, ORDER_RECORD_DAYS, TRANSACTION_DAYS
 from coview.session import LOG, configure, cut_lineage, load_table, log_metrics, new_run_dir
 from coview.sources.daily_table import read_days, write_days
@@ -147,11 +148,15 @@ def categorised_sales(
     skipped: list = []
     tx = transactions(spark, tables_dir, ts, te, observation=dropped[0], report=skipped)
     rec = order_records(spark, tables_dir, rs, re_, observation=dropped[1], report=skipped)
+    _log_gaps(skipped, report)
+    return tx.join(rec.select("order_id", "category"), "order_id", how)
+
+
+def _log_gaps(skipped: list, report: list | None) -> None:
     if skipped:
-        LOG.info("skipped days without a file: %s", ", ".join(f"{f} {d.isoformat()}" for f, d in skipped))
+        LOG.info("skipped days without a file: %s", ", ".join(f"{feed} {day.isoformat()}" for feed, day in skipped))
     if report is not None:
         report.extend(skipped)
-    return tx.join(rec.select("order_id", "category"), "order_id", how)
 
 
 TRANSACTION_FILE = "PP_SOLD_TRANS"
@@ -177,8 +182,10 @@ def categorised_sales_from_files(
     """
     ts, te = sales_window(as_of)
     rs, re_ = record_window(as_of)
-    tx_lines = read_day_files(spark, base, transaction_name, ts, te, skip_missing=True, report=report)
-    rec_lines = read_day_files(spark, base, record_name, rs, re_, skip_missing=True, report=report)
+    skipped: list = []
+    tx_lines = read_day_files(spark, base, transaction_name, ts, te, skip_missing=True, report=skipped)
+    rec_lines = read_day_files(spark, base, record_name, rs, re_, skip_missing=True, report=skipped)
+    _log_gaps(skipped, report)
     dropped = dropped or feed_observations()
     header = first_line_of_range(spark, base, transaction_name, ts, te)
     tx = parse_transaction_lines(tx_lines, header, observation=dropped[0])
@@ -401,11 +408,31 @@ TRANSACTIONS_SCHEMA = "item_id string, order_id string, quantity string, trans_t
 ORDER_RECORDS_SCHEMA = "order_id string, class_code string, category string, file_day date"
 
 
-def _set_aside(spark: SparkSession, tables_dir: str, feed: str, start, end, path: str) -> None:
-    """Write the malformed lines of a feed's day range, with their day and the reason."""
-    lines = window_lines(feed_lines(spark, tables_dir, feed), start, end)
-    bad = quarantine_feed_lines(_classified(spark, tables_dir, feed, lines), feed)
-    bad.write.mode("errorifexists").parquet(path)
+def _ingest(spark: SparkSession, tables_dir: str, feed: str, start, end, path: str, observation: Observation) -> list:
+    """Write the rows and the malformed lines of a feed's day range by one read; returns the days without a file.
+
+    The folder is partitioned by ``kind`` (``rows`` or ``rejected``), then by day.
+    """
+    lines, header, gaps = feed_window(spark, tables_dir, feed, start, end)
+    lines = classify_feed_lines(lines.select("file_day", "line"), header, feed, observation=observation)
+    reason = F.col("reject_reason")
+    parts = lines.where(reason.isNull() | (reason != HEADER)).withColumns(
+        {"kind": F.when(reason.isNull(), "rows").otherwise("rejected"), "line": F.when(reason.isNotNull(), F.col("line"))}
+    )
+    parts.sortWithinPartitions("kind", "file_day").write.mode("errorifexists").partitionBy("kind", "file_day").parquet(path)
+    log_metrics(observation, f"{feed} lines by reject reason")
+    return gaps
+
+
+def ingested(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that an ingest job stored at ``path``."""
+    return spark.read.schema(f"{schema}, kind string").parquet(path).where("kind = 'rows'").drop("kind")
+
+
+def rejected_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_day, line, reject_reason)``: the malformed lines that an ingest job set aside at ``path``."""
+    stored = spark.read.schema("line string, reject_reason string, file_day date, kind string").parquet(path)
+    return stored.where("kind = 'rejected'").select("file_day", "line", "reject_reason")
 
 
 def transactions_ingest(
@@ -415,23 +442,18 @@ def transactions_ingest(
     end=LOG_END,
     *,
     out_path: str | None = None,
-    quarantine_path: str | None = None,
     observation: Observation | None = None,
 ) -> DataFrame:
     """Typed transaction lines of a day range, stored by file day.
 
-    Header copies and short lines are counted on ``observation`` while the
-    rows are written, and logged. Short lines are written with their day to
-    ``quarantine_path``, by default beside ``out_path``. Returns the stored table read back with an
-    explicit schema.
+    Each file is read once. Header copies and short lines are counted on
+    ``observation`` while the rows are written, and logged; short lines are stored
+    with their day too, see :func:`rejected_lines`. Returns the stored rows.
     """
     out_path = out_path or new_run_dir(spark, "transactions")
     dropped = observation or Observation("transaction_lines_dropped")
-    rows = transactions(spark, tables_dir, start, end, observation=dropped)
-    write_by_day(rows, out_path, "file_day")
-    log_metrics(dropped, "transaction lines by reject reason")
-    _set_aside(spark, tables_dir, "transactions", start, end, quarantine_path or f"{out_path}.quarantine")
-    return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(out_path).select(
+    _ingest(spark, tables_dir, "transactions", start, end, out_path, dropped)
+    return ingested(spark, out_path, TRANSACTIONS_SCHEMA).select(
         "file_day", "item_id", "order_id", "quantity", "trans_time"
     )
 
@@ -443,7 +465,6 @@ def order_records_ingest(
     end=LOG_END,
     *,
     out_path: str | None = None,
-    quarantine_path: str | None = None,
     report: list | None = None,
     observation: Observation | None = None,
 ) -> DataFrame:
@@ -451,21 +472,14 @@ def order_records_ingest(
 
     Days of the range without a file contribute nothing; they are logged and
     appended to ``report`` as ``("orders", day)``. Dropped lines are counted
-    by reason on ``observation`` and logged; short lines and class codes are
-    written with their day to ``quarantine_path``, by default beside ``out_path``.
+    by reason on ``observation`` and logged; lines with too few fields or a short
+    class code are stored with their day, see :func:`rejected_lines`.
     """
     out_path = out_path or new_run_dir(spark, "order_records")
-    gaps: list = []
     dropped = observation or Observation("order_lines_dropped")
-    rows = order_records(spark, tables_dir, start, end, observation=dropped, report=gaps)
-    if gaps:
-        LOG.info("order records: no file for %s", ", ".join(d.isoformat() for _, d in gaps))
-    if report is not None:
-        report.extend(gaps)
-    write_by_day(rows, out_path, "file_day")
-    log_metrics(dropped, "order-record lines by reject reason")
-    _set_aside(spark, tables_dir, "orders", start, end, quarantine_path or f"{out_path}.quarantine")
-    return spark.read.schema(ORDER_RECORDS_SCHEMA).parquet(out_path).select(
+    gaps = _ingest(spark, tables_dir, "orders", start, end, out_path, dropped)
+    _log_gaps([("orders", d) for d in gaps], report)
+    return ingested(spark, out_path, ORDER_RECORDS_SCHEMA).select(
         "file_day", "order_id", "class_code", "category"
     )
 
@@ -503,10 +517,7 @@ def conflicting_order_records(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _classified(spark: SparkSession, tables_dir: str, feed: str, lines: DataFrame | None = None) -> DataFrame:
     lines = feed_lines(spark, tables_dir, feed) if lines is None else lines
-    header = feed_header(lines)
-    if feed == "transactions":
-        return classify_transaction_lines(lines, header)
-    return classify_order_record_lines(lines, header)
+    return classify_feed_lines(lines, feed_header(lines), feed)
 
 
 def quarantined_feed_lines(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coview.session import LOG
+
 DAY_KEY_FORMAT = "%Y%m%d"
 
 
@@ -80,6 +82,13 @@ def missing_days(
     return [d for d in days if d not in have]
 
 
+def _report(source: str, gaps: list[dt.date], report: list | None) -> None:
+    if gaps:
+        LOG.info("%s: skipped days without lines: %s", source, ", ".join(d.isoformat() for d in gaps))
+    if report is not None:
+        report.extend((source, d) for d in gaps)
+
+
 def select_days(
     spark: SparkSession,
     table: DataFrame,
@@ -99,8 +108,7 @@ def select_days(
     gaps = missing_days(spark, table, day_col, start, end)
     if gaps and not skip_missing:
         raise MissingDaysError(source, gaps)
-    if report is not None:
-        report.extend((source, d) for d in gaps)
+    _report(source, gaps, report)
     return table.where(in_range(day_col, start, end))
 
 
@@ -146,8 +154,7 @@ def read_day_dirs(
     gaps = [d for d, p in paths.items() if not found[p]]
     if gaps and not skip_missing:
         raise MissingDaysError(base, gaps)
-    if report is not None:
-        report.extend((base, d) for d in gaps)
+    _report(base, gaps, report)
     keep = [p for d, p in paths.items() if found[p]]
     return _scan_text(spark, keep, r"/([0-9]{8})/[^/]*$", day_col)
 

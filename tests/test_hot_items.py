@@ -167,3 +167,19 @@ def test_rank_options_combine_with_exact_k(spark, sales_dir):
     with pytest.raises(ValueError):
         H.rank_hot_rows(spark.createDataFrame([], "category string, item_id string, quantity string"),
                         rank_by="price")
+
+
+def test_ingest_reads_once_and_keeps_rejects(spark, odd, scratch):
+    from pyspark.sql import Observation
+
+    counts = Observation("lines_read")
+    rows = H.transactions_ingest(spark, odd, out_path=f"{scratch}/sales", observation=counts)
+    bad = H.rejected_lines(spark, f"{scratch}/sales")
+    days = H.window_lines(H.feed_lines(spark, odd, "transactions"), "2024-04-01", "2024-04-30")
+    assert counts.get["lines"] == days.count()
+    assert rows.count() == counts.get["kept"] > 0
+    assert bad.count() == counts.get["short"] > 0
+    assert {(r.file_day, r.line) for r in bad.collect()} <= {(r.file_day, r.line) for r in days.collect()}
+    records = H.order_records_ingest(spark, odd, out_path=f"{scratch}/records")
+    assert records.count() > 0
+    assert {r.reject_reason for r in H.rejected_lines(spark, f"{scratch}/records").collect()} <= {"short", "short_class"}
