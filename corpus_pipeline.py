@@ -7,6 +7,8 @@ packed token sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,21 @@ from coview.llm.quality_attention import good_documents
 from coview.session import load_table
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` has no verdict against it; rows without an id stay."""
-    dropped = verdicts.where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+def _one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``find`` keeps; it returns a verdict for each ``doc_id``.
+
+    Rows that share an id or have none are told apart by a number that is written
+    with them, in the order of their ids, those without one last.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.join(find(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    order = F.col("doc_id").asc_nulls_last()
+    rows = docs.repartitionByRange(order).sortWithinPartitions(order).select(
+        F.monotonically_increasing_id().alias("doc_id"), "text", F.struct(*docs.columns).alias("row")
+    )
+    rows = saved(rows, "numbered-documents")
+    dropped = find(rows.select("doc_id", "text")).where("not kept").select("doc_id")
+    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,12 +45,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one of the documents with equal texts."""
-    return _kept(docs, exact_duplicates(docs))
+    return _one_of_each(docs, exact_duplicates)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _kept(docs, near_duplicates(docs))
+    return _one_of_each(docs, near_duplicates)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 TOKENIZER = "word_bpe_49k.json"
-MOST_CACHED_WORDS = 900_000
+MOST_CACHED_WORDS = 500_000
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 # Letters of the above in UTF-8, then punctuation: the tokenizer encodes the two parts separately.
 _PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])*)([!-/:-@\[-`{-~]*)")

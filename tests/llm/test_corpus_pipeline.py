@@ -13,7 +13,8 @@ def test_stages_keep_columns_and_odd_rows(spark, make_documents, odd_rows, scrat
         assert left.columns == docs.columns
     texts = {r.doc_id: r.text for r in left.collect()}
     assert texts[201] == "A document about subject 0. Write to [email] for more. \n"
-    assert not {100, 200} & set(texts) and {3, 4, 6, 7, 9, None} <= set(texts)
+    # The text of the row without an id is also that of row 4.
+    assert not {5, 100, 200, None} & set(texts) and {3, 4, 6, 7, 9} <= set(texts)
     pieces = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in pieces.collect()} == set(texts)
 
@@ -22,3 +23,14 @@ def test_empty_table(spark, make_documents, scratch):
     make_documents([]).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_repeated_ids_and_rows_without_one_lose_their_duplicates(spark, make_documents):
+    near = " ".join(f"w{i}" for i in range(200))
+    texts = [(5, "same words"), (5, "same words"), (None, "same words"), (5, "other words"), (None, near), (7, near + " end"), (8, None)]
+    docs = make_documents(texts)
+    exact = corpus_pipeline.drop_exact_duplicates(spark, docs, "")
+    assert exact.columns == docs.columns
+    assert sorted(r.text or "" for r in exact.collect()) == sorted(["", "other words", "same words", near, near + " end"])
+    rest = corpus_pipeline.drop_near_duplicates(spark, exact, "").collect()
+    assert len(rest) == 4 and {r.text for r in rest} > {None, "other words", "same words"}
