@@ -8,8 +8,8 @@ The trees are stored by content: a record leads from a digest to the digests it
 was made of. A document is proved from the root down: the base-3 digits of its
 rank choose a child at each level, and the children not chosen are collected.
 Reversed, these are what it takes to compute the root from the document.
-Documents under the same node share that part of the way, so each level takes one
-join whose rows are the nodes of the level, not the documents below them.
+Records are kept in bundles of six levels, and documents under the same node share
+that part of the way, so a join on digests brings all of them six levels down.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FAN = 3
 # Levels built by one task at a time, from up to FAN ** LEVELS digests.
 LEVELS = 6
-# A descent is written after this many levels, so that no plan has more joins; the last levels hold most rows and are not.
-CUT = 3
-_NODES = "tree long, place long, height int, size long, digest binary, children array<binary>"
+_RECORDS = "array<struct<digest:binary,children:array<binary>>>"
+_NODES = f"tree long, place long, height int, size long, digest binary, records {_RECORDS}"
+_COLUMNS = ["tree", "place", "height", "size", "digest", "records"]
 
 
 def leaf_digest(fields: list[Column]) -> Column:
@@ -47,20 +47,20 @@ def hex_text(digest: Column) -> Column:
 
 
 def _levels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Records of up to LEVELS levels above each run of digests, and the digest on top of it."""
+    """The digest on top of each run of digests, up to LEVELS levels above, with the records of all nodes below it."""
     for batch in batches:
         rows = []
         for tree, place, height, size, digests in batch.itertuples(index=False):
-            level = list(digests)
+            level, records = list(digests), {}
             for _ in range(LEVELS):
                 if size == 1:
                     break
                 runs = [level[i : i + FAN] for i in range(0, len(level), FAN)]
                 level = [hashlib.sha256("".join(d.hex() for d in run).encode()).digest() for run in runs]
                 height, size = height + 1, -(-size // FAN)
-                rows += [(tree, None, height, None, digest, run) for digest, run in zip(level, runs, strict=True)]
-            rows.append((tree, place, height, size, level[0], None))
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in _NODES.split(", ")], dtype=object)
+                records.update(zip(level, runs, strict=True))
+            rows.append((tree, place, height, size, level[0], [{"digest": d, "children": c} for d, c in records.items()]))
+        yield pd.DataFrame(rows, columns=_COLUMNS, dtype=object)
 
 
 @dataclass
@@ -70,13 +70,10 @@ class Trees:
     roots: DataFrame
     folders: list[str]
 
-    def records(self, height: int) -> DataFrame:
-        """``(digest, children)`` of one level; equal subtrees have one record."""
-        spark = self.roots.sparkSession
-        nodes = spark.read.schema(_NODES).parquet(self.folders[(height - 1) // LEVELS])
-        return nodes.where((F.col("height") == height) & F.col("children").isNotNull()).select(
-            "digest", "children"
-        ).dropDuplicates(["digest"])
+    def records(self, step: int) -> DataFrame:
+        """``(digest, records)``: the nodes up to LEVELS levels below a digest; equal subtrees are stored once."""
+        nodes = self.roots.sparkSession.read.schema(_NODES).parquet(self.folders[step])
+        return nodes.select("digest", "records").dropDuplicates(["digest"])
 
 
 def build_trees(leaves: DataFrame) -> Trees:
@@ -91,8 +88,8 @@ def build_trees(leaves: DataFrame) -> Trees:
         )
         built = runs.select("tree", "place", "height", "size", F.col("run.digest").alias("digests")).mapInPandas(_levels, _NODES)
         folders.append(new_run_dir(spark, "manifest-nodes"))
-        built.write.partitionBy("height").parquet(folders[-1])
-        tops = spark.read.schema(_NODES).parquet(folders[-1]).where("children is null").drop("children")
+        built.write.parquet(folders[-1])
+        tops = spark.read.schema(_NODES).parquet(folders[-1]).drop("records")
         done = tops.where("size = 1").select("tree", "height", "digest")
         roots = done if roots is None else roots.unionByName(done)
         nodes = tops.where("size > 1")
@@ -100,6 +97,27 @@ def build_trees(leaves: DataFrame) -> Trees:
             return Trees(roots, folders)
 
 
+def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """From a digest down ``levels`` levels, to every child or to the wanted places only."""
+    for batch in batches:
+        for tree, place, digest, levels, path, records, wanted in batch.itertuples(index=False):
+            children = {r["digest"]: r["children"] for r in records}
+            here = [(place, digest, list(path))]
+            for left in reversed(range(levels)):
+                chosen = None if wanted is None else {w // FAN**left for w in wanted}
+                here = [
+                    (at * FAN + digit, child, [*way, {"before": b"".join(run[:digit]), "after": b"".join(run[digit + 1 :])}])
+                    for at, node, way in here
+                    for run in [list(children[node])]
+                    for digit, child in enumerate(run)
+                    if chosen is None or at * FAN + digit in chosen
+                ]
+            yield pd.DataFrame([(tree, *row) for row in here], columns=["tree", "place", "digest", "path"], dtype=object)
+
+
+_STEPS = "array<struct<before:binary,after:binary>>"
+
+
 def descend(trees: Trees, paths: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """``(tree, place, digest, path)`` of the leaves below the roots, with the digests not chosen on the way.
 
@@ -108,29 +126,29 @@ def descend(trees: Trees, paths: DataFrame, wanted: DataFrame | None = None) ->
     the steps run from the top down. ``wanted (tree, place)`` restricts the
     descent to some leaves.
     """
-    starts = trees.roots.join(paths, "tree").withColumn("place", F.lit(0).cast("long"))
     columns = ["tree", "place", "digest", "path"]
-    top = trees.roots.agg(F.max("height")).first()[0] or 0
-    here = starts.where(F.col("height") == top).select(*columns)
-    joined = lambda part: F.aggregate(part, F.lit(b""), lambda all_, one: F.concat(all_, one))
-    for height in range(top, 0, -1):
-        below = here.join(trees.records(height), "digest").select(
-            "tree", "place", "path", "children", F.posexplode("children").alias("digit", "digest")
-        )
-        step = F.struct(
-            joined(F.slice("children", F.lit(1), F.col("digit"))).alias("before"),
-            joined(F.slice("children", F.col("digit") + 2, F.lit(FAN))).alias("after"),
-        )
-        here = below.select(
-            "tree", (F.col("place") * FAN + F.col("digit")).alias("place"), "digest", F.concat("path", F.array(step)).alias("path")
+    starts = trees.roots.join(paths, "tree").withColumn("place", F.lit(0).cast("long"))
+    here = None
+    for step in reversed(range(len(trees.folders))):
+        base = step * LEVELS
+        # Trees whose roots were built in this step begin here; the others come from above.
+        own = starts.where((F.col("height") > base) & (F.col("height") <= base + LEVELS))
+        own = own.select(*columns, (F.col("height") - base).alias("levels"))
+        here = own if here is None else own.unionByName(here.withColumn("levels", F.lit(LEVELS)))
+        here = here.join(trees.records(step), "digest")
+        if wanted is None:
+            here = here.withColumn("wanted", F.lit(None).cast("array<long>"))
+        else:
+            # At most FAN ** LEVELS places of the next lower step for each node.
+            below = F.floor(F.col("place") / FAN**base).alias("below")
+            node = F.floor(F.col("place") / FAN ** (base + LEVELS)).alias("place")
+            asked = wanted.select("tree", node, below).groupBy("tree", "place").agg(F.collect_set("below").alias("wanted"))
+            here = here.join(asked, ["tree", "place"])
+        here = here.select("tree", "place", "digest", "levels", "path", "records", "wanted").mapInPandas(
+            _walk, f"tree long, place long, digest binary, path {_STEPS}"
         )
-        if wanted is not None:
-            prefix = F.floor(F.col("place") / FAN ** (height - 1)).alias("place")
-            here = here.join(wanted.select("tree", prefix).distinct(), ["tree", "place"], "left_semi").select(*columns)
-        here = here.unionByName(starts.where(F.col("height") == height - 1).select(*columns))
-        if height > CUT and height % CUT == 1:
-            here = saved(here, "manifest-descent")
-    return here
+    # A tree of one leaf has no nodes.
+    return here.unionByName(starts.where("height = 0").select(*columns))
 
 
 def folded(path: Column, leaf: Column) -> Column:
@@ -178,7 +196,7 @@ def prove_documents(docs: DataFrame, received: dict[str, str] | None = None) ->
     top = build_trees(subroots.select(F.lit(0).cast("long").alias("tree"), "place", F.lit(subroots.count()).alias("size"), "digest"))
     # None if there are no documents.
     root = top.roots.select("digest").first()
-    start = spark.range(1).select(F.col("id").alias("tree"), F.expr("cast(array() as array<struct<before:binary,after:binary>>)").alias("path"))
+    start = spark.range(1).select(F.col("id").alias("tree"), F.expr(f"cast(array() as {_STEPS})").alias("path"))
     above = descend(top, start).select("place", "path").join(subroots, "place")
     found = descend(trees, above.select("tree", "path")).select("tree", "place", "path")
     proved = (
