@@ -14,13 +14,13 @@ from coview.operators.parsing import (
     quarantine_feed_lines,
 )
 from coview.plans.hot_items import FEEDS, TRANSACTIONS_SCHEMA, feed_lines
-from coview.sources.daily_table import read_days, write_day
 from coview.streaming.common import (
     add_up_batches,
     added_up,
     append_to_files,
     output_paths,
     run_to_end,
+    state_on_disk,
     stream_table,
 )
 
@@ -78,37 +78,24 @@ def stream_category_sales(
 ) -> DataFrame:
     """Running sale lines and quantity per category.
 
-    Both feeds are streamed. Each batch stores its parsed sale lines and order
-    records, then joins what is new on either side with all that the other side
-    has, so a pair counts once, whichever of the two arrives first. Every record
-    of an order repeats its sale lines; lines without a record are left out.
+    Both feeds are streamed and joined by order id. The sale lines and order
+    records seen so far are kept as state on disk, by order, so a batch reads only
+    what belongs to its own orders, and a pair counts once, whichever of the two
+    arrives first and however late the other is. Every record of an order repeats
+    its sale lines; lines without a record are left out.
     """
     out_path, checkpoint = output_paths(spark, "stream_category_sales", out_path, checkpoint)
-    headers = {feed: feed_header(feed_lines(spark, tables_dir, feed)) for feed in ("transactions", "orders")}
-    sales_path, records_path = f"{out_path}/sale_lines", f"{out_path}/order_records"
-
-    def stored(path: str, columns: str, batches) -> DataFrame:
-        rows = read_days(spark, path, f"{columns}, batch_id long, run string", "batch_id", "long")
-        return rows.where(batches).drop("batch_id")
+    headers = {feed: feed_header(feed_lines(spark, tables_dir, feed)) for feed in FEEDS}
+    lines = {feed: stream_table(spark, tables_dir, table, files_per_batch=files_per_batch) for feed, table in FEEDS.items()}
+    sales = parse_transaction_lines(lines["transactions"], headers["transactions"]).select("order_id", "quantity")
+    records = parse_order_record_lines(lines["orders"], headers["orders"]).select("order_id", "category")
 
     def summarise(batch: DataFrame, batch_id: int) -> DataFrame:
-        lines = {feed: batch.where(F.col("feed") == feed).drop("feed") for feed in headers}
-        sales = parse_transaction_lines(lines["transactions"], headers["transactions"]).select("order_id", "quantity")
-        records = parse_order_record_lines(lines["orders"], headers["orders"]).select("order_id", "category")
-        write_day(sales, sales_path, "batch_id", batch_id)
-        write_day(records, records_path, "batch_id", batch_id)
-        sale, record = "order_id string, quantity string", "order_id string, category string"
-        new, old = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
-        later = stored(sales_path, sale, new).join(stored(records_path, record, new | old), "order_id")
-        earlier = stored(sales_path, sale, old).join(stored(records_path, record, new), "order_id")
-        return later.unionByName(earlier).groupBy("category").agg(
+        return batch.groupBy("category").agg(
             F.count(F.lit(1)).alias("sale_lines"),
             F.coalesce(F.sum(integer_text("quantity")), F.lit(0)).try_cast("long").alias("quantity"),
         )
 
-    streams = [
-        stream_table(spark, tables_dir, table, files_per_batch=files_per_batch).withColumn("feed", F.lit(feed))
-        for feed, table in FEEDS.items()
-    ]
-    add_up_batches(streams[0].unionByName(streams[1]), summarise, out_path, checkpoint, ["category"], SALES_SCHEMA)
+    with state_on_disk(spark):
+        add_up_batches(sales.join(records, "order_id"), summarise, out_path, checkpoint, ["category"], SALES_SCHEMA)
     return added_up(spark, out_path, ["category"], SALES_SCHEMA)

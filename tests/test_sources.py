@@ -77,6 +77,31 @@ def test_store_upsert_is_idempotent(spark, scratch):
     assert first == [("1", "a", "x"), ("2", "b", "z"), ("3", "c", "w")]
 
 
+def test_store_updates_write_changed_keys_only(spark, scratch, monkeypatch):
+    from coview.sources import store as st
+
+    monkeypatch.setattr(st, "COMPACT_AFTER", 3)
+    store, schema = f"{scratch}/kv", "shard string, key string, value string"
+    rows = lambda **values: spark.createDataFrame([("01", k, v) for k, v in values.items()], schema)
+    content = lambda version=None: {r.key: r.value for r in read_store(spark, store, version).collect()}
+    folders = lambda kind: sorted(f for f in os.listdir(store) if f.startswith(kind))
+    assert upsert(spark, rows(), store) is None
+    first = upsert(spark, rows(a="1", b="2", c="3"), store)
+    second = upsert(spark, rows(a="1", b="5"), store)
+    written = spark.read.schema(schema).parquet(f"{store}/changes={second}").collect()
+    assert [(r.key, r.value) for r in written] == [("b", "5")]
+    assert upsert(spark, rows(a="1", b="5"), store) == second and len(folders("changes")) == 2
+    assert content() == {"a": "1", "b": "5", "c": "3"} and content(first) == {"a": "1", "b": "2", "c": "3"}
+    assert not folders("version")
+    upsert(spark, rows(d="4"), store)
+    assert len(folders("version")) == 1 and content() == {"a": "1", "b": "5", "c": "3", "d": "4"}
+    assert {r.shard for r in read_store(spark, store).collect()} == {"01"}
+    # A publication replaces the content, updates included; a repeated key is merged.
+    publish(spark.createDataFrame([("01", "x", "2"), ("02", "x", "1")], schema), store)
+    upsert(spark, rows(y="7"), store)
+    assert sorted(map(tuple, read_store(spark, store).collect())) == [("01", "y", "7"), ("02", "x", "1")]
+
+
 def test_daily_table_rerun_replaces_day(spark, scratch):
     path = f"{scratch}/daily"
     schema = "v string, d date, run string"
