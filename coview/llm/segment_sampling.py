@@ -38,8 +38,10 @@ TEMPERATURE = 1.0
 _GAP = "▁"
 # The marks for gaps stand at the beginning of a word; no piece reaches past it.
 _WORDS = re.compile(f"{_GAP}*[^{_GAP}]+|{_GAP}+")
-# Texts whose words are prepared together.
-CHUNK = 250
+# Characters of the texts that are prepared and sampled together.
+CHUNK = 1_000_000
+# Distinct words whose lattices a worker keeps.
+KNOWN_WORDS = 100_000
 
 SAMPLES_SCHEMA = (
     "doc_id string, sample int, ids binary, log_probability double, perturbed double, inclusion double"
@@ -50,6 +52,10 @@ SAMPLES_SCHEMA = (
 _SPELLED = 1 << 31
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _HINT = np.uint64(44)
+# Odd numbers that tell the turns, words and steps of a text apart in its random numbers.
+_TURN, _WORD, _STEP = np.uint64(0xD1342543DE82EF95), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
+# Log-probabilities are added up as multiples of 1 / _UNIT.
+_UNIT = 2.0**32
 
 
 def _hashes(names: list[str]) -> np.ndarray:
@@ -85,34 +91,37 @@ class Lattice:
         begun = _hashes(list({names[i][:k] for i in ranked for k in range(1, len(names[i]) + 1)}))
         self.begun, self.whole = np.zeros(1 << 20, dtype=bool), np.zeros(1 << 20, dtype=bool)
         self.begun[begun >> _HINT], self.whole[hashes >> _HINT] = True, True
+        self._forget()
 
-    def _edges(self, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All pieces that fit: ``(place, length, id, log-probability)``, by place, the longest first."""
+    def _forget(self) -> None:
+        """Start with no words: their first nodes by word, and the table of all nodes."""
+        none, shares = np.empty(0, dtype=np.int64), np.empty(0)
+        self.nodes: dict[str, int] = {}
+        self.table = (np.zeros(1, dtype=np.int64), shares, shares, np.empty(0, dtype="<u4"), none)
+
+    def _edges(self, chars: np.ndarray, left: np.ndarray) -> list[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+        """All pieces that fit: ``(places, length, ids, log-probabilities)`` by length, the longest first."""
         found = []
         places, value, power = np.arange(len(chars)), np.zeros(len(chars), dtype=np.uint64), 1
+        alone = np.ones(len(chars), dtype=bool)
         for size in range(1, self.longest + 1):
-            fits = left[places] >= size
+            fits = np.flatnonzero(left[places] >= size)
             places, value = places[fits], value[fits]
             power = power * int(_BASE) & 0xFFFFFFFFFFFFFFFF
             value = value + (chars[places + size - 1] + np.uint64(1)) * np.uint64(power)
-            begun = self.begun[value >> _HINT]
+            begun = np.flatnonzero(self.begun[value >> _HINT])
             places, value = places[begun], value[begun]
             if not len(places):
                 break
             likely = np.flatnonzero(self.whole[value >> _HINT])
             at = np.minimum(np.searchsorted(self.hashes, value[likely]), len(self.hashes) - 1)
-            whole = self.hashes[at] == value[likely]
+            whole = np.flatnonzero(self.hashes[at] == value[likely])
             at, begins = at[whole], places[likely[whole]]
-            found.append((begins, np.full(len(at), size), self.ids[at], self.logs[at]))
-        alone = np.ones(len(chars), dtype=bool)
-        for places, *_ in found:
-            alone[places] = False
+            alone[begins] = False
+            found.append((begins, size, self.ids[at], self.logs[at]))
         alone = np.flatnonzero(alone)
         spelled = (chars[alone] | np.uint64(_SPELLED)).astype("<u4")
-        found.append((alone, np.ones(len(alone), dtype=np.int64), spelled, np.zeros(len(alone))))
-        places, sizes, ids, logs = (np.concatenate(column) for column in zip(*found[::-1], strict=True))
-        order = np.argsort(places, kind="stable")
-        return places[order], sizes[order], ids[order], logs[order]
+        return [*found[::-1], (alone, 1, spelled, np.zeros(len(alone)))]
 
     def prepare(self, texts: list[str | None]) -> tuple[list[np.ndarray], tuple]:
         """Start nodes of every text's words, and the table of all nodes.
@@ -121,69 +130,96 @@ class Lattice:
         follow, each with the probability that a segmentation of the rest of the
         word begins with it. The table holds the first option by node, and by
         option the cumulated share, the share, the piece and the next node, -1 at
-        the end of a word.
+        the end of a word. Words stay in it for later texts, until there are more than
+        :data:`KNOWN_WORDS`.
         """
         split = [_WORDS.findall(self.model.normalize(text or "")) for text in texts]
-        words = list(dict.fromkeys(word for found in split for word in found))
+        distinct = set().union(*split)
+        if len(self.nodes) + len(distinct) > KNOWN_WORDS:
+            self._forget()
+        words = sorted(distinct - self.nodes.keys())
+        if words:
+            self._learn(words)
+        starts = [np.array([self.nodes[word] for word in found], dtype=np.int64) for found in split]
+        return starts, self.table
+
+    def _learn(self, words: list[str]) -> None:
+        """Add words to the table."""
         sizes = np.array([len(word) for word in words], dtype=np.int64)
         begin = np.cumsum(sizes) - sizes
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
         left = np.repeat(begin + sizes, sizes) - np.arange(len(chars))
-        places, lengths, ids, logs = self._edges(chars, left)
-        first = np.searchsorted(places, np.arange(len(chars) + 1))
-
-        # Total weight of the ways from each place to the end of its word, from the ends backwards.
-        rest, share = np.zeros(len(chars) + 1), np.empty(len(places))
-        ends = lengths == left[places]
+        # Nodes are numbered from the ends of the words backwards, so a level of them is one slice.
         order = np.argsort(left, kind="stable")
-        bounds = np.flatnonzero(np.diff(left[order], prepend=0, append=np.iinfo(np.int64).max))
-        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
-            nodes = order[low:high]
-            counts = first[nodes + 1] - first[nodes]
-            starts = np.cumsum(counts) - counts
-            options = np.arange(counts.sum()) + np.repeat(first[nodes] - starts, counts)
-            weight = logs[options] + np.where(ends[options], 0, rest[places[options] + lengths[options]])
+        node = np.empty(len(chars) + 1, dtype=np.int64)
+        node[order] = np.arange(len(chars))
+        edges = [(node[places], places, *rest) for places, *rest in self._edges(chars, left)]
+        counts = np.zeros(len(chars), dtype=np.int64)
+        for at, *_ in edges:
+            counts[at] += 1
+        first = np.concatenate([[0], np.cumsum(counts)])
+        ids, logs, following = np.empty(first[-1], dtype="<u4"), np.empty(first[-1]), np.empty(first[-1], dtype=np.int64)
+        free = first[:-1].copy()
+        for at, places, size, pieces, weights in edges:
+            slot = free[at]
+            free[at] += 1
+            ids[slot], logs[slot] = pieces, weights
+            following[slot] = np.where(left[places] == size, -1, node[places + size])
+
+        # Total weight of the ways from each node to the end of its word; the last entry is the end itself.
+        rest, share, cumulated = np.zeros(len(chars) + 1), np.empty(len(ids)), np.empty(len(ids))
+        levels = np.flatnonzero(np.diff(left[order], prepend=0, append=np.iinfo(np.int64).max)).tolist()
+        for low, high in zip(levels[:-1], levels[1:], strict=True):
+            part = slice(first[low], first[high])
+            starts, many = first[low:high] - first[low], counts[low:high]
+            weight = logs[part] + rest[following[part]]
             best = np.maximum.reduceat(weight, starts)
-            weight = np.exp(weight - np.repeat(best, counts))
+            weight = np.exp(weight - np.repeat(best, many))
             total = np.add.reduceat(weight, starts)
-            rest[nodes] = best + np.log(total)
-            share[options] = weight / np.repeat(total, counts)
-        cumulated = np.cumsum(share)
-        cumulated -= np.repeat(np.concatenate([[0], cumulated])[first[:-1]], np.diff(first))
-        if len(share):
-            cumulated[first[1:] - 1] = 1
-        nodes = dict(zip(words, begin.tolist(), strict=True))
-        starts = [np.array([nodes[word] for word in found], dtype=np.int64) for found in split]
-        return starts, (first, cumulated, share, ids, np.where(ends, -1, places + lengths))
+            rest[low:high] = best + np.log(total)
+            share[part] = weight = weight / np.repeat(total, many)
+            upto = np.cumsum(weight)
+            cumulated[part] = upto - np.repeat(upto[starts] - weight[starts], many)
+        cumulated[first[1:] - 1] = 1
+        nodes, options = len(self.table[0]) - 1, len(self.table[1])
+        self.nodes.update(zip(words, (node[begin] + nodes).tolist(), strict=True))
+        added = (cumulated, share, ids, np.where(following < 0, -1, following + nodes))
+        self.table = (
+            np.concatenate([self.table[0][:-1], first + options]),
+            *(np.concatenate(columns) for columns in zip(self.table[1:], added, strict=True)),
+        )
 
     def spell(self, ids: np.ndarray) -> np.ndarray:
         """Piece ids with characters that have no piece replaced by those of their bytes."""
-        if not (ids >= _SPELLED).any():
+        at = np.flatnonzero(ids >= _SPELLED)
+        if not len(at):
             return ids
-        parts = [
-            self.bytes[list(chr(i - _SPELLED).encode("utf-8", "replace"))] if i >= _SPELLED else np.array([i], dtype="<u4")
-            for i in ids.tolist()
-        ]
-        return np.concatenate(parts)
-
-
-@dataclass
-class _Way:
-    """A segmentation: its words' numbers and options, and the maxima of what branches off."""
-
-    words: np.ndarray
-    options: np.ndarray
-    excluded: list[int]  # options ruled out where the way begins to be new
-    begin: int
-    branches: np.ndarray
-
-
-def _walk(table: tuple, nodes: np.ndarray, words: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Sample options from the given nodes to the ends of their words, in text order."""
+        chars, which = np.unique(ids[at], return_inverse=True)
+        spelled = [self.bytes[list(chr(char - _SPELLED).encode("utf-8", "replace"))] for char in chars.tolist()]
+        sizes = np.ones(len(ids), dtype=np.int64)
+        sizes[at] = np.array([len(codes) for codes in spelled])[which]
+        begins = (np.cumsum(sizes) - sizes)[at]
+        out = np.repeat(ids, sizes)
+        for k, codes in enumerate(spelled):
+            places = begins[which == k]
+            for step, code in enumerate(codes):
+                out[places + step] = code
+        return out
+
+
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """A random number between 0 and 1 for every 64-bit key, always the same one."""
+    x = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (((x ^ (x >> np.uint64(31))) >> np.uint64(11)) + 0.5) * 2.0**-53
+
+
+def _walk(table: tuple, nodes: np.ndarray, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sample options from the given nodes to the ends of their words: ``(words, options)``, step by step."""
     first, cumulated, _, _, following = table
-    seen_words, seen_options = [], []
+    seen_words, seen_options = [words[:0]], [nodes[:0]]
     while len(nodes):
-        options, drawn = first[nodes], rng.random(len(nodes))
+        options, drawn = first[nodes], _uniform(keys)
         behind = np.flatnonzero(cumulated[options] <= drawn)
         while len(behind):
             options[behind] += 1
@@ -191,83 +227,181 @@ def _walk(table: tuple, nodes: np.ndarray, words: np.ndarray, rng: np.random.Gen
         seen_words.append(words)
         seen_options.append(options)
         nodes = following[options]
-        words, nodes = words[nodes >= 0], nodes[nodes >= 0]
-    if not seen_words:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    joined = np.concatenate(seen_words)
-    order = np.argsort(joined, kind="stable")
-    return joined[order], np.concatenate(seen_options)[order]
+        on = np.flatnonzero(nodes >= 0)
+        words, nodes, keys = words[on], nodes[on], keys[on] + _STEP
+    return np.concatenate(seen_words), np.concatenate(seen_options)
 
 
-def sample_ways(table: tuple, starts: np.ndarray, count: int, seed: int) -> list[tuple[np.ndarray, float, float, float]]:
-    """Up to ``count`` distinct segmentations, likeliest noisy one first.
+@dataclass
+class _Ways:
+    """One segmentation of each text that has one more, and the maxima of what branches off."""
+
+    words: np.ndarray  # by piece, as are options, owner and branches
+    options: np.ndarray
+    owner: np.ndarray  # the text's number
+    branches: np.ndarray
+    bounds: np.ndarray  # by text, as are all below
+    begin: np.ndarray  # place of the piece where the way begins to be new
+    excluded: np.ndarray  # options ruled out at that place, -1 for none
+    logs: np.ndarray
+    tops: np.ndarray
+    present: np.ndarray
+
+    def peaks(self) -> np.ndarray:
+        """The largest maximum of each text's branches."""
+        found = np.full(len(self.tops), -np.inf)
+        full = self.bounds[1:] > self.bounds[:-1]
+        if full.any():
+            found[full] = np.maximum.reduceat(self.branches, self.bounds[:-1][full])
+        return found
+
+
+def _other_options(table: tuple, options: np.ndarray, excluded: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """Another option of each option's node, drawn by share among those that are not excluded."""
+    first, _, share, _, _ = table
+    node = np.searchsorted(first, options, side="right") - 1
+    counts = first[node + 1] - first[node]
+    starts = np.cumsum(counts) - counts
+    all_options = np.arange(counts.sum()) + np.repeat(first[node] - starts, counts)
+    allowed = (all_options[:, None] != np.repeat(excluded, counts, axis=0)).all(axis=1)
+    weight = np.where(allowed, share[all_options], 0)
+    upto = np.cumsum(weight)
+    low = upto[starts] - weight[starts]
+    at = np.searchsorted(upto, low + drawn * np.add.reduceat(weight, starts), side="right")
+    usable = np.where(weight > 0, np.arange(len(weight)), -1)
+    return all_options[np.minimum(at, np.maximum.reduceat(usable, starts))]
+
+
+def sample_ways(
+    table: tuple, starts: list[np.ndarray], count: int, seeds: list[int]
+) -> list[list[tuple[np.ndarray, float, float, float]]]:
+    """Up to ``count`` distinct segmentations of every text, likeliest noisy one first.
 
     Each is ``(pieces, log-probability, noisy log-probability, inclusion)``;
     inclusion is the probability of being among those drawn, given the noise of
-    the best one left out. A text with fewer segmentations has them all.
+    the best one left out. A text with fewer segmentations has them all. All texts
+    take a step of the search together; random numbers follow from a text's seed
+    and the place in it, so its segmentations do not depend on the other texts.
     """
     first, _, share, piece, following = table
-    rng = np.random.default_rng(seed & 0xFFFFFFFFFFFFFFFF)
-
-    def branched(words: np.ndarray, options: np.ndarray, excluded: list[int], begin: int, top: float) -> _Way:
-        """Draw the maxima of the parts that leave the way at each of its new pieces."""
-        logs = np.log(share[options])
-        left = 1 - share[options[begin:]]
-        if len(left):
-            left[0] -= share[excluded].sum()
+    n, sizes = len(starts), np.array([len(s) for s in starts], dtype=np.int64)
+    nodes = np.concatenate([np.empty(0, dtype=np.int64), *starts])
+    text = np.repeat(np.arange(n), sizes)
+    place = (np.arange(len(nodes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.uint64)
+    seeds = np.array(seeds, dtype=np.int64).view(np.uint64)
+
+    def keys(turn: int, purpose: int) -> np.ndarray:
+        mixed = (seeds ^ (seeds >> np.uint64(32))) * _BASE + np.array([4 * turn + purpose + 1], dtype=np.uint64) * _TURN
+        return (mixed ^ (mixed >> np.uint64(29))) * _BASE
+
+    def ways(words, options, begin, excluded, top, present) -> _Ways:
+        """Put pieces in order, and draw the maxima of the parts that leave each way at its new pieces."""
+        order = np.argsort(words, kind="stable")
+        words, options = words[order], options[order]
+        owner = text[words]
+        bounds = np.searchsorted(owner, np.arange(n + 1))
+        # Whole numbers add up to the same sum whatever texts come before.
+        steps = np.rint(np.log(share[options]) * _UNIT).astype(np.int64)
+        total = np.concatenate([[0], np.cumsum(steps)])
+        at = np.arange(len(words)) - bounds[owner]
+        new = np.flatnonzero(at >= begin[owner])
+        at, by = at[new], owner[new]
+        left = 1 - share[options[new]]
+        if excluded.shape[1]:
+            turns = np.flatnonzero(at == begin[by])
+            ruled = excluded[by[turns]]
+            node = np.searchsorted(first, options[new[turns]], side="right") - 1
+            others = first[node + 1] - first[node] - 1 - (ruled >= 0).sum(axis=1)
+            rest = left[turns] - np.where(ruled >= 0, share[ruled], 0).sum(axis=1)
             # A piece is the only one left if all others of its node are ruled out.
-            node = np.searchsorted(first, options[begin], side="right") - 1
-            if first[node + 1] - first[node] <= len(excluded) + 1:
-                left[0] = 0
+            left[turns] = np.where(others > 0, rest, 0)
         single = left <= 1e-12
-        mass = (np.cumsum(logs) - logs)[begin:] + np.log(np.where(single, 1, left))
-        noisy = -np.logaddexp(-top, np.log(rng.exponential(size=len(mass))) - mass)
-        return _Way(words, options, excluded, begin, np.where(single, -np.inf, noisy))
-
-    top = float(rng.gumbel())
-    ways = [branched(*_walk(table, starts, np.arange(len(starts)), rng), [], 0, top)]
-    tops = [top]
+        mass = (total[new] - total[bounds[by]]) / _UNIT + np.log(np.where(single, 1, left))
+        noise = np.log(-np.log(_uniform(keys(len(found), 1)[by] + at.astype(np.uint64) * _STEP)))
+        branches = np.full(len(words), -np.inf)
+        branches[new] = np.where(single, -np.inf, -np.logaddexp(-top[by], noise - mass))
+        logs = (total[bounds[1:]] - total[bounds[:-1]]) / _UNIT
+        return _Ways(words, options, owner, branches, bounds, begin, excluded, logs, top, present)
+
+    found: list[_Ways] = []
+    top = -np.log(-np.log(_uniform(keys(0, 0))))
+    walked = _walk(table, nodes, np.arange(len(nodes)), keys(0, 2)[text] + place * _WORD)
+    found.append(ways(*walked, np.zeros(n, dtype=np.int64), np.empty((n, 0), dtype=np.int64), top, np.ones(n, dtype=bool)))
     while True:
-        best = max(ways, key=lambda way: way.branches.max(initial=-np.inf))
-        top = float(best.branches.max(initial=-np.inf))
-        if len(ways) == count or top == -np.inf:
+        peaks = np.array([way.peaks() for way in found])
+        best = peaks.argmax(axis=0)
+        top = peaks[best, np.arange(n)]
+        more = top > -np.inf
+        if len(found) == count or not more.any():
             break
-        at = int(best.branches.argmax())
-        best.branches[at] = -np.inf
-        place = best.begin + at
-        old = int(best.options[place])
-        excluded = [old, *(best.excluded if at == 0 else [])]
-        node = np.searchsorted(first, old, side="right") - 1
-        choice = np.setdiff1d(np.arange(first[node], first[node + 1]), excluded)
-        option = int(choice[np.searchsorted(np.cumsum(share[choice])[:-1], rng.random() * share[choice].sum(), side="right")])
-        word = int(best.words[place])
-        nodes, words = starts[word + 1 :], np.arange(word + 1, len(starts))
-        if following[option] >= 0:
-            nodes, words = np.append(following[option], nodes), np.append(word, words)
-        rest_words, rest = _walk(table, nodes, words, rng)
-        words = np.concatenate([best.words[:place], [word], rest_words])
-        options = np.concatenate([best.options[:place], [option], rest])
-        ways.append(branched(words, options, excluded, place, top))
-        tops.append(top)
-    found = []
-    for way, noisy in zip(ways, tops, strict=True):
-        log = float(np.log(share[way.options]).sum())
-        inclusion = 1.0 if top == -np.inf else -math.expm1(-math.exp(min(log - top, 50)))
-        found.append((piece[way.options], log, noisy, inclusion))
-    return found
+        turn = len(found)
+        begin, word, old = (np.zeros(n, dtype=np.int64) for _ in range(3))
+        excluded = np.full((n, turn), -1)
+        kept_words, kept_options = [], []
+        for k, way in enumerate(found):
+            chosen = more & (best == k)
+            hits = np.flatnonzero(chosen[way.owner] & (way.branches == top[way.owner]))
+            docs, one = np.unique(way.owner[hits], return_index=True)
+            at = hits[one]
+            way.branches[at] = -np.inf
+            begin[docs], word[docs], old[docs] = at - way.bounds[docs], way.words[at], way.options[at]
+            excluded[docs, 0] = way.options[at]
+            again = docs[begin[docs] == way.begin[docs]]
+            excluded[again, 1 : 1 + k] = way.excluded[again]
+            ends = np.full(n, -1)
+            ends[docs] = at
+            before = np.flatnonzero(np.arange(len(way.words)) < ends[way.owner])
+            kept_words.append(way.words[before])
+            kept_options.append(way.options[before])
+        docs = np.flatnonzero(more)
+        option = _other_options(table, old[docs], excluded[docs], _uniform(keys(turn, 0)[docs]))
+        unfinished = following[option] >= 0
+        after = np.full(n, len(nodes))
+        after[docs] = word[docs]
+        rest = np.flatnonzero(np.arange(len(nodes)) > after[text])
+        words = np.concatenate([word[docs][unfinished], rest])
+        begins = np.concatenate([following[option[unfinished]], nodes[rest]])
+        walked = _walk(table, begins, words, keys(turn, 2)[text[words]] + place[words] * _WORD)
+        # Pieces of one word stay in this order when they are sorted by word.
+        words = np.concatenate([*kept_words, word[docs], walked[0]])
+        options = np.concatenate([*kept_options, option, walked[1]])
+        found.append(ways(words, options, begin, excluded, top, more))
+    samples: list[list] = [[] for _ in range(n)]
+    for way in found:
+        ids, bounds = piece[way.options], way.bounds.tolist()
+        inclusion = np.where(top == -np.inf, 1.0, -np.expm1(-np.exp(np.minimum(way.logs - top, 50))))
+        scores = zip(way.logs.tolist(), way.tops.tolist(), inclusion.tolist(), strict=True)
+        for i, score in enumerate(scores):
+            if way.present[i]:
+                samples[i].append((ids[bounds[i] : bounds[i + 1]], *score))
+    return samples
+
+
+def _chunks(texts: list[str | None]) -> Iterator[slice]:
+    """Runs of texts with about :data:`CHUNK` characters; a longer text is alone."""
+    begin = size = 0
+    for k, text in enumerate(texts):
+        if k > begin and size + len(text or "") > CHUNK:
+            yield slice(begin, k)
+            begin, size = k, 0
+        size += len(text or "") + 1
+    if len(texts) > begin:
+        yield slice(begin, len(texts))
 
 
 def _sampler(path: str, count: int):
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = Lattice(path)
         for batch in batches:
-            for k in range(0, len(batch), CHUNK):
-                part = batch.iloc[k : k + CHUNK]
-                starts, table = lattice.prepare(part["text"].tolist())
-                rows = []
-                for doc_id, seed, start in zip(part["doc_id"], part["seed"], starts, strict=True):
-                    ways = sample_ways(table, start, count, int(seed))
-                    rows += [(doc_id, i, lattice.spell(ids).tobytes(), *scores) for i, (ids, *scores) in enumerate(ways)]
+            texts = batch["text"].tolist()
+            for part in _chunks(texts):
+                starts, table = lattice.prepare(texts[part])
+                found = sample_ways(table, starts, count, batch["seed"].iloc[part].tolist())
+                rows = [
+                    (doc_id, i, lattice.spell(ids).tobytes(), *scores)
+                    for doc_id, ways in zip(batch["doc_id"].iloc[part], found, strict=True)
+                    for i, (ids, *scores) in enumerate(ways)
+                ]
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in SAMPLES_SCHEMA.split(", ")])
 
     return sample
@@ -301,11 +435,12 @@ def decoded(ids: str, tokenizer_dir: str) -> Column:
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sampled segmentations of the whole ``documents`` table, with a checksum of their ids."""
+    """Sampled segmentations of the whole ``documents`` table, with their piece ids and a checksum."""
     rows = sample_segmentations(load_table(spark, tables_dir, "documents"))
     return rows.select(
         "doc_id",
         "sample",
+        "ids",
         (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
         F.crc32("ids").alias("ids_crc32"),
         "log_probability",

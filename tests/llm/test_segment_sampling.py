@@ -33,8 +33,7 @@ def test_samples_follow_the_lattice_without_replacement():
     ways = all_ways(table, starts)
     assert sum(ways.values()) == pytest.approx(1) and len(ways) > 10
     trials, first, second, weights = 6000, Counter(), Counter(), Counter()
-    for seed in range(trials):
-        found = ss.sample_ways(table, starts, 3, seed)
+    for found in ss.sample_ways(table, [starts] * trials, 3, list(range(trials))):
         ids = [tuple(f[0].tolist()) for f in found]
         assert len(set(ids)) == 3
         assert [f[2] for f in found] == sorted((f[2] for f in found), reverse=True)
@@ -55,7 +54,7 @@ def test_all_segmentations_of_a_short_text_are_found():
     lattice = ss.Lattice(os.path.join(FOLDER, ss.MODEL))
     (starts,), table = lattice.prepare(["ab"])
     ways = all_ways(table, starts)
-    found = ss.sample_ways(table, starts, 1000, 1)
+    (found,) = ss.sample_ways(table, [starts], 1000, [1])
     assert {tuple(f[0].tolist()) for f in found} == set(ways) and len(found) == len(ways)
     assert {f[3] for f in found} == {1.0}
 
