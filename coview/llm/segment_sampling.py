@@ -140,12 +140,12 @@ class Lattice:
         words = sorted(distinct - self.nodes.keys())
         if words:
             self._learn(words)
-        starts = [np.array([self.nodes[word] for word in found], dtype=np.int64) for found in split]
+        starts = [np.fromiter(map(self.nodes.__getitem__, found), np.int64, len(found)) for found in split]
         return starts, self.table
 
     def _learn(self, words: list[str]) -> None:
         """Add words to the table."""
-        sizes = np.array([len(word) for word in words], dtype=np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         begin = np.cumsum(sizes) - sizes
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
         left = np.repeat(begin + sizes, sizes) - np.arange(len(chars))
