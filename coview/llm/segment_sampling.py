@@ -22,6 +22,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,7 +42,7 @@ _WORDS = re.compile(f"{_GAP}*[^{_GAP}]+|{_GAP}+")
 # Characters of the texts that are prepared and sampled together.
 CHUNK = 1_000_000
 # Distinct words whose lattices a worker keeps.
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 150_000
 
 SAMPLES_SCHEMA = (
     "doc_id string, sample int, ids binary, log_probability double, perturbed double, inclusion double"
@@ -121,6 +122,9 @@ class Lattice:
             found.append((begins, size, self.ids[at], self.logs[at]))
         alone = np.flatnonzero(alone)
         spelled = (chars[alone] | np.uint64(_SPELLED)).astype("<u4")
+        # A character of one byte is one piece, so it can be spelled here.
+        plain = np.flatnonzero(chars[alone] < 128)
+        spelled[plain] = self.bytes[chars[alone[plain]].astype(np.int64)]
         return [*found[::-1], (alone, 1, spelled, np.zeros(len(alone)))]
 
     def prepare(self, texts: list[str | None]) -> tuple[list[np.ndarray], tuple]:
@@ -134,10 +138,10 @@ class Lattice:
         :data:`KNOWN_WORDS`.
         """
         split = [_WORDS.findall(self.model.normalize(text or "")) for text in texts]
-        distinct = set().union(*split)
+        distinct = dict.fromkeys(chain.from_iterable(split))
         if len(self.nodes) + len(distinct) > KNOWN_WORDS:
             self._forget()
-        words = sorted(distinct - self.nodes.keys())
+        words = [word for word in distinct if word not in self.nodes]
         if words:
             self._learn(words)
         starts = [np.fromiter(map(self.nodes.__getitem__, found), np.int64, len(found)) for found in split]
@@ -150,7 +154,7 @@ class Lattice:
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
         left = np.repeat(begin + sizes, sizes) - np.arange(len(chars))
         # Nodes are numbered from the ends of the words backwards, so a level of them is one slice.
-        order = np.argsort(left, kind="stable")
+        order = np.argsort(left.astype(np.min_scalar_type(left.max())), kind="stable")
         node = np.empty(len(chars) + 1, dtype=np.int64)
         node[order] = np.arange(len(chars))
         edges = [(node[places], places, *rest) for places, *rest in self._edges(chars, left)]
