@@ -6,11 +6,12 @@ the exact patterns always count. Besides these, generous generators propose
 further, possibly overlapping spans, such as obfuscated addresses, phone numbers
 without a country code, or numbers run together with their neighbors. Gradient
 boosted trees score the candidates by format and context. The trees learn from
-a bounded sample of documents. Their positive examples are the candidates that
+all documents. Their positive examples are the candidates that
 the exact patterns confirm, and copies of these in the same context but written
 as no exact pattern has them: with "[at]" and "[dot]", without "+", or with other
-separators. The threshold of each kind is calibrated on other documents of the
-sample.
+separators. Examples with equal features become one with their number as its
+weight. The threshold of each kind is calibrated on a third of the documents that
+the trees do not learn from.
 
 Everything runs as column expressions on whole texts, without moving rows. The
 patterns take time in proportion to the text, whatever it holds: separators
@@ -30,11 +31,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coview.llm.common import bounded_sample, saved
+from coview.llm.common import saved
 from coview.session import load_table
 
 KINDS = ["email", "ip", "card", "phone"]
-TRAINING_DOCUMENTS = 20_000
 TREES = 10
 DEPTH = 3
 # Share of the positive examples that a kind's threshold lets pass at least, and its least value.
@@ -261,9 +261,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return rows.withColumn("_candidates", F.when(likely, F.concat(*found)).otherwise(none))
 
 
-def learn(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> CandidateTrees | None:
-    """Fit the trees to about ``most`` documents; None if one class has no example."""
-    rows = find_candidates(bounded_sample(docs.select("doc_id", "text"), "doc_id", most))
+def learn(docs: DataFrame) -> CandidateTrees | None:
+    """Fit the trees to the candidates of all documents; None if one class has no example."""
+    rows = find_candidates(docs.select("doc_id", "text"))
     exact = F.array(*[F.col("_base")[kind] for kind in KINDS])
 
     def labelled(c: Column) -> Column:
@@ -282,11 +282,13 @@ def learn(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> CandidateTrees | N
         F.col("confirmed").cast("double").alias("label"),
         *[value.alias(name) for name, value in zip(names, _features(F.col("c")))],
     )
-    # Texts are read in parallel; only the features move to one task, in an order that never changes.
-    table = saved(examples.repartition(1).sortWithinPartitions(*examples.columns), "candidate-features")
+    # Texts are read and examples counted in parallel; only the different ones, which are few
+    # however many documents there are, move to one task, in an order that never changes.
+    counted = examples.groupBy(*examples.columns).agg(F.count(F.lit(1)).alias("n"))
+    table = saved(counted.repartition(1).sortWithinPartitions(*examples.columns), "candidate-features")
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(table)
     training = assembled.where("not calibration")
-    sizes = {(r["kind"], r["label"]): r["count"] for r in training.groupBy("kind", "label").count().collect()}
+    sizes = {(r["kind"], r["label"]): r["count"] for r in training.groupBy("kind", "label").agg(F.sum("n").alias("count")).collect()}
     if len({label for _, label in sizes}) < 2:
         return None
     weight = F.lit(1.0)
@@ -294,13 +296,13 @@ def learn(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> CandidateTrees | N
         if (k, 1.0) in sizes:
             share = FORM_WEIGHT * (1 + len(ALTERED[kind])) * sizes.get((k, 0.0), 0) / sizes[k, 1.0]
             weight = F.when((F.col("kind") == k) & (F.col("label") == 1), max(1.0, share)).otherwise(weight)
-    training = training.withColumn("weight", weight)
+    training = training.withColumn("weight", weight * F.col("n"))
     fitted = GBTClassifier(labelCol="label", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(training)
     trees = CandidateTrees.read(fitted.toDebugString)
     reached = dict(
         fitted.transform(assembled.where("calibration and label = 1"))
         .groupBy("kind")
-        .agg(F.percentile(vector_to_array("probability")[1], F.lit(1 - PASSING)))
+        .agg(F.percentile(vector_to_array("probability")[1], F.lit(1 - PASSING), F.col("n")))
         .collect()
     )
     # Halfway to the least score, as clear cases differ by little. A kind without confirmed examples adds nothing.

@@ -110,6 +110,21 @@ def test_training_texts_are_read_in_parallel(make_documents, monkeypatch):
         pd.learn(make_documents([(1, "Write to ann@mail.example.com")]))
 
 
+def test_trees_learn_from_every_document(spark, make_documents, monkeypatch):
+    tables = []
+
+    def keep(df, name):
+        tables.append(df.localCheckpoint())
+        return tables[-1]
+
+    monkeypatch.setattr(pd, "saved", keep)
+    # Made-up addresses, one in each of more documents than a sample would hold.
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('Write to ann', id, '@mail.example.com now') as text")
+    pd.learn(docs)
+    confirmed = tables[0].where("label = 1").selectExpr("sum(n)").first()[0]
+    assert confirmed == 30_000 * (1 + len(pd.ALTERED["email"]))
+
+
 def test_redaction_keeps_everything_else(make_documents, odd_rows):
     rows = [(100, "Write to 🙂 ann@mail.example.com or 10.0.0.1, now"), (101, "no data"), (102, "10.0.0.1"), *odd_rows]
     docs = make_documents(rows)
