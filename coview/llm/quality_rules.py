@@ -8,19 +8,20 @@ are tested from the most lenient one on, up to the first failure, so only the
 number of rules and strata needs a correction. A stratum without enough labels
 for the guarantee gets no cutoff, and the rule rejects nothing there.
 
-Everything runs as column expressions over whole texts; only counts of labelled
-documents per stratum reach the driver.
+Texts are measured by column expressions. Every stratum's cutoffs are worked out
+from its counts in a table that the documents look them up in, so there may be any
+number of strata.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coview.llm.common import WHITE_SPACE, saved
+from coview.operators.skew import lookup_join
 from coview.session import load_table
 
 SYMBOLS = "#*$%&|<>"
@@ -30,8 +31,6 @@ MOST_REPEATED_PERCENT = 50
 # probability that any of these guarantees fails.
 FALSE_REJECTION = 0.05
 ERROR = 0.05
-# Strata are the most frequently labelled languages.
-MOST_STRATA = 200
 
 # Measures by rule in SQL, each with its cutoffs from lenient to strict.
 _SHARES = [0.9, 0.7, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03, 0.02, 0.01]
@@ -114,8 +113,8 @@ def _value(rule: str) -> Column:
     return F.expr(RULES[rule][0].replace(" / ", " / nullif(") + ", 0)")
 
 
-def learn_cutoffs(measured: DataFrame, labels: DataFrame) -> dict[str, dict[str, float]]:
-    """By rule and stratum, the cutoff that the labelled good documents support."""
+def learn_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """``stratum`` and a column per rule: the cutoff that the labelled good documents support, or null."""
     good = labels.where("quality = 1").select("doc_id").distinct()
     counts = [
         F.count_if(_value(rule) > cutoff).alias(f"{rule}_{k}")
@@ -123,16 +122,18 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame) -> dict[str, dict[str,
         for k, cutoff in enumerate(cutoffs)
     ]
     known = measured.where(~_base_failed()).join(good, "doc_id").groupBy("stratum").agg(F.count(F.lit(1)).alias("total"), *counts)
-    strata = known.orderBy(F.desc("total"), "stratum").limit(MOST_STRATA).collect()
-    rate, error = FALSE_REJECTION / len(RULES), ERROR / (len(RULES) * max(1, len(strata)))
-    found: dict[str, dict[str, float]] = {rule: {} for rule in RULES}
-    for row in strata:
+    known = saved(known, "stratum-counts")
+    rate, error = FALSE_REJECTION / len(RULES), ERROR / (len(RULES) * max(1, known.count()))
+
+    @F.udf(", ".join(f"{rule} double" for rule in RULES))
+    def cutoffs_of(row):
+        found = []
         for rule, (_, cutoffs) in RULES.items():
             rejected = [row[f"{rule}_{k}"] for k in range(len(cutoffs))]
-            cutoff = strictest_cutoff(cutoffs, rejected, row["total"], rate, error)
-            if cutoff is not None:
-                found[rule][row["stratum"]] = cutoff
-    return found
+            found.append(strictest_cutoff([float(c) for c in cutoffs], rejected, row["total"], rate, error))
+        return tuple(found)
+
+    return known.select("stratum", cutoffs_of(F.struct(*known.columns)).alias("found")).select("stratum", "found.*")
 
 
 def _base_failed() -> Column:
@@ -152,11 +153,10 @@ def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     columns = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("stratum"))
     measured = saved(measure(columns).drop("text"), "text-measures")
     too_high = F.lit(False)
-    for rule, cutoffs in learn_cutoffs(measured, labels).items():
-        if cutoffs:
-            cutoff = F.create_map(*map(F.lit, chain.from_iterable(cutoffs.items())))[F.col("stratum")]
-            too_high = too_high | F.coalesce(_value(rule) > cutoff, F.lit(False))
-    return measured.select(
+    for rule in RULES:
+        too_high = too_high | F.coalesce(_value(rule) > F.col(rule), F.lit(False))
+    judged = lookup_join(measured, saved(learn_cutoffs(measured, labels), "stratum-cutoffs"), "stratum", how="left")
+    return judged.select(
         "doc_id",
         "n_words",
         "word_chars",

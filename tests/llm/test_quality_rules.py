@@ -50,6 +50,18 @@ def test_learned_cutoffs_reject_junk_and_few_good_documents(spark, make_document
     assert kept[6000]
 
 
+def test_every_language_gets_its_cutoffs(spark):
+    count = 230
+    # Made-up measures: all languages have equally many good documents without symbols.
+    measured = spark.range(count * 2000).selectExpr(
+        "id as doc_id", f"concat('l', id % {count}) as stratum", "100L as n_words", "500L as word_chars", "0L as n_symbols",
+        "0L as n_dup_lines", "0L as n_repeat_words", "1 as _lines", "0 as _capitals", "0 as _exclamations",
+    )
+    labels = measured.selectExpr("doc_id", "1 as quality")
+    found = qr.learn_cutoffs(measured, labels).collect()
+    assert len(found) == count and all(r.symbols == 0.01 for r in found)
+
+
 @pytest.mark.parametrize("total, rejected, rate", [(50, 0, 0.01), (400, 3, 0.02), (1000, 30, 0.02)])
 def test_binomial_tail(total, rejected, rate):
     exact = sum(math.comb(total, k) * rate**k * (1 - rate) ** (total - k) for k in range(rejected + 1))
