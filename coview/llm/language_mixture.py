@@ -17,12 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coview.llm.common import bounded_sample, held_out
+from coview.llm.common import held_out
 from coview.session import load_table
 
 FOLDS = 5
 # Labelled documents that the trigram frequencies are learned from.
-TRAINING_DOCUMENTS = 20_000
 TABLE = 1 << 15
 MOST_IN_MIXTURE = 4
 STEPS = 12
@@ -107,14 +106,13 @@ def _counted(letters: np.ndarray):
     return count
 
 
-def learn(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
+def learn(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """The labelled languages and their log-frequencies ``(trigram, language)``.
 
-    At most about ``most`` of the labelled documents outside the held-out fold
-    are read; the result has a fixed number of trigram slots per language.
+    All labelled documents outside the held-out fold are counted; the result has
+    a fixed number of trigram slots per language.
     """
     marked = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out("doc_id", FOLDS))
-    marked = bounded_sample(marked.select("doc_id", "lang", "text"), "doc_id", most)
     counts = marked.select("lang", "text").mapInPandas(_counted(_letter_table()), "lang string, gram int, n long")
     table = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(set(table["lang"]))

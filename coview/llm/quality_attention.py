@@ -7,8 +7,10 @@ attention layer, learned from the document labels alone, decides how much each
 passage counts; and the weighted mean of the encodings gives the score. One
 passage of junk can so decide about a long document.
 
-The network is fitted on the driver to a bounded sample of labelled documents
-(:data:`TRAINING_DOCUMENTS`); all documents are scored whole, batch by batch.
+The network learns from all labelled documents outside the held-out fold. They are
+dealt into blocks, which are fitted side by side: each takes some steps from the
+same weights, and the mean of what the blocks arrive at is where the next round
+starts. Documents are scored whole, batch by batch.
 """
 
 from __future__ import annotations
@@ -21,16 +23,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coview.llm.common import bounded_sample, held_out
+from coview.llm.common import held_out, saved
 from coview.session import load_table
 
-TRAINING_DOCUMENTS = 6000
 THRESHOLD = 0.3
 FOLDS = 5
 PASSAGE = 300
 BINS = 1024
 HIDDEN = 16
 STEPS = 400
+# Rounds that the steps are split into, passages of a block, and documents of one step at least.
+ROUNDS = 10
+BLOCK_PASSAGES = 50_000
+STEP_DOCUMENTS = 256
 SEED = 7
 
 # Kinds of characters, each a feature of its own.
@@ -132,36 +137,99 @@ class PassageAttention:
         return [d_encode, h.T @ d_v, h.T @ d_u, (v * u).T @ d_energy, d_out]
 
 
+@dataclass
+class Progress:
+    """Weights under way, with the moments of their gradients and the number of steps taken."""
+
+    weights: list[np.ndarray]
+    first: list[np.ndarray]
+    second: list[np.ndarray]
+    taken: int = 0
+
+    @classmethod
+    def begin(cls) -> Progress:
+        rng = np.random.default_rng(SEED)
+        shapes = [(_FEATURES + 1, HIDDEN), (HIDDEN, HIDDEN), (HIDDEN, HIDDEN), (HIDDEN,), (HIDDEN + 1,)]
+        return cls([rng.normal(0, 0.3, s) for s in shapes], [np.zeros(s) for s in shapes], [np.zeros(s) for s in shapes])
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([part.ravel() for part in (*self.weights, *self.first, *self.second)])
+
+    def moved(self, flat: np.ndarray, steps: int) -> Progress:
+        """The progress that :meth:`flat` describes, ``steps`` later."""
+        parts = [*self.weights, *self.first, *self.second]
+        cuts = np.split(flat, np.cumsum([part.size for part in parts])[:-1])
+        new = [cut.reshape(part.shape) for cut, part in zip(cuts, parts, strict=True)]
+        n = len(self.weights)
+        return Progress(new[:n], new[n : 2 * n], new[2 * n :], self.taken + steps)
+
+    def advance(self, x: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int) -> Progress:
+        """Gradient descent with adaptive moments over standardised features; every document counts.
+
+        Many documents are dealt into batches that take turns, at most one for each step.
+        """
+        now = self.moved(self.flat().copy(), 0)
+        model = PassageAttention(np.zeros(1), np.ones(1), now.weights)
+        size = max(1, min(steps, len(labels) // STEP_DOCUMENTS))
+        batches = [(x, counts, labels)]
+        if size > 1:
+            turn = np.random.default_rng(SEED).permutation(len(labels)) % size
+            batches = [(x[np.repeat(turn == k, counts)], counts[turn == k], labels[turn == k]) for k in range(size)]
+        for k in range(steps):
+            now.taken += 1
+            for w, m, v, g in zip(now.weights, now.first, now.second, model._gradients(*batches[k % size]), strict=True):
+                g = g + 1e-4 * w
+                m[...] = 0.9 * m + 0.1 * g
+                v[...] = 0.999 * v + 0.001 * g * g
+                w -= 0.03 * (m / (1 - 0.9**now.taken)) / (np.sqrt(v / (1 - 0.999**now.taken)) + 1e-8)
+        return now
+
+
 def fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = STEPS) -> PassageAttention:
-    """Learn from document labels by gradient descent with adaptive moments."""
-    rng = np.random.default_rng(SEED)
-    shapes = [(_FEATURES + 1, HIDDEN), (HIDDEN, HIDDEN), (HIDDEN, HIDDEN), (HIDDEN,), (HIDDEN + 1,)]
-    weights = [rng.normal(0, 0.3, shape) for shape in shapes]
-    model = PassageAttention(features.mean(axis=0), features.std(axis=0) + 0.01, weights)
-    x = (features - model.mean) / model.scale
-    first, second = [np.zeros(s) for s in shapes], [np.zeros(s) for s in shapes]
-    for step in range(1, steps + 1):
-        for k, g in enumerate(model._gradients(x, counts, labels)):
-            g = g + 1e-4 * weights[k]
-            first[k] = 0.9 * first[k] + 0.1 * g
-            second[k] = 0.999 * second[k] + 0.001 * g * g
-            weights[k] -= 0.03 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
-    return model
+    """Learn from the document labels of a single block."""
+    mean, scale = features.mean(axis=0), features.std(axis=0) + 0.01
+    done = Progress.begin().advance((features - mean) / scale, counts, labels, steps)
+    return PassageAttention(mean, scale, done.weights)
 
 
 def _described(table: np.ndarray):
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                rows.append(passage_features([text], table)[0].tobytes())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "features": rows})
+            rows = [passage_features([text], table)[0].tobytes() for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "features": rows})
 
     return describe
 
 
-def learn(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> PassageAttention | float:
-    """Fit to the labelled documents outside the held-out fold, ``most`` of them at the most.
+def _packed(block: pd.DataFrame) -> pd.DataFrame:
+    """The documents of a block as one row, in an order that never changes."""
+    block = block.sort_values(["doc_id", "features"])
+    counts = block["features"].map(len).to_numpy() // (4 * _FEATURES)
+    labels = block["quality"].to_numpy(dtype=np.float64)
+    packed = [b"".join(block["features"]), counts.astype(np.int64).tobytes(), labels.tobytes()]
+    return pd.DataFrame([[int(block["block"].iloc[0]), *packed]], columns=["block", "features", "counts", "labels"])
+
+
+def _over_blocks(blocks: DataFrame, work) -> list[tuple[int, np.ndarray]]:
+    """``(size, values)`` that ``work(features, counts, labels)`` finds for each block, by block number."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                features = np.frombuffer(row.features, dtype=np.float32).reshape(-1, _FEATURES).astype(np.float64)
+                size, values = work(features, np.frombuffer(row.counts, dtype=np.int64), np.frombuffer(row.labels))
+                yield pd.DataFrame({"block": [row.block], "size": [size], "values": [values.tobytes()]})
+
+    rows = blocks.mapInPandas(run, "block long, size long, values binary").collect()
+    return [(r["size"], np.frombuffer(r["values"])) for r in sorted(rows, key=lambda r: r["block"])]
+
+
+def _mean(found: list[tuple[int, np.ndarray]]) -> np.ndarray:
+    return np.average([values for _, values in found], axis=0, weights=[size for size, _ in found])
+
+
+def learn(docs: DataFrame, labels: DataFrame) -> PassageAttention | float:
+    """Fit to all labelled documents outside the held-out fold.
 
     Without labels of both classes the result is a constant score. Null labels
     and labels of unknown documents are ignored; a repeated label counts once.
@@ -169,19 +237,32 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where(
         F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id", FOLDS)
     )
-    marked = bounded_sample(marked.dropDuplicates(["doc_id"]), "doc_id", most)
-    rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(marked), "doc_id")
-        .mapInPandas(_described(_kind_table()), "doc_id long, quality int, features binary")
-        .toPandas()
-        .sort_values("doc_id", kind="stable")
+    known = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & ~held_out("doc_id", FOLDS))
+    # Only the features move to their labels, not the texts.
+    described = known.mapInPandas(_described(_kind_table()), "doc_id long, features binary")
+    rows = saved(described.join(marked.dropDuplicates(["doc_id"]), "doc_id"), "passage-features")
+    total, good, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("quality"), F.lit(0)), F.sum(F.length("features"))).first()
+    if good in (0, total):
+        return float((good + 1) / (total + 2))
+    number = -(-size // (4 * _FEATURES * BLOCK_PASSAGES))
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(number))).groupBy("block").applyInPandas(
+        _packed, "block long, features binary, counts binary, labels binary"
     )
-    target = rows["quality"].to_numpy(dtype=np.float64)
-    if len(set(target)) < 2:
-        return float((target.sum() + 1) / (len(target) + 2))
-    features = [np.frombuffer(f, dtype=np.float32).reshape(-1, _FEATURES) for f in rows["features"]]
-    return fit(np.vstack(features).astype(np.float64), np.array([len(f) for f in features]), target)
+    blocks = saved(blocks, "passage-blocks")
+
+    mean = _mean(_over_blocks(blocks, lambda x, counts, labels: (len(x), x.mean(axis=0))))
+    scale = np.sqrt(_mean(_over_blocks(blocks, lambda x, counts, labels: (len(x), ((x - mean) ** 2).mean(axis=0))))) + 0.01
+    progress = Progress.begin()
+    # A single block has nothing to be averaged with.
+    rounds = ROUNDS if number > 1 else 1
+    for _ in range(rounds):
+        now, steps = progress, STEPS // rounds
+
+        def improve(x, counts, labels, now=now, steps=steps):
+            return len(labels), now.advance((x - mean) / scale, counts, labels, steps).flat()
+
+        progress = progress.moved(_mean(_over_blocks(blocks, improve)), steps)
+    return PassageAttention(mean, scale, progress.weights)
 
 
 def _scorer(model: PassageAttention | float):

@@ -39,6 +39,26 @@ def test_held_out_documents_are_judged_well(spark, make_documents, odd_rows):
     assert np.mean([p == q for p, q in held]) > 0.95
 
 
+def test_every_labelled_document_is_learned_from(spark, make_documents, monkeypatch):
+    monkeypatch.setattr(qa, "BLOCK_PASSAGES", 1500)
+    monkeypatch.setattr(qa, "STEP_DOCUMENTS", 32)
+    fitted = []
+    over_blocks = qa._over_blocks
+
+    def watched(blocks, work):
+        fitted.append(over_blocks(blocks, work))
+        return fitted[-1]
+
+    monkeypatch.setattr(qa, "_over_blocks", watched)
+    rows = labelled(2, 900)
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows], "doc_id long, quality int")
+    found = {r.doc_id: r for r in qa.score_quality(make_documents([(i, t) for i, t, _ in rows]), labels).collect()}
+    rounds = fitted[2:]
+    assert len(rounds) == qa.ROUNDS and all(len(r) > 1 for r in rounds)
+    assert all(sum(size for size, _ in r) == sum(not found[i].held_out for i in found) for r in rounds)
+    assert np.mean([found[i].predicted == q for i, _, q in rows if found[i].held_out]) > 0.95
+
+
 def test_without_labels_all_scores_are_equal(spark, make_documents, odd_rows):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     found = qa.score_quality(make_documents(odd_rows), labels).collect()
