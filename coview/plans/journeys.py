@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coview.functions import MISSING_ID, extract_session_id, integer_text, split_fields
+from coview.operators.indexing import number_rows
 from coview.operators.ordered import latest_value
 from coview.operators.pairs import view_counts
 from coview.operators.parsing import classify_click_lines, classify_transaction_lines
@@ -131,6 +132,21 @@ def session_recommendations(spark: SparkSession, tables_dir: str, *, k: int = NE
     )
 
 
+def sessions_by_mark(viewed: DataFrame, marks: DataFrame) -> DataFrame:
+    """``(place, sessions)``: sessions with an item of each mark, from ``(session_id, item_id)`` and ``(item_id, place)``.
+
+    Marks are numbers from 0 on. An item's marks travel as the bits of a few numbers,
+    so a view is one row for up to 64 of them.
+    """
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    packed = marks.groupBy("item_id", F.expr("place div 64").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    reached = salted_join(viewed, cut_lineage(packed), "item_id", spread_by=["session_id"])
+    reached = reached.groupBy("session_id", "word").agg(F.bit_or("bits").alias("bits"))
+    counts = [F.sum(F.getbit("bits", F.lit(k)).cast("long")) for k in range(64)]
+    found = reached.groupBy("word").agg(F.array(*counts).alias("counts")).select("word", F.posexplode("counts").alias("k", "sessions"))
+    return found.where("sessions > 0").select((F.col("word") * 64 + F.col("k")).alias("place"), "sessions")
+
+
 def item_session_reach(
     spark: SparkSession, tables_dir: str, as_of=AS_OF, start=LOG_START, end=LOG_END
 ) -> DataFrame:
@@ -138,13 +154,10 @@ def item_session_reach(
     sold = cut_lineage(hot_rows(categorised_sales(spark, tables_dir, as_of)).select("item_id", "category").distinct())
     viewed = cut_lineage(click_views(spark, tables_dir, start, end).select("session_id", "item_id").distinct())
     total = viewed.select("session_id").distinct().count()
-    seen = (
-        salted_join(viewed, sold, "item_id", spread_by=["session_id"])
-        .groupBy("category")
-        .agg(F.count_distinct("session_id").alias("sessions"))
-    )
+    numbered = cut_lineage(number_rows(sold.select("category").distinct(), [F.asc("category")], "place"))
+    seen = sessions_by_mark(viewed, sold.join(numbered, "category").select("item_id", "place")).join(numbered, "place")
     sessions = F.coalesce("sessions", F.lit(0))
-    return sold.select("category").distinct().join(seen, "category", "left").select(
+    return numbered.select("category").join(seen, "category", "left").select(
         "category", sessions.alias("sessions"), F.try_divide(sessions.cast("double"), F.lit(total)).alias("reach")
     )
 

@@ -90,3 +90,19 @@ def test_bought_together_follows_the_rules_of_related_items(spark, scratch):
     df.write.parquet(f"{scratch}/lineitem.parquet")
     got = {(r.item_id, r.neighbor_id): (r.overlap, r.norm, r.neighbor_norm, r["rank"]) for r in journeys.bought_together(spark, scratch).collect()}
     assert got == {("10", "20"): (1, 4, 4, 2), ("10", "30"): (1, 4, 1, 1), ("20", "10"): (2, 4, 4, 1), ("30", "10"): (1, 1, 4, 1)}
+
+
+def test_a_view_is_one_row_for_many_marks(spark, monkeypatch):
+    rows = []
+    join = journeys.salted_join
+
+    def counted(*args, **options):
+        rows.append(join(*args, **options))
+        return rows[-1]
+
+    monkeypatch.setattr(journeys, "salted_join", counted)
+    viewed = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "2"), ("", "3"), ("b", "9")], "session_id string, item_id string")
+    marks = {("1", p) for p in range(130)} | {("2", p) for p in range(60, 70)} | {("3", 63)}
+    found = journeys.sessions_by_mark(viewed, spark.createDataFrame(sorted(marks), "item_id string, place long"))
+    assert {tuple(r) for r in found.collect()} == {(p, 1 + (60 <= p < 70) + (p == 63)) for p in range(130)}
+    assert rows[0].count() == 3 + 2 + 2 + 1
