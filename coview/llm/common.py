@@ -26,12 +26,3 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def held_out(doc_id: str, folds: int) -> Column:
     """Whether the row belongs to the fold that no model learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))
-
-
-def bounded_sample(rows: DataFrame, key: str, most: int, total: int | None = None) -> DataFrame:
-    """All of ``rows``, or about ``most`` of them chosen by a hash of ``key``."""
-    total = rows.count() if total is None else total
-    if total <= most:
-        return rows
-    parts = 1 << 20
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(parts)) < int(parts * most / total))

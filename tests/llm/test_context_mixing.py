@@ -63,3 +63,12 @@ def test_learned_text_costs_less(make_documents):
     assert 0.38 < np.mean(held) < 0.7
     assert found[unseen].bits_per_byte > 4
     assert cm.score_texts(make_documents([])).count() == 0
+
+
+def test_weights_and_map_are_learned_from_every_byte(make_documents):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(["red", "green", "blue"]) for _ in range(1200)) for _ in range(300)]
+    mixer = cm.learn_mixer(make_documents(list(enumerate(texts))))
+    before = cm.ContextMixer(mixer.counts).tries.sum()
+    assert mixer.tries.sum() - before == 8 * sum(len(text) + 1 for text in texts)
+    assert not np.array_equal(mixer.weights, cm.ContextMixer(mixer.counts).weights)
