@@ -98,6 +98,19 @@ def binomial_tail(rejected: int, total: int, rate: float) -> float:
     return min(1.0, math.fsum(math.exp(log(k)) for k in range(rejected + 1)))
 
 
+def log_binomial_tail(rejected: Column, total: Column, rate: float) -> Column:
+    """Natural logarithm of :func:`binomial_tail` for columns of counts."""
+    none = total * math.log1p(-rate)
+    numbers = F.when(rejected > 0, F.sequence(F.lit(1).cast("long"), rejected)).otherwise(F.array().cast("array<long>"))
+
+    def add(sums: Column, k: Column) -> Column:
+        term = sums["term"] + F.log((total - k + 1) / k * (rate / (1 - rate)))
+        larger, smaller = F.greatest(sums["tail"], term), F.least(sums["tail"], term)
+        return F.struct(term.alias("term"), (larger + F.log1p(F.exp(smaller - larger))).alias("tail"))
+
+    return F.aggregate(numbers, F.struct(none.alias("term"), none.alias("tail")), add, lambda sums: sums["tail"])
+
+
 def strictest_cutoff(cutoffs: list[float], rejected: list[int], total: int, rate: float, error: float) -> float | None:
     """The last cutoff, from lenient to strict, up to which each is shown to reject under ``rate``."""
     best = None
@@ -125,15 +138,20 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
     known = saved(known, "stratum-counts")
     rate, error = FALSE_REJECTION / len(RULES), ERROR / (len(RULES) * max(1, known.count()))
 
-    @F.udf(", ".join(f"{rule} double" for rule in RULES))
-    def cutoffs_of(row):
-        found = []
-        for rule, (_, cutoffs) in RULES.items():
-            rejected = [row[f"{rule}_{k}"] for k in range(len(cutoffs))]
-            found.append(strictest_cutoff([float(c) for c in cutoffs], rejected, row["total"], rate, error))
-        return tuple(found)
-
-    return known.select("stratum", cutoffs_of(F.struct(*known.columns)).alias("found")).select("stratum", "found.*")
+    tried = [
+        F.struct(F.lit(rule).alias("rule"), F.lit(k).alias("place"), F.col(f"{rule}_{k}").alias("rejected"))
+        for rule, (_, cutoffs) in RULES.items()
+        for k in range(len(cutoffs))
+    ]
+    tried = known.select("stratum", "total", F.inline(F.array(*tried)))
+    rejected, total = F.col("rejected"), F.col("total")
+    # Counts over the rate fail anyway, which spares their long sums.
+    fails = F.when(rejected > rate * total, True).otherwise(log_binomial_tail(rejected, total, rate) > math.log(error))
+    best = []
+    for rule, (_, cutoffs) in RULES.items():
+        first_failure = F.coalesce(F.min(F.when(fails & (F.col("rule") == rule), F.col("place"))), F.lit(len(cutoffs)))
+        best.append(F.get(F.array(*[F.lit(float(c)) for c in cutoffs]), first_failure - 1).alias(rule))
+    return tried.groupBy("stratum").agg(*best)
 
 
 def _base_failed() -> Column:

@@ -71,3 +71,28 @@ def test_binomial_tail(total, rejected, rate):
 def test_cutoff_stops_at_the_first_failure():
     assert qr.strictest_cutoff([3, 2, 1], [0, 400, 0], 1000, 0.01, 0.01) == 3
     assert qr.strictest_cutoff([3, 2, 1], [0, 0, 0], 100, 0.01, 0.01) is None
+
+
+def test_tails_of_columns_equal_those_of_numbers(spark):
+    cases = [(0, 50), (1, 50), (3, 400), (8, 1000), (800, 100_000)]
+    rows = spark.createDataFrame(cases, "rejected long, total long")
+    found = rows.select("*", qr.log_binomial_tail(rows.rejected, rows.total, 0.0083).alias("tail")).collect()
+    for r in found:
+        assert math.exp(r.tail) == pytest.approx(qr.binomial_tail(r.rejected, r.total, 0.0083))
+
+
+def test_cutoffs_of_columns_equal_those_of_numbers(spark):
+    rng = random.Random(5)
+    # Made-up measures of good documents.
+    rows = [(i, rng.choice("abc"), 100, 500, int(rng.expovariate(0.2)), 0, 0, 1, int(rng.expovariate(0.05)), 0) for i in range(6000)]
+    names = "n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, _lines, _capitals, _exclamations"
+    measured = spark.createDataFrame(rows, "doc_id long, stratum string, " + names.replace(",", " long,") + " long")
+    learned = qr.learn_cutoffs(measured, measured.selectExpr("doc_id", "1 as quality"))
+    assert "Python" not in learned._jdf.queryExecution().toString()
+    rate, error = qr.FALSE_REJECTION / len(qr.RULES), qr.ERROR / (3 * len(qr.RULES))
+    for r in learned.collect():
+        for rule, column in (("symbols", 4), ("capitals", 8)):
+            values = [row[column] / 500 for row in rows if row[1] == r.stratum]
+            cutoffs = qr.RULES[rule][1]
+            counts = [sum(v > c for v in values) for c in cutoffs]
+            assert r[rule] == qr.strictest_cutoff(cutoffs, counts, len(values), rate, error) is not None
