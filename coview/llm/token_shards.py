@@ -85,12 +85,12 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """All numbers, by undoing the sorting of each plane from the last one up."""
-        below = np.zeros(self.size, dtype=np.uint32)
+        below = np.zeros(self.size, dtype=np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             bits = plane.bits(self.size)
             above = np.empty_like(below)
             above[~bits] = below[:zeros]
-            above[bits] = below[zeros:] | np.uint32(1 << level)
+            above[bits] = below[zeros:] | below.dtype.type(1 << level)
             below = above
         return below
 

@@ -17,26 +17,40 @@ _PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])*)([!-/:-@\[-`{-~]*)")
 
 
 class _Words(dict):
-    """Ids of words, as little-endian 32-bit numbers, computed when first asked for."""
+    """Ids of words, as little-endian 32-bit numbers, computed when first asked for.
+
+    Once half of the cache is full it becomes the older half, from which words
+    still in use are taken over. Letters and punctuation are kept apart too, as
+    they come in many combinations.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = tokenizer
         self.part = tokenizer.model.tokenize
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.symbols = {ord(c): level.pre_tokenize_str(c)[0][0] for c in LETTERS}
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) > MOST_CACHED_WORDS:
+        found = self.older.get(word)
+        if found is None:
+            found = self._encoded(word)
+        if len(self) >= MOST_CACHED_WORDS // 2:
+            self.older = dict(self)
             self.clear()
+        self[word] = found
+        return found
+
+    def _encoded(self, word: bytes) -> bytes:
         plain = _PLAIN.fullmatch(word)
+        if plain and all(plain.groups()):
+            return self[plain[1]] + self[plain[2]]
         if plain:
             # Such parts need none of the tokenizer's own clean-up and splitting, which takes most of its time.
-            parts = [part.decode().translate(self.symbols) for part in plain.groups() if part]
-            ids = [token.id for part in parts for token in self.part(part)]
+            ids = [token.id for token in self.part(word.decode().translate(self.symbols))]
         else:
             ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[word] = found = pack(f"<{len(ids)}I", *ids)
-        return found
+        return pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder:

@@ -6,6 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from coview.llm import token_shards as T
+from coview.llm import word_tokens
 
 
 def expected(rows):
@@ -56,3 +57,13 @@ def test_files_return_all_documents(spark, make_documents, odd_rows, scratch):
 def test_empty_table(spark, make_documents, scratch):
     T.write_token_files(make_documents([]), f"{scratch}/none")
     assert T.read_token_documents(spark, f"{scratch}/none").count() == 0
+
+
+def test_words_keep_their_ids_when_the_cache_is_full(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], word_tokens.TOKENIZER)
+    text = " ".join(f"{word}{mark}" for word in ("river", "über", "a1", "Stone") for mark in ("", ".", ",", "!?", "###")) + " river. ..."
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(word_tokens, "MOST_CACHED_WORDS", 6)
+    encoder = word_tokens.WordEncoder(path)
+    assert encoder(text).tolist() == encoder(text).tolist() == expected
+    assert len(encoder.words) <= 3 and encoder.words.older
