@@ -26,13 +26,15 @@ from coview.operators.pairs import (
     view_counts,
 )
 from coview.operators.ranking import top_k
-from coview.operators.skew import PAIR_ROWS, grid_join, hot_keys, lay_out, lookup_join, salted_join
+from coview.operators.skew import PAIR_ROWS, gather, grid_join, hot_keys, lay_out, lookup_join, salted_join
 from coview.plans.defaults import LOG_END, LOG_START, NEIGHBORS_K
 from coview.session import cut_lineage, load_table, log_metrics
 from coview.sources.interactions import interactions_from_columns, read_parquet_interactions
 
 # Sessions of more items than this pair only what can still reach a list.
 WIDE_SESSION = 1_000
+# Items with more views than this have their pairs summed by several tasks.
+POPULAR_ITEM = 50_000
 PAIR_COLUMNS = ["item_id", "neighbor_id", "overlap", "norm", "neighbor_norm", "score"]
 
 
@@ -118,13 +120,13 @@ def reaching_pairs(views: DataFrame, k: int = NEIGHBORS_K, *, wide: int = WIDE_S
     """
     counts = cut_lineage(view_counts(views))
     sizes = counts.groupBy("session_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > max(wide, k))
+    rows = counts.join(item_totals(counts).select("item_id", "norm"), "item_id")
     if sizes.isEmpty():
-        return _all_pairs(counts, hot_rows)
+        return _scored(sums_by_item(rows))
     sizes = cut_lineage(sizes.withColumn("wide", F.lit(True)))
-    rows = counts.join(item_totals(counts).select("item_id", "norm"), "item_id")
     rows = cut_lineage(lookup_join(rows, sizes, "session_id", how="left", size="size"))
     small, large = (rows.where(which).drop("wide") for which in ("wide is null", "wide"))
-    known = cut_lineage(_sums(session_self_join(small, small, hot=sizes.where("false").select("session_id"))))
+    known = cut_lineage(sums_by_item(small))
 
     least_viewed = top_k(large, ["session_id"], [F.asc("norm"), F.asc("item_id")], k + 1, rank_col="place", exact=True)
     few = least_viewed.select("session_id", F.col("item_id").alias("neighbor_id"), F.col("norm").alias("b_norm"))
@@ -160,6 +162,27 @@ def reaching_pairs(views: DataFrame, k: int = NEIGHBORS_K, *, wide: int = WIDE_S
     return _scored(sums.groupBy("item_id", "neighbor_id", "a_norm", "b_norm").agg(F.sum("overlap").alias("overlap")))
 
 
+def sums_by_item(rows: DataFrame, *, popular: int = POPULAR_ITEM) -> DataFrame:
+    """Overlap and norms of every ordered pair in ``(session_id, item_id, n, norm)`` rows of sessions that are not wide.
+
+    An item travels with the list of all items of its session, and becomes pairs
+    only where all its views are. So a pair is never a shuffled row, and as an item's
+    sums lie together, a ranking that follows moves no more than its best ones.
+    The pairs of items with over ``popular`` views are summed per task first, as
+    they would be too many for one.
+    """
+    sessions = rows.groupBy("session_id").agg(F.collect_list(F.struct("item_id", "n", "norm")).alias("items")).where("size(items) > 1")
+    met = sessions.select(F.col("items.item_id").alias("neighbors"), F.col("items.norm").alias("norms"), F.inline("items"))
+    few = F.col("norm") <= popular**2
+    sums = []
+    for part in (gather(met.where(few), "item_id"), met.where(~few)):
+        pairs = part.select(
+            "item_id", F.col("n").alias("a_n"), F.col("norm").alias("a_norm"), "norms", F.posexplode("neighbors").alias("place", "neighbor_id")
+        )
+        sums.append(_sums(pairs.where("item_id != neighbor_id").withColumn("b_norm", F.get("norms", "place"))))
+    return sums[0].unionByName(sums[1])
+
+
 def _sums(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_id", "neighbor_id", "a_norm", "b_norm").agg(F.sum("a_n").alias("overlap"))
 

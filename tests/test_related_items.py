@@ -72,6 +72,19 @@ def test_pruned_pairs_rank_alike(spark, wide):
         assert {(r.item_id, r.neighbor_id): (r.overlap, r.norm, r.neighbor_norm, r.score, r.rank) for r in got} == _brute(views, k)
 
 
+@pytest.mark.parametrize("popular", [0, 12, 10**6])
+def test_pairs_travel_as_lists(spark, popular):
+    """Pairs are made where their sums are: no join makes them, whether their item counts as popular or not."""
+    rnd = random.Random(3)
+    views = [(f"s{rnd.randint(0, 12)}", f"i{rnd.randint(0, 30)}") for _ in range(400)]
+    counts = R.view_counts(spark.createDataFrame(views, "session_id string, item_id string"))
+    rows = R.cut_lineage(counts.join(R.item_totals(counts).select("item_id", "norm"), "item_id"))
+    sums = R.sums_by_item(rows, popular=popular)
+    assert "Join" not in sums._jdf.queryExecution().executedPlan().toString()
+    got = {(r.item_id, r.neighbor_id): (r.overlap, r.a_norm, r.b_norm) for r in sums.collect()}
+    assert sums.count() == len(got) and got == {pair: row[:3] for pair, row in _brute(views, 10**6).items()}
+
+
 def test_ties_keep_all_neighbors(spark):
     views = [("s", f"i{j:02d}") for j in range(12)]
     got = _spark_rows(spark, views)
