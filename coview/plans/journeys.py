@@ -10,8 +10,8 @@ from coview.operators.indexing import number_rows
 from coview.operators.ordered import latest_value
 from coview.operators.pairs import view_counts
 from coview.operators.parsing import classify_click_lines, classify_transaction_lines
-from coview.operators.ranking import top_k
-from coview.operators.skew import salted_join
+from coview.operators.ranking import gather_list, top_k
+from coview.operators.skew import DEFAULT_HOT_ROWS, gather, hot_keys, lookup_join, salted_join
 from coview.plans.clicks import click_lines, click_views
 from coview.plans.defaults import AS_OF, LOG_END, LOG_START, NEIGHBORS_K
 from coview.plans.hot_items import categorised_sales, feed_window, hot_rows
@@ -118,16 +118,33 @@ def session_recommendations(spark: SparkSession, tables_dir: str, *, k: int = NE
     come first, then the better place in those lists.
     """
     views = session_views(spark, tables_dir)
-    lists = cut_lineage(rank_related_exact(reaching_pairs(views))).select("item_id", "neighbor_id", "position")
-    viewed = cut_lineage(view_counts(views)).select("session_id", "item_id")
-    votes = (
-        salted_join(viewed, lists, "item_id", spread_by=["session_id"])
-        .groupBy("session_id", F.col("neighbor_id").alias("candidate"))
-        .agg(F.count(F.lit(1)).alias("votes"), F.min("position").alias("best_position"))
-        .join(viewed.withColumnRenamed("item_id", "candidate"), ["session_id", "candidate"], "left_anti")
-    )
+    ranked = rank_related_exact(reaching_pairs(views))
+    lists = cut_lineage(gather_list(ranked, ["item_id"], "neighbor_id", ["position"], "neighbors"))
+    return session_offers(cut_lineage(view_counts(views)).select("session_id", "item_id"), lists, k)
+
+
+def session_offers(viewed: DataFrame, lists: DataFrame, k: int = NEIGHBORS_K, *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """The ``k`` best offers for each session, from distinct ``(session_id, item_id)`` and ``(item_id, neighbors)``, best first.
+
+    Lists travel whole to their sessions and are counted there. Only sessions of
+    over ``hot_rows`` items are counted by several tasks.
+    """
+    offered = lookup_join(viewed, lists, "item_id", how="left")
+    # The viewed item itself takes place 0, which marks it as seen.
+    entries = F.posexplode(F.concat(F.array("item_id"), F.coalesce("neighbors", F.array().cast("array<string>"))))
+
+    def votes(rows: DataFrame) -> DataFrame:
+        found = rows.select("session_id", entries.alias("position", "candidate")).groupBy("session_id", "candidate")
+        return found.agg(F.count(F.lit(1)).alias("votes"), F.min("position").alias("best_position")).where("best_position > 0")
+
+    hot = hot_keys(viewed, "session_id", hot_rows=hot_rows)
+    if hot.isEmpty():
+        found = votes(gather(offered, "session_id"))
+    else:
+        cold, large = (offered.join(F.broadcast(hot), "session_id", how) for how in ("left_anti", "left_semi"))
+        found = votes(gather(cold, "session_id")).unionByName(votes(large))
     order = [F.desc("votes"), F.asc("best_position"), F.asc("candidate")]
-    return top_k(votes, ["session_id"], order, k, rank_col="place", exact=True).select(
+    return top_k(found, ["session_id"], order, k, rank_col="place", exact=True).select(
         "session_id", F.col("candidate").alias("item_id"), "votes", "best_position", F.col("place").cast("int")
     )
 

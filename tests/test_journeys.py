@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -72,6 +73,17 @@ def test_session_recommendations(spark, sf001):
     assert {tuple(r) for r in journeys.session_recommendations(spark, sf001).collect()} == want
 
 
+def test_offers_travel_as_lists(spark):
+    """Votes of a session are counted where its lists are, and in long sessions by several tasks, with the same result."""
+    viewed = spark.createDataFrame([("s", "A"), ("s", "B"), ("s", "C"), ("t", "A"), ("u", "X")], "session_id string, item_id string")
+    lists = spark.createDataFrame([("A", ["B", "D", "E"]), ("B", ["E", "A"]), ("C", ["E"])], "item_id string, neighbors array<string>")
+    want = {("s", "E", 3, 1, 1), ("s", "D", 1, 2, 2), ("t", "B", 1, 1, 1), ("t", "D", 1, 2, 2), ("t", "E", 1, 3, 3)}
+    for hot_rows in (1, 2, 100):
+        assert {tuple(r) for r in journeys.session_offers(viewed, lists, hot_rows=hot_rows).collect()} == want
+    plan = journeys.session_offers(viewed, lists)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(session_id#\d+, candidate", plan)
+
+
 def test_item_session_reach(spark, sf001):
     categories = defaultdict(set)
     for r in hot_rows(categorised_sales(spark, sf001)).collect():
