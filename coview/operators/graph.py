@@ -51,6 +51,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", *
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
 
 
+def walk_round(vertices: DataFrame, weighted: DataFrame, x: DataFrame, base: float, damping: float) -> DataFrame:
+    """One round ``base + damping * P x`` of :func:`walk_scores`.
+
+    With the hints, all rounds shuffle alike and share the shuffled edges and vertices. Spark would
+    otherwise collect the smaller side on the driver and broadcast it, in every round, or sort both.
+    """
+    scores = x.select(F.col("v").alias("u"), "x").hint("shuffle_hash")
+    flow = weighted.join(scores, "u").groupBy("v").agg(F.sum(F.col("w") * F.col("x")).alias("flow"))
+    return vertices.join(flow.hint("shuffle_hash"), "v", "left").select(
+        "v", (F.lit(base) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("x")
+    )
+
+
 def walk_scores(
     edges: DataFrame,
     src: str = "src",
@@ -73,6 +86,9 @@ def walk_scores(
     measured. The iteration contracts by ``d`` per round in L1, so stopping
     at a change below ``tol`` leaves an L1 error below
     ``tol * d^c / (1 - d^c)`` (about ``0.25 * tol`` for the defaults).
+
+    Edges and vertices are shuffled once for these ``c`` rounds, which then
+    shuffle nothing but the sums that flow along the edges.
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct()
     vertices = cut_lineage(e.select(F.col("u").alias("v")).unionByName(e.select("v")).distinct())
@@ -87,15 +103,10 @@ def walk_scores(
     while True:
         prev = x
         for _ in range(check_every):
-            flow = weighted.join(x.select(F.col("v").alias("u"), "x"), "u").groupBy("v").agg(
-                F.sum(F.col("w") * F.col("x")).alias("flow")
-            )
-            x = vertices.join(flow, "v", "left").select(
-                "v", (F.lit(base) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("x")
-            )
+            x = walk_round(vertices, weighted, x, base, damping)
         rounds += check_every
         x = cut_lineage(x)
-        change = x.join(prev.withColumnRenamed("x", "p"), "v").agg(F.sum(F.abs(F.col("x") - F.col("p")))).first()[0]
+        change = x.join(prev.withColumnRenamed("x", "p").hint("shuffle_hash"), "v").agg(F.sum(F.abs(F.col("x") - F.col("p")))).first()[0]
         if change < tol:
             break
         if rounds >= max_rounds:

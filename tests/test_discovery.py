@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from coview.operators.graph import connected_components, walk_scores
+from coview.operators.graph import connected_components, walk_round, walk_scores
 from coview.operators.minhash import similar_pairs
 
 
@@ -105,3 +105,12 @@ def test_minhash_salted_buckets_give_the_same_pairs(spark):
     plain = {(r.left, r.right) for r in similar_pairs(df, "item", "sess").collect()}
     salted = {(r.left, r.right) for r in similar_pairs(df, "item", "sess", hot_rows=5).collect()}
     assert plain == salted and len(plain) >= 30 * 29 // 2
+
+
+def test_walk_rounds_broadcast_nothing(spark):
+    values = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "v string, x double")
+    weighted = spark.createDataFrame([("a", "b", 1.0)], "u string, v string, w double")
+    after = walk_round(values.select("v"), weighted, walk_round(values.select("v"), weighted, values, 0.1, 0.5), 0.1, 0.5)
+    assert {r.v: round(r.x, 9) for r in after.collect()} == {"a": 0.1, "b": 0.15}
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "SortMergeJoin" not in plan
