@@ -2,38 +2,51 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coview.operators.pairs import view_counts
 from coview.operators.ranking import gather_list
-from coview.operators.skew import salted_join
+from coview.operators.skew import hot_keys, salted_join
 from coview.plans.also_viewed import also_viewed_lists
 from coview.plans.defaults import NEIGHBORS_K
-from coview.plans.related_items import clean_views, rank_related_exact, reaching_pairs
+from coview.plans.related_items import WIDE_SESSION, clean_views, rank_related_exact, reaching_pairs
 from coview.session import cut_lineage, load_table
 from coview.sources.interactions import interactions_from_columns
 
 TEST_FROM = "2024-03-11"
 
 
-def list_hits(lists: DataFrame, seen: DataFrame) -> DataFrame:
+def list_hits(lists: DataFrame, seen: DataFrame, *, wide: int = WIDE_SESSION) -> DataFrame:
     """``(method, listed, hits)``: how lists fare with later sessions.
 
     ``lists`` holds ``(method, item_id, neighbors)``, one row per method and item,
     and ``seen`` the distinct ``(session_id, item_id)`` of the sessions. Each of
     these rows is a case: it is listed if its item has a list that is not empty,
     and a hit if the list names another item of the session.
+
+    A list is compared whole with the items of its session. In sessions of more
+    than ``wide`` items its entries are looked up one by one.
     """
     offers = salted_join(seen, lists.where(F.size("neighbors") > 0), "item_id", spread_by=["session_id"])
-    offers = offers.select("method", "session_id", "item_id", F.explode(F.array_distinct("neighbors")).alias("neighbor_id"))
-    found = seen.select("session_id", F.col("item_id").alias("neighbor_id"), F.lit(1).alias("found"))
-    cases = (
-        offers.join(found, ["session_id", "neighbor_id"], "left")
-        .groupBy("method", "session_id", "item_id")
-        .agg(F.count_if((F.col("found") == 1) & (F.col("neighbor_id") != F.col("item_id"))).alias("n"))
-    )
-    return cases.groupBy("method").agg(F.count(F.lit(1)).alias("listed"), F.count_if(F.col("n") > 0).alias("hits"))
+    hot = hot_keys(seen, "session_id", hot_rows=wide)
+    short = lambda rows: rows if hot.isEmpty() else rows.join(F.broadcast(hot), "session_id", "left_anti")
+    sessions = short(seen).groupBy("session_id").agg(F.collect_list("item_id").alias("items"))
+    others = F.array_remove("neighbors", F.col("item_id"))
+    cases = short(offers).join(sessions, "session_id").select("method", F.arrays_overlap(others, "items").alias("hit"))
+    if not hot.isEmpty():
+        large = offers.join(F.broadcast(hot), "session_id", "left_semi")
+        large = large.select("method", "session_id", "item_id", F.explode(F.array_distinct("neighbors")).alias("neighbor_id"))
+        found = seen.select("session_id", F.col("item_id").alias("neighbor_id"), F.lit(1).alias("found"))
+        looked_up = (
+            large.join(found, ["session_id", "neighbor_id"], "left")
+            .groupBy("method", "session_id", "item_id")
+            .agg((F.count_if((F.col("found") == 1) & (F.col("neighbor_id") != F.col("item_id"))) > 0).alias("hit"))
+        )
+        cases = cases.unionByName(looked_up.select("method", "hit"))
+    return cases.groupBy("method").agg(F.count(F.lit(1)).alias("listed"), F.count_if("hit").alias("hits"))
 
 
 def most_viewed_lists(views: DataFrame, items: DataFrame, k: int = NEIGHBORS_K) -> DataFrame:
@@ -71,10 +84,8 @@ def recommendation_backtest(
         "related_items": related,
         "most_viewed": most_viewed_lists(early, seen.select("item_id").distinct(), k),
     }
-    hits = None
-    for method, lists in methods.items():
-        part = list_hits(lists.select(F.lit(method).alias("method"), "item_id", "neighbors"), seen)
-        hits = part if hits is None else hits.unionByName(part)
+    named = [lists.select(F.lit(method).alias("method"), "item_id", "neighbors") for method, lists in methods.items()]
+    hits = list_hits(reduce(DataFrame.unionByName, named), seen)
     cases = F.lit(seen.count())
     rows = spark.createDataFrame([(m,) for m in methods], "method string").join(hits, "method", "left")
     return rows.select(
