@@ -41,6 +41,7 @@ tests), while a session of m distinct items costs about
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -59,13 +60,27 @@ from coview.operators.pairs import (
 )
 from coview.operators.parsing import parse_click_lines
 from coview.operators.ranking import gather_list, top_k
-from coview.operators.skew import DEFAULT_HOT_ROWS, PAIR_ROWS, hot_keys, join_laid_out, lay_out, salted_join
+from coview.operators.skew import DEFAULT_HOT_ROWS, PAIR_ROWS, deal_out, hot_keys, join_laid_out, salted_join
 from coview.plans.defaults import LOG_END, LOG_START, NEIGHBORS_K
-from coview.session import configure, cut_lineage, load_table, log_metrics, new_run_dir, spread_small
+from coview.session import (
+    bounded_tasks,
+    configure,
+    cut_lineage,
+    load_table,
+    log_metrics,
+    new_run_dir,
+    spread_small,
+)
 from coview.sources.days import read_day_dirs
 from coview.sources.interactions import interactions_from_columns
 from coview.sources.store import publish, store_records
 
+# Counted views that a task indexes, and those whose candidate pairs it makes and ranks.
+# A view has more candidates in a wide session, so one of over SPLIT_ROWS items is split.
+INDEXED_ROWS = 400_000
+RANKED_ROWS = 100_000
+SPLIT_ROWS = 5_000
+
 SCORED_COLUMNS = ["item_id", "neighbor_id", "session_id", "click", "score", "rank"]
 
 # Default aggregation of the raw pair table (one row per pair of items and
@@ -85,19 +100,26 @@ class IndexedViews:
     ``rows``: ``(item_id, session_id, n, item_idx, session_idx)``, one per
     (item, session), plus the bucket columns of their session layout;
     ``item_index`` / ``session_index``: ``(label, count, idx)``; ``hot``: the
-    sessions large enough to be split across tasks when paired.
+    sessions large enough to be split across tasks when paired, ``huge`` those
+    whose rows alone are too many for a task; ``size``: the number of ``rows``.
     """
 
     rows: DataFrame
     item_index: DataFrame
     session_index: DataFrame
     hot: DataFrame
+    huge: DataFrame
+    size: int
     extremes: tuple[float, float, float] = (INT_MAX, INT_MAX, INT_MAX)
 
     def laid(self, *cols: str) -> DataFrame:
         """``item_id``, ``session_id``, the bucket columns and ``cols``."""
         return self.rows.select("item_id", "session_id", "_salt", "_salts", *cols)
 
+    def bounded_tasks(self) -> AbstractContextManager[None]:
+        """The settings under which pairs of these views are ranked, see :func:`coview.session.bounded_tasks`."""
+        return bounded_tasks(self.rows.sparkSession, self.size, RANKED_ROWS)
+
     def can_saturate(self, cap: float, right: IndexedViews | None = None) -> bool:
         """Whether any row's denominator can reach ``cap``.
 
@@ -113,10 +135,6 @@ class IndexedViews:
         return bound >= cap
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def index_views(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS, pairs: bool = False) -> IndexedViews:
     """Count views per (item, session) and attach both frequency positions.
 
@@ -131,22 +149,24 @@ def index_views(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS, pairs: bo
 
 def index_counts(counts: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS, pairs: bool = False) -> IndexedViews:
     """As :func:`index_views`, from materialised ``(item_id, session_id, n)`` rows."""
-    hot = hot_keys(counts, "session_id", hot_rows=PAIR_ROWS if pairs else hot_rows, pairs=pairs)
-    indexes = frequency_indexes(counts, {"item": "item_id", "session": "session_id"}, weight_col="n")
-    item_index = indexes.where(F.col("kind") == "item").select("label", "count", "idx")
-    session_index = indexes.where(F.col("kind") == "session").select("label", "count", "idx")
-    rows = counts.join(
-        item_index.select(F.col("label").alias("item_id"), F.col("idx").alias("item_idx")), "item_id"
-    ).join(
-        session_index.select(F.col("label").alias("session_id"), F.col("idx").alias("session_idx")), "session_id"
-    )
-    # Laid out by (session, bucket) before the lineage cut: the checkpoint
-    # keeps the partitioning, so the session self-joins that follow shuffle
-    # no cold rows, and a hot session is spread over its buckets.
-    rows = cut_lineage(lay_out(rows, "session_id", hot, spread_by=["item_id"], partitions=_partitions(counts)))
+    split = PAIR_ROWS if pairs else min(hot_rows, SPLIT_ROWS)
+    hot = hot_keys(counts, "session_id", hot_rows=split, pairs=pairs)
+    huge = hot if pairs else hot.where(F.col("_salts") > hot_rows // split)
+    size = counts.count()
+    with bounded_tasks(counts.sparkSession, size, INDEXED_ROWS):
+        indexes = frequency_indexes(counts, {"item": "item_id", "session": "session_id"}, weight_col="n")
+        item_index = indexes.where(F.col("kind") == "item").select("label", "count", "idx")
+        session_index = indexes.where(F.col("kind") == "session").select("label", "count", "idx")
+        rows = counts.join(
+            item_index.select(F.col("label").alias("item_id"), F.col("idx").alias("item_idx")), "item_id"
+        ).join(
+            session_index.select(F.col("label").alias("session_id"), F.col("idx").alias("session_idx")), "session_id"
+        )
+        # The last join has brought each session together already.
+        rows = cut_lineage(deal_out(rows, "session_id", hot, spread_by=["item_id"]))
     top = rows.agg(F.max("item_idx"), F.max("session_idx"), F.max("n")).first()
     extremes = tuple(float(v or 0) for v in top)
-    return IndexedViews(rows, item_index, session_index, hot, extremes)
+    return IndexedViews(rows, item_index, session_index, hot, huge, size, extremes)
 
 
 def _scored(pairs: DataFrame, cap: float) -> DataFrame:
@@ -205,21 +225,21 @@ def _tied_tail_rows(
     """
     tails = cand.tails
     if first_ids is not None:
-        dropped = salted_join(tails, cand.groups, ["session_id", "k"], spread_by=["neighbor_id"], hot=ix.hot)
+        dropped = salted_join(tails, cand.groups, ["session_id", "k"], spread_by=["neighbor_id"], hot=ix.huge)
         dropped = dropped.where("tail_idx > last_idx").select(*tails.columns)
         tails = top_k(dropped, ["session_id", "k"], [F.asc("neighbor_id")], first_ids, exact=True).select(*tails.columns)
     sessions = cand.groups.select("session_id").distinct()
     in_play = join_laid_out(ix.laid("n", "item_idx", "session_idx"), sessions, "session_id", hot=ix.hot,
                             how="left_semi")
     rows = in_play.select("item_id", "session_id", "n", "item_idx", "session_idx").join(threshold, "item_id")
-    per_group = salted_join(rows, cand.groups, "session_id", spread_by=["item_id"], hot=ix.hot)
+    per_group = salted_join(rows, cand.groups, "session_id", spread_by=["item_id"], hot=ix.huge)
     click = (F.col("n") * F.col("k")).cast("double")
     tail_score = capped_score(click, F.col("item_idx"), F.col("session_idx"), cap)
     saturated = capped_denominator(F.col("last_idx"), F.col("session_idx"), click, cap) >= F.lit(float(cap))
     tied = per_group.where(saturated & (tail_score == F.col("T"))).select(
         "item_id", "session_id", "k", "last_idx", click.alias("click"), tail_score.alias("score")
     )
-    joined = salted_join(tails, tied, ["session_id", "k"], spread_by=["neighbor_id"], hot=ix.hot)
+    joined = salted_join(tails, tied, ["session_id", "k"], spread_by=["neighbor_id"], hot=ix.huge)
     return joined.where((F.col("tail_idx") > F.col("last_idx")) & (F.col("item_id") != F.col("neighbor_id"))).select(
         "item_id", "neighbor_id", "session_id", "click", "score"
     )
@@ -241,13 +261,16 @@ def ranked_rows(
     to ``k`` by neighbor id afterwards, ``exact`` leaves out ties that cannot stay.
     """
     cand = _candidates(ix, k + 1, cap, right)
-    kept = top_k(cand.scored, ["item_id"], [F.desc("score")], k)
+    kept = top_k(cand.scored, ["item_id"], [F.desc("score")], k).select(*SCORED_COLUMNS)
     if not ix.can_saturate(cap, right):
-        return kept.select(*SCORED_COLUMNS)
+        return kept
+    # Both the bounds and the result read these rows; without a cut all pairs would be made and ranked twice.
+    with ix.bounded_tasks():
+        kept = cut_lineage(kept)
     bounds = kept.groupBy("item_id").agg(F.min("score").alias("T"), F.max("rank").alias("_last_rank"))
     tied = _tied_tail_rows(ix, cand, bounds.select("item_id", "T"), cap, k + 1 if exact else None)
     tied = tied.join(bounds.select("item_id", F.col("_last_rank").alias("rank")), "item_id")
-    return kept.select(*SCORED_COLUMNS).unionByName(tied.select(*SCORED_COLUMNS))
+    return kept.unionByName(tied.select(*SCORED_COLUMNS))
 
 
 def ranked_distinct(ix: IndexedViews, k: int = NEIGHBORS_K, *, cap: float = INT_MAX) -> DataFrame:
@@ -261,6 +284,8 @@ def ranked_distinct(ix: IndexedViews, k: int = NEIGHBORS_K, *, cap: float = INT_
     kept = top_k(best, ["item_id"], [F.desc("best")], k)
     if not ix.can_saturate(cap):
         return kept
+    with ix.bounded_tasks():
+        kept = cut_lineage(kept)
     bounds = kept.groupBy("item_id").agg(F.min("best").alias("T"))
     tied = _tied_tail_rows(ix, cand, bounds, cap).select(
         "item_id", "neighbor_id", F.col("score").alias("best")
@@ -309,7 +334,8 @@ def also_viewed_lists(
     with more distinct items than that (crawlers) before indexing;
     ``distinct_neighbors`` ranks each neighbor once, by its best score;
     ``exact_k`` cuts every list to exactly ``k`` entries, breaking ties by
-    neighbor id, then session id.
+    neighbor id, then session id. The lists are materialised, in tasks whose size does
+    not grow with the input.
     """
     if distinct_neighbors and exact_k:
         raise ValueError("distinct_neighbors and exact_k are alternative cuts; choose one")
@@ -321,14 +347,15 @@ def also_viewed_lists(
         small = counts.groupBy("session_id").agg(F.count(F.lit(1)).alias("_items")).where(F.col("_items") <= max_session_items)
         counts = counts.join(small.select("session_id"), "session_id", "left_semi")
     ix = index_counts(counts, hot_rows=hot_rows)
-    if distinct_neighbors:
-        return neighbor_lists(ranked_distinct(ix, k, cap=cap), ["rank"])
-    rows = ranked_rows(ix, k, cap=cap, exact=exact_k)
-    if exact_k:
-        order = [F.desc("score"), F.asc("neighbor_id"), F.asc("session_id")]
-        cut = top_k(rows.drop("rank"), ["item_id"], order, k, rank_col="position", exact=True)
-        return neighbor_lists(cut, ["position"])
-    return neighbor_lists(rows, ["rank"])
+    with ix.bounded_tasks():
+        if distinct_neighbors:
+            return cut_lineage(neighbor_lists(ranked_distinct(ix, k, cap=cap), ["rank"]))
+        rows = ranked_rows(ix, k, cap=cap, exact=exact_k)
+        if exact_k:
+            order = [F.desc("score"), F.asc("neighbor_id"), F.asc("session_id")]
+            cut = top_k(rows.drop("rank"), ["item_id"], order, k, rank_col="position", exact=True)
+            return cut_lineage(neighbor_lists(cut, ["position"]))
+        return cut_lineage(neighbor_lists(rows, ["rank"]))
 
 
 def run_pair_sql(spark: SparkSession, ix: IndexedViews, sql: str = DEFAULT_PAIR_SQL) -> DataFrame:
@@ -434,7 +461,6 @@ def also_viewed_from_day_folders(
 
 
 def _published(spark: SparkSession, lists: DataFrame, store_path: str | None) -> DataFrame:
-    lists = cut_lineage(lists)
     publish(store_records(lists, "item_id", "neighbors"), store_path or new_run_dir(spark, "also_viewed_store"))
     return lists
 

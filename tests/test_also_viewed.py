@@ -176,3 +176,24 @@ def test_tie_recovery_with_hot_sessions(spark, cap):
     got = {r.item_id: list(r.neighbors)
            for r in av.also_viewed_lists(df, cap=cap, hot_rows=3, distinct_neighbors=True).collect()}
     assert got == brute.also_viewed_distinct(views, cap=cap)
+
+
+def test_tasks_grow_in_number_with_the_views(spark, monkeypatch):
+    """Many views are ranked in many tasks, whatever adaptive execution would merge."""
+    views = _views(5)
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    counted = len(set(views))
+    monkeypatch.setattr(av, "RANKED_ROWS", 2)
+    df = spark.createDataFrame(views, "session_id string, item_id string")
+    lists = av.also_viewed_lists(df, cap=200)
+    assert lists.rdd.getNumPartitions() >= counted / 2 > 8
+    assert {r.item_id: list(r.neighbors) for r in lists.collect()} == brute.also_viewed_lists(views, cap=200)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == merged
+
+
+def test_pairs_are_ranked_once_with_ties(spark):
+    """The rows kept and the bounds of their ties come from one ranking of the pairs."""
+    df = spark.createDataFrame(_views(6), "session_id string, item_id string")
+    rows = av.ranked_rows(av.index_views(df), cap=200)
+    assert "rank(score" not in rows._jdf.queryExecution().optimizedPlan().toString()
