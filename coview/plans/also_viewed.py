@@ -80,6 +80,8 @@ from coview.sources.store import publish, store_records
 INDEXED_ROWS = 400_000
 RANKED_ROWS = 100_000
 SPLIT_ROWS = 5_000
+# Pairs of the raw pair table that one task aggregates.
+TABLE_PAIRS = 2_000_000
 
 SCORED_COLUMNS = ["item_id", "neighbor_id", "session_id", "click", "score", "rank"]
 
@@ -393,6 +395,16 @@ def lists_from_pair_table(aggregated: DataFrame, k: int = NEIGHBORS_K) -> DataFr
     return neighbor_lists(top_k(scored, ["item_id"], [F.desc("score")], k), ["rank"])
 
 
+def lists_by_pair_sql(
+    spark: SparkSession, ix: IndexedViews, sql: str = DEFAULT_PAIR_SQL, k: int = NEIGHBORS_K
+) -> DataFrame:
+    """Lists from the raw pair table as ``sql`` aggregates it, in tasks of at most about :data:`TABLE_PAIRS` pairs."""
+    items = ix.rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("m"))
+    pairs = items.agg(F.sum(F.col("m") * (F.col("m") - 1))).first()[0] or 0
+    with bounded_tasks(spark, pairs, TABLE_PAIRS):
+        return cut_lineage(lists_from_pair_table(run_pair_sql(spark, ix, sql), k))
+
+
 # ------------------------------------------------------------------- jobs
 
 
@@ -553,4 +565,4 @@ def custom_pair_sql(
 ) -> DataFrame:
     """Also-viewed lists with the pair aggregation given as SQL over ``{pairs}``."""
     ix = index_views(click_views_for_lists(spark, tables_dir, start, end), pairs=True)
-    return lists_from_pair_table(run_pair_sql(spark, ix, sql))
+    return lists_by_pair_sql(spark, ix, sql)

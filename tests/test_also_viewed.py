@@ -197,3 +197,12 @@ def test_pairs_are_ranked_once_with_ties(spark):
     df = spark.createDataFrame(_views(6), "session_id string, item_id string")
     rows = av.ranked_rows(av.index_views(df), cap=200)
     assert "rank(score" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_pair_table_is_aggregated_in_bounded_tasks(spark, monkeypatch):
+    views = _views(8)
+    monkeypatch.setattr(av, "TABLE_PAIRS", 100)
+    df = spark.createDataFrame(views, "session_id string, item_id string")
+    lists = av.lists_by_pair_sql(spark, av.index_views(df, pairs=True))
+    assert lists.rdd.getNumPartitions() > 8
+    assert {r.item_id: list(r.neighbors) for r in lists.collect()} == brute.also_viewed_lists(views)
