@@ -54,7 +54,7 @@ def also_viewed_store_upsert(
     """
     store_path = store_path or new_run_dir(spark, "also_viewed_upsert")
     also_viewed(spark, tables_dir, *old_range, store_path=store_path)
-    new = cut_lineage(store_records(click_log_lists(spark, tables_dir, *new_range), "item_id", "neighbors"))
+    new = store_records(click_log_lists(spark, tables_dir, *new_range), "item_id", "neighbors")
     upsert(spark, new, store_path)
     upsert(spark, new, store_path)
     return read_store(spark, store_path)

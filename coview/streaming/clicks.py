@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coview.operators.parsing import classify_click_lines, event_time, parse_click_lines
 from coview.plans.also_viewed import also_viewed_lists
-from coview.session import cut_lineage, path_exists
+from coview.session import path_exists
 from coview.sources.daily_table import read_days, write_day
 from coview.sources.store import publish, store_records
 from coview.streaming.common import (
@@ -133,7 +133,7 @@ def stream_also_viewed_refresh(
         parsed = parse_click_lines(batch).select("log_day", "session_id", "item_id")
         write_day(parsed.withColumn("batch_id", F.lit(batch_id)), views_path, "batch_id", batch_id)
         views = read_days(spark, views_path, VIEWS_SCHEMA + ", batch_id long, run string", "batch_id", "long")
-        lists = cut_lineage(also_viewed_lists(views.select("session_id", "item_id")))
+        lists = also_viewed_lists(views.select("session_id", "item_id"))
         lists.write.mode("errorifexists").parquet(f"{lists_path}/version={time.time_ns():020d}")
         publish(store_records(lists, "item_id", "neighbors"), store_path)
 
