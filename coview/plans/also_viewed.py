@@ -60,7 +60,7 @@ from coview.operators.pairs import (
 )
 from coview.operators.parsing import parse_click_lines
 from coview.operators.ranking import gather_list, top_k
-from coview.operators.skew import DEFAULT_HOT_ROWS, PAIR_ROWS, deal_out, hot_keys, join_laid_out, salted_join
+from coview.operators.skew import DEFAULT_HOT_ROWS, deal_out, hot_keys, join_laid_out, salted_join
 from coview.plans.defaults import LOG_END, LOG_START, NEIGHBORS_K
 from coview.session import (
     bounded_tasks,
@@ -82,6 +82,8 @@ RANKED_ROWS = 100_000
 SPLIT_ROWS = 5_000
 # Pairs of the raw pair table that one task aggregates.
 TABLE_PAIRS = 2_000_000
+# A session with more items is cut into a grid whose cells have about as many pairs.
+TABLE_ROWS = 1_500
 
 SCORED_COLUMNS = ["item_id", "neighbor_id", "session_id", "click", "score", "rank"]
 
@@ -151,7 +153,7 @@ def index_views(views: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS, pairs: bo
 
 def index_counts(counts: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS, pairs: bool = False) -> IndexedViews:
     """As :func:`index_views`, from materialised ``(item_id, session_id, n)`` rows."""
-    split = PAIR_ROWS if pairs else min(hot_rows, SPLIT_ROWS)
+    split = TABLE_ROWS if pairs else min(hot_rows, SPLIT_ROWS)
     hot = hot_keys(counts, "session_id", hot_rows=split, pairs=pairs)
     huge = hot if pairs else hot.where(F.col("_salts") > hot_rows // split)
     size = counts.count()
